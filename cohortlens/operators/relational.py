@@ -90,4 +90,4 @@ def on_or_after_first(events: DataFrame, first_dates: DataFrame, date_column: st
     the range join becomes an equi-join on person plus a filter.
     """
     joined = events.join(first_dates, "person_id", "inner")
-    return joined.where(F.col(date_column) >= F.col("first_date")).drop("first_date")
+    return joined.where(F.col(date_column) >= F.col("first_date")).select(*events.columns)

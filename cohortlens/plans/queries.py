@@ -519,3 +519,18 @@ def fn_age_at_least(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def cohort_from_condition_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort maintained by reading the condition table as a stream, run to the end."""
+    from cohortlens.streaming.cohort_stream import read_cohort, start_cohort_stream
+    work = new_run_dir(spark, "stream")
+    query = start_cohort_stream(
+        spark, root, _t(spark, root, "person"), _codes(spark, root).index, REQUEST.as_of,
+        REQUEST.min_age, f"{work}/cohort", f"{work}/checkpoint",
+        file_pattern="condition_occurrence.parquet")
+    query.awaitTermination()
+    return read_cohort(spark, f"{work}/cohort")
+
+
+__all__ = [name for name in dir() if not name.startswith("_")]
