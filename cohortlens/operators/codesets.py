@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.text import norm_literal, norm_text, text_equals, text_in
-from cohortlens.operators.relational import broadcast_if_small, null_column
+from cohortlens.operators.relational import small_side, null_column
 from cohortlens.sources.schemas import CODE_SET_COLUMNS, TREATMENT_CODE_COLUMNS
 
 RULE_SCHEMA = T.StructType([
@@ -33,7 +33,7 @@ def rules_frame(spark: SparkSession, rules_by_list: dict[str, dict[str, tuple[st
 
 def resolve_codes(concept: DataFrame, code_list: DataFrame,
                   rules_by_list: dict[str, dict[str, tuple[str, ...]]],
-                  max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                  broadcast: bool | None = None) -> DataFrame:
     """Every matching pair of a list row and a concept, for all the given lists at once.
 
     Codes match when equal ignoring case and trailing spaces; so do code types and
@@ -49,7 +49,7 @@ def resolve_codes(concept: DataFrame, code_list: DataFrame,
                       norm_text(F.col("code")).alias("code_key"),
                       norm_text(F.col("code_type")).alias("type_key")))
     wanted = listed.join(F.broadcast(rules), ["list_id", "type_key"], "inner")
-    wanted = broadcast_if_small(wanted, max_broadcast_rows)
+    wanted = small_side(wanted, broadcast)
     vocab = concept.select(
         "concept_id", "concept_code", "concept_name", "vocabulary_id", "invalid_reason",
         norm_text(F.col("concept_code")).alias("code_key"),

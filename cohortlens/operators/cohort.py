@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import age_at_least, birth_date, birth_problem
-from cohortlens.operators.relational import broadcast_if_small, dedupe_hidden_key, restrict
+from cohortlens.operators.relational import small_side, dedupe_hidden_key, restrict
 from cohortlens.sources.schemas import COHORT_COLUMNS
 
 
@@ -41,7 +41,7 @@ def validate_birth_dates(person: DataFrame) -> DataFrame:
 
 
 def coded_conditions(conditions: DataFrame, code_set: DataFrame,
-                     max_broadcast_rows: int = 1_000_000,
+                     broadcast: bool | None = None,
                      extra: tuple[str, ...] = ()) -> DataFrame:
     """Condition rows whose source concept is in ``code_set``, once per matching code-set row.
 
@@ -51,20 +51,20 @@ def coded_conditions(conditions: DataFrame, code_set: DataFrame,
     """
     codes = code_set.select(F.col("concept_id").alias("condition_source_concept_id"),
                             "concept_code", *extra).distinct()
-    return conditions.join(broadcast_if_small(codes, max_broadcast_rows),
+    return conditions.join(small_side(codes, broadcast),
                            "condition_source_concept_id", "inner")
 
 
 def cohort_adult_diagnosis(conditions: DataFrame, person: DataFrame, index_codes: DataFrame,
                            as_of: dt.date, min_age: Decimal | int | float = 18,
                            on_bad_birth: str = "exclude",
-                           max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                           broadcast: bool | None = None) -> DataFrame:
     """Listed index diagnoses of adults, grouped with the concept code as a hidden key.
 
     ``on_bad_birth='error'`` raises :class:`BadBirthDate` when a person with a listed
     diagnosis has birth parts that form no date; by default such persons are excluded.
     """
-    coded = coded_conditions(conditions, index_codes, max_broadcast_rows)
+    coded = coded_conditions(conditions, index_codes, broadcast)
     if on_bad_birth == "error":
         candidates = coded.select("person_id")
         bad = restrict(validate_birth_dates(person), candidates, "person_id")

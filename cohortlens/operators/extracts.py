@@ -16,15 +16,12 @@ from cohortlens.functions.text import contains_ignore_case
 from cohortlens.operators.cohort import (
     coded_conditions, cohort_persons, first_index_dates, index_visits, rows_per_person)
 from cohortlens.operators.relational import (
-    broadcast_if_small, dedupe_hidden_key, null_column, on_or_after_first, restrict,
+    small_side, dedupe_hidden_key, null_column, on_or_after_first, restrict,
     union_positional, with_parameter)
 from cohortlens.sources.schemas import (
     COHORT_COLUMNS, DEATH_COLUMNS, DEMOGRAPHIC_COLUMNS, RELAPSE_COLUMNS, VISIT_COLUMNS,
     column_names)
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
 # --- linked by person -------------------------------------------------------------
 
 def diagnoses_of(coded: DataFrame, persons: DataFrame | None = None) -> DataFrame:
@@ -36,13 +33,13 @@ def diagnoses_of(coded: DataFrame, persons: DataFrame | None = None) -> DataFram
 
 def extract_code_set_diagnoses(conditions: DataFrame, cohort: DataFrame | None,
                                code_set: DataFrame,
-                               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               broadcast: bool | None = None) -> DataFrame:
     """Diagnoses from ``code_set`` of cohort persons at any date (cancers, complications).
 
     One row per distinct diagnosis and matching concept code, the code not output; with
     ``cohort=None`` all persons are kept.
     """
-    coded = coded_conditions(conditions, code_set, max_broadcast_rows)
+    coded = coded_conditions(conditions, code_set, broadcast)
     persons = None if cohort is None else cohort_persons(cohort)
     return diagnoses_of(coded, persons)
 
@@ -62,14 +59,14 @@ def relapses_of(coded: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def extract_relapses(conditions: DataFrame, cohort: DataFrame, index_codes: DataFrame,
                      keyword: str = "relapse",
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     broadcast: bool | None = None) -> DataFrame:
     """Cohort persons' index-list diagnoses whose list description mentions ``keyword``.
 
     The match is on the code list's description, not the concept name, so "without
     relapse" counts; every matching date is returned.
     """
     coded = coded_conditions(conditions, relapse_codes(index_codes, keyword),
-                             max_broadcast_rows, extra=("code_description",))
+                             broadcast, extra=("code_description",))
     return relapses_of(coded, cohort)
 
 
@@ -114,15 +111,15 @@ def extract_demographics(person: DataFrame, payer: DataFrame, address: DataFrame
 
 def extract_visits(visits: DataFrame, cohort: DataFrame, visit_types: DataFrame,
                    care_site: str, by: str = "visit",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast: bool | None = None) -> DataFrame:
     """Visits of an accepted type, stamped with the site label in ``care_site_id``.
 
     ``by='visit'`` keeps the cohort's index visits; ``by='person'`` keeps every visit of
     a cohort person. One row per distinct output tuple.
     """
-    types = broadcast_if_small(
+    types = small_side(
         visit_types.select(F.col("concept_id").alias("visit_concept_id")).distinct(),
-        max_broadcast_rows)
+        broadcast)
     typed = visits.join(types, "visit_concept_id", "left_semi")
     if by == "visit":
         linked = restrict(typed, index_visits(cohort), "visit_occurrence_id")
@@ -141,12 +138,12 @@ def extract_medications(drugs: DataFrame, visits_extract: DataFrame) -> DataFram
 
 
 def extract_labs(measurements: DataFrame, cohort: DataFrame, lab_codes: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast: bool | None = None) -> DataFrame:
     """Listed lab results recorded on an index visit of any type; distinct rows."""
-    codes = broadcast_if_small(
+    codes = small_side(
         lab_codes.select(F.col("concept_id").alias("measurement_source_concept_id"))
         .where(F.col("measurement_source_concept_id").isNotNull()).distinct(),
-        max_broadcast_rows)
+        broadcast)
     listed = measurements.join(codes, "measurement_source_concept_id", "left_semi")
     linked = restrict(listed, index_visits(cohort), "visit_occurrence_id")
     return linked.select(*column_names("measurement")).distinct()
@@ -171,7 +168,7 @@ TREATMENT_SOURCES: dict[str, tuple[str, str, str, str, str | None, str, str]] =
 
 def extract_treatments(events: DataFrame, kind: str, cohort: DataFrame,
                        treatment_codes: DataFrame, distinct: bool = True,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       broadcast: bool | None = None) -> DataFrame:
     """Listed treatments of cohort persons on or after their first index date.
 
     ``kind`` is ``procedure``, ``observation`` or ``drug``. Events match a non-null
@@ -179,10 +176,10 @@ def extract_treatments(events: DataFrame, kind: str, cohort: DataFrame,
     get a NULL double quantity. NULL dates and source concepts never qualify.
     """
     ident, concept, date, typ, quantity, value, source = TREATMENT_SOURCES[kind]
-    codes = broadcast_if_small(
+    codes = small_side(
         treatment_codes.where(F.col("concept_id").isNotNull())
         .select(F.col("concept_id").alias(source), "vocabulary_id").distinct(),
-        max_broadcast_rows)
+        broadcast)
     listed = events.join(codes, source, "inner")
     dated = on_or_after_first(listed, first_index_dates(cohort), date)
     qty = F.col(quantity) if quantity else null_column("quantity", "double")
@@ -207,7 +204,7 @@ def treatments_combined(procedures: DataFrame, observations: DataFrame,
 
 def comorbidities_at_diagnosis(conditions: DataFrame, cohort: DataFrame,
                                index_codes: DataFrame,
-                               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               broadcast: bool | None = None) -> DataFrame:
     """Distinct non-index conditions active on each cohort person's first index date.
 
     Active means started on or before that date and not ended before it (NULL end is
@@ -219,10 +216,10 @@ def comorbidities_at_diagnosis(conditions: DataFrame, cohort: DataFrame,
               .where((F.col("condition_start_date") <= F.col("first_date"))
                      & (F.col("condition_end_date").isNull()
                         | (F.col("condition_end_date") >= F.col("first_date")))))
-    listed = broadcast_if_small(
+    listed = small_side(
         index_codes.select(F.col("concept_id").alias("condition_source_concept_id"))
         .where(F.col("condition_source_concept_id").isNotNull()).distinct(),
-        max_broadcast_rows)
+        broadcast)
     unlisted = active.join(listed, "condition_source_concept_id", "left_anti")
     return unlisted.select(*columns).distinct()
 

@@ -71,15 +71,25 @@ def restrict(df: DataFrame, keys: DataFrame, on: str | list[str],
     return df.join(keys.distinct(), cols, "left_semi")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
-    Above the bound the plain DataFrame is returned and adaptive execution picks the
-    join from runtime sizes. The check reads at most ``max_rows + 1`` rows.
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """The small side of a join, hinted for broadcast only when its size is proven.
+
+    ``broadcast=True`` means the caller has already checked the size (a study checks
+    its code sets once); ``None`` checks it here with :func:`fits_broadcast`. Otherwise
+    the plain DataFrame is returned and adaptive execution picks the join from runtime
+    sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if broadcast is None:
+        broadcast = fits_broadcast(df)
+    return F.broadcast(df) if broadcast else df
 
 
 def on_or_after_first(events: DataFrame, first_dates: DataFrame, date_column: str) -> DataFrame:

@@ -17,11 +17,12 @@ from cohortlens.functions import dates
 from cohortlens.functions.text import contains_ignore_case, norm_text, text_equals, text_in
 from cohortlens.operators import codesets, cohort as cohort_ops, extracts, privacy
 from cohortlens.operators.relational import (
-    dedupe_rows, null_column, project_star as star_join, restrict, union_distinct,
-    union_positional, with_parameter)
+    dedupe_rows, null_column, on_or_after_first, project_star as star_join, restrict,
+    small_side, union_distinct, union_positional, with_parameter)
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import (
-    CodeSets, StudyStopped, release_study, resolve_study_codes, run_study, write_quarantine)
+    CodeSets, StudyStopped, quarantine_birth_dates, quarantine_unresolved_codes, release_study,
+    resolve_study_codes, run_study)
 from cohortlens.session import new_run_dir
 from cohortlens.sources import sinks, tables as src
 from cohortlens.sources.schemas import CLINICAL_TABLES, COHORT_COLUMNS
@@ -34,29 +35,46 @@ ZIP_DIGITS = 3
 PROCEDURE_CUT = dt.date(2020, 1, 1)
 
 
-def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    if name == "code_list":
-        return src.load_code_list(spark, src.table_path(root, name))
-    return src.scan_clinical_table(spark, root, name)
+class _Request:
+    """Inputs of one query call: tables read once, code sets resolved once, one cohort plan.
 
+    Code sets are cached; identical plans share one cache entry, so repeated calls over
+    the same folder reuse it.
+    """
 
-def _tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {n: _t(spark, root, n) for n in names}
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._tables: dict[str, DataFrame] = {}
+        self._codes: CodeSets | None = None
+        self._cohort: DataFrame | None = None
 
+    def t(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            path = src.table_path(self.root, name)
+            self._tables[name] = (src.load_code_list(self.spark, path) if name == "code_list"
+                                  else src.scan_clinical_table(self.spark, self.root, name))
+        return self._tables[name]
 
-def _codes(spark: SparkSession, root: str) -> CodeSets:
-    return resolve_study_codes(_tables(spark, root, "concept", "code_list"), REQUEST)
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        return {n: self.t(n) for n in names}
 
+    @property
+    def codes(self) -> CodeSets:
+        if self._codes is None:
+            self._codes = resolve_study_codes(self.tables("concept", "code_list"), REQUEST)
+        return self._codes
 
-def _cohort(spark: SparkSession, root: str) -> DataFrame:
-    return cohort_ops.cohort_adult_diagnosis(
-        _t(spark, root, "condition_occurrence"), _t(spark, root, "person"),
-        _codes(spark, root).index, REQUEST.as_of, REQUEST.min_age, REQUEST.on_bad_birth,
-        REQUEST.max_broadcast_rows)
+    @property
+    def cohort(self) -> DataFrame:
+        if self._cohort is None:
+            self._cohort = cohort_ops.cohort_adult_diagnosis(
+                self.t("condition_occurrence"), self.t("person"), self.codes.index,
+                REQUEST.as_of, REQUEST.min_age, REQUEST.on_bad_birth, self.codes.broadcast)
+        return self._cohort
 
 
-def _person_dates(spark: SparkSession, root: str) -> DataFrame:
-    p = _t(spark, root, "person")
+def _person_dates(r: _Request) -> DataFrame:
+    p = r.t("person")
     return p.select("person_id", dates.birth_date(
         F.col("year_of_birth"), F.col("month_of_birth"), F.col("day_of_birth")).alias("birth"))
 
@@ -65,159 +83,182 @@ def _person_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def codes_index_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Index-diagnosis codes (list A) resolved by the diagnosis rules."""
-    return _codes(spark, root).index
+    r = _Request(spark, root)
+    return r.codes.index
 
 
 def codes_cancer(spark: SparkSession, root: str) -> DataFrame:
     """Cancer codes (list C) resolved by the diagnosis rules."""
-    return _codes(spark, root).cancer
+    r = _Request(spark, root)
+    return r.codes.cancer
 
 
 def codes_complication(spark: SparkSession, root: str) -> DataFrame:
     """Complication codes (list D) resolved by the diagnosis rules."""
-    return _codes(spark, root).complication
+    r = _Request(spark, root)
+    return r.codes.complication
 
 
 def codes_lab(spark: SparkSession, root: str) -> DataFrame:
     """Lab codes (list E) resolved by the lab rules."""
-    return _codes(spark, root).lab
+    r = _Request(spark, root)
+    return r.codes.lab
 
 
 def codes_treatment(spark: SparkSession, root: str) -> DataFrame:
     """Treatment codes (list B) resolved by the treatment rules, revenue codes passed through."""
-    return _codes(spark, root).treatment
+    r = _Request(spark, root)
+    return r.codes.treatment
 
 
 def codes_visit_type(spark: SparkSession, root: str) -> DataFrame:
     """Visit concepts coded as inpatient, outpatient, emergency or emergency-to-inpatient."""
-    return codesets.visit_type_codes(_t(spark, root, "concept"), REQUEST.visit_codes,
+    r = _Request(spark, root)
+    return codesets.visit_type_codes(r.t("concept"), REQUEST.visit_codes,
                                      REQUEST.visit_domain)
 
 
 def unresolved_codes(spark: SparkSession, root: str) -> DataFrame:
     """Listed codes that resolve to no concept, written to a quarantine folder."""
-    out = write_quarantine(spark, _tables(spark, root, "concept", "code_list", "person"),
-                           REQUEST, new_run_dir(spark, "quarantine"))
-    return out["unresolved_codes"]
+    r = _Request(spark, root)
+    return quarantine_unresolved_codes(r.codes, r.t("code_list"), REQUEST,
+                                       new_run_dir(spark, "quarantine"))
 
 
 def validate_birth_dates(spark: SparkSession, root: str) -> DataFrame:
     """Persons whose birth parts form no date, written to a quarantine folder."""
-    out = write_quarantine(spark, _tables(spark, root, "concept", "code_list", "person"),
-                           REQUEST, new_run_dir(spark, "quarantine"))
-    return out["invalid_birth_dates"]
+    r = _Request(spark, root)
+    return quarantine_birth_dates(r.t("person"), new_run_dir(spark, "quarantine"))
 
 
 # --- cohort and extracts -----------------------------------------------------------
 
 def cohort_adult_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Listed index diagnoses of patients who are adults on the reference date."""
-    return _cohort(spark, root)
+    r = _Request(spark, root)
+    return r.cohort
 
 
 def extract_relapses(spark: SparkSession, root: str) -> DataFrame:
     """Cohort members' index diagnoses whose list description mentions relapse."""
-    return extracts.extract_relapses(_t(spark, root, "condition_occurrence"),
-                                     _cohort(spark, root), _codes(spark, root).index,
-                                     REQUEST.relapse_keyword)
+    r = _Request(spark, root)
+    return extracts.extract_relapses(r.t("condition_occurrence"),
+                                     r.cohort, r.codes.index,
+                                     REQUEST.relapse_keyword, r.codes.broadcast)
 
 
 def extract_comorbidities(spark: SparkSession, root: str) -> DataFrame:
     """Every condition of every cohort member, once per cohort row of that member."""
-    return extracts.extract_comorbidities(_t(spark, root, "condition_occurrence"),
-                                          _cohort(spark, root))
+    r = _Request(spark, root)
+    return extracts.extract_comorbidities(r.t("condition_occurrence"),
+                                          r.cohort)
 
 
 def extract_cancers(spark: SparkSession, root: str) -> DataFrame:
     """Cohort members' diagnoses from the cancer code set, at any date."""
-    return extracts.extract_code_set_diagnoses(_t(spark, root, "condition_occurrence"),
-                                               _cohort(spark, root), _codes(spark, root).cancer)
+    r = _Request(spark, root)
+    return extracts.extract_code_set_diagnoses(r.t("condition_occurrence"),
+                                               r.cohort, r.codes.cancer, r.codes.broadcast)
 
 
 def extract_complications(spark: SparkSession, root: str) -> DataFrame:
     """Cohort members' diagnoses from the complication code set, at any date."""
+    r = _Request(spark, root)
     return extracts.extract_code_set_diagnoses(
-        _t(spark, root, "condition_occurrence"), _cohort(spark, root),
-        _codes(spark, root).complication)
+        r.t("condition_occurrence"), r.cohort,
+        r.codes.complication, r.codes.broadcast)
 
 
 def extract_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Distinct death dates of cohort members."""
-    return extracts.extract_deaths(_t(spark, root, "death"), _cohort(spark, root))
+    r = _Request(spark, root)
+    return extracts.extract_deaths(r.t("death"), r.cohort)
 
 
 def extract_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Demographics, zip and every payer period of each cohort member."""
+    r = _Request(spark, root)
     return extracts.extract_demographics(
-        _t(spark, root, "person"), _t(spark, root, "payer_plan_period"),
-        _t(spark, root, "address"), _cohort(spark, root))
+        r.t("person"), r.t("payer_plan_period"),
+        r.t("address"), r.cohort)
 
 
 def extract_visits(spark: SparkSession, root: str) -> DataFrame:
     """Index visits of an accepted type, stamped with the site label."""
-    return extracts.extract_visits(_t(spark, root, "visit_occurrence"), _cohort(spark, root),
-                                   codes_visit_type(spark, root), REQUEST.care_site)
+    r = _Request(spark, root)
+    return extracts.extract_visits(r.t("visit_occurrence"), r.cohort,
+                                   r.codes.visit_types, REQUEST.care_site,
+                                   broadcast=r.codes.broadcast)
 
 
 def extract_visits_by_person(spark: SparkSession, root: str) -> DataFrame:
     """All visits of an accepted type of cohort members, not only index visits."""
-    return extracts.extract_visits(_t(spark, root, "visit_occurrence"), _cohort(spark, root),
-                                   codes_visit_type(spark, root), REQUEST.care_site,
-                                   by="person")
+    r = _Request(spark, root)
+    return extracts.extract_visits(r.t("visit_occurrence"), r.cohort,
+                                   r.codes.visit_types, REQUEST.care_site,
+                                   by="person", broadcast=r.codes.broadcast)
 
 
 def extract_medications(spark: SparkSession, root: str) -> DataFrame:
     """Every medication record on a visit of the visits extract."""
-    return extracts.extract_medications(_t(spark, root, "drug_exposure"),
-                                        extract_visits(spark, root))
+    r = _Request(spark, root)
+    visits = extracts.extract_visits(r.t("visit_occurrence"), r.cohort, r.codes.visit_types,
+                                     REQUEST.care_site, broadcast=r.codes.broadcast)
+    return extracts.extract_medications(r.t("drug_exposure"), visits)
 
 
 def extract_labs(spark: SparkSession, root: str) -> DataFrame:
     """Listed lab results recorded on an index visit of any type."""
-    return extracts.extract_labs(_t(spark, root, "measurement"), _cohort(spark, root),
-                                 _codes(spark, root).lab)
+    r = _Request(spark, root)
+    return extracts.extract_labs(r.t("measurement"), r.cohort,
+                                 r.codes.lab, r.codes.broadcast)
 
 
-def _treatments(spark: SparkSession, root: str, kind: str, table: str,
-                distinct: bool = True) -> DataFrame:
-    return extracts.extract_treatments(_t(spark, root, table), kind, _cohort(spark, root),
-                                       _codes(spark, root).treatment, distinct)
+def _treatments(r: _Request, kind: str, table: str, distinct: bool = True) -> DataFrame:
+    return extracts.extract_treatments(r.t(table), kind, r.cohort, r.codes.treatment,
+                                       distinct, r.codes.broadcast)
 
 
 def treatments_procedure(spark: SparkSession, root: str) -> DataFrame:
     """Listed procedures of cohort members on or after their earliest index date."""
-    return _treatments(spark, root, "procedure", "procedure_occurrence")
+    r = _Request(spark, root)
+    return _treatments(r, "procedure", "procedure_occurrence")
 
 
 def treatments_observation(spark: SparkSession, root: str) -> DataFrame:
     """Listed observations of cohort members on or after their earliest index date."""
-    return _treatments(spark, root, "observation", "observation")
+    r = _Request(spark, root)
+    return _treatments(r, "observation", "observation")
 
 
 def treatments_drug(spark: SparkSession, root: str) -> DataFrame:
     """Listed drugs of cohort members on or after their earliest index date."""
-    return _treatments(spark, root, "drug", "drug_exposure")
+    r = _Request(spark, root)
+    return _treatments(r, "drug", "drug_exposure")
 
 
 def treatments_combined(spark: SparkSession, root: str) -> DataFrame:
     """One treatment history from procedures, observations and drugs."""
+    r = _Request(spark, root)
     return extracts.treatments_combined(
-        _treatments(spark, root, "procedure", "procedure_occurrence", False),
-        _treatments(spark, root, "observation", "observation", False),
-        _treatments(spark, root, "drug", "drug_exposure", False))
+        _treatments(r, "procedure", "procedure_occurrence", False),
+        _treatments(r, "observation", "observation", False),
+        _treatments(r, "drug", "drug_exposure", False))
 
 
 def comorbidities_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-index conditions active on each member's first index date."""
-    return extracts.comorbidities_at_diagnosis(_t(spark, root, "condition_occurrence"),
-                                               _cohort(spark, root), _codes(spark, root).index)
+    r = _Request(spark, root)
+    return extracts.comorbidities_at_diagnosis(r.t("condition_occurrence"),
+                                               r.cohort, r.codes.index, r.codes.broadcast)
 
 
 def cancers_before_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Cancer diagnoses of members dated strictly before their first index date."""
-    cohort = _cohort(spark, root)
+    r = _Request(spark, root)
+    cohort = r.cohort
     cancers = extracts.extract_code_set_diagnoses(
-        _t(spark, root, "condition_occurrence"), cohort, _codes(spark, root).cancer)
+        r.t("condition_occurrence"), cohort, r.codes.cancer, r.codes.broadcast)
     return extracts.before_first_index(cancers, cohort)
 
 
@@ -270,14 +311,16 @@ def export_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize_stage(spark: SparkSession, root: str) -> DataFrame:
     """Store the cohort as a stage table twice over the same path; return the stored rows."""
+    r = _Request(spark, root)
     path = f"{new_run_dir(spark, 'stage')}/cohort"
-    sinks.materialize_stage(_cohort(spark, root), path)
-    return sinks.materialize_stage(_cohort(spark, root), path)
+    sinks.materialize_stage(r.cohort, path)
+    return sinks.materialize_stage(r.cohort, path)
 
 
 def mask_ids(spark: SparkSession, root: str) -> DataFrame:
     """Cohort rows with person and visit ids replaced by keyed pseudonyms."""
-    return privacy.mask_ids(_cohort(spark, root),
+    r = _Request(spark, root)
+    return privacy.mask_ids(r.cohort,
                             {"person_id": "person", "visit_occurrence_id": "visit"},
                             MASK_SECRET,
                             rename={"person_id": "person_key",
@@ -293,24 +336,28 @@ def generalize_zip(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_rows_query(spark: SparkSession, root: str) -> DataFrame:
     """Death records without repeats, grouped on exactly the output columns."""
-    return dedupe_rows(_t(spark, root, "death"), ["person_id", "death_date"])
+    r = _Request(spark, root)
+    return dedupe_rows(r.t("death"), ["person_id", "death_date"])
 
 
 def dedupe_hidden_key(spark: SparkSession, root: str) -> DataFrame:
     """Cancer diagnoses of all persons, grouped with the concept code as a hidden key."""
-    return extracts.extract_code_set_diagnoses(_t(spark, root, "condition_occurrence"), None,
-                                               _codes(spark, root).cancer)
+    r = _Request(spark, root)
+    return extracts.extract_code_set_diagnoses(r.t("condition_occurrence"), None,
+                                               r.codes.cancer)
 
 
 def union_distinct_query(spark: SparkSession, root: str) -> DataFrame:
     """Persons with a death record or a payer period, each once."""
-    return union_distinct(_t(spark, root, "death").select("person_id"),
-                          _t(spark, root, "payer_plan_period").select("person_id"))
+    r = _Request(spark, root)
+    return union_distinct(r.t("death").select("person_id"),
+                          r.t("payer_plan_period").select("person_id"))
 
 
 def union_many_padded(spark: SparkSession, root: str) -> DataFrame:
     """The treatment code set built as six branches, one padded with typed NULLs."""
-    concept, code_list = _t(spark, root, "concept"), _t(spark, root, "code_list")
+    r = _Request(spark, root)
+    concept, code_list = r.t("concept"), r.t("code_list")
     listed = code_list.where(F.col("list_id") == F.lit(REQUEST.list_ids["treatment"]))
     branches = []
     for code_type, vocabs in REQUEST.treatment_rules.items():
@@ -329,82 +376,94 @@ def union_many_padded(spark: SparkSession, root: str) -> DataFrame:
 
 def union_positional_query(spark: SparkSession, root: str) -> DataFrame:
     """Procedure, observation and drug (id, date) pairs stacked by position."""
+    r = _Request(spark, root)
     return union_positional(
-        _t(spark, root, "procedure_occurrence").select("procedure_occurrence_id", "procedure_date"),
-        _t(spark, root, "observation").select("observation_id", "observation_date"),
-        _t(spark, root, "drug_exposure").select("drug_exposure_id", "drug_exposure_start_date"))
+        r.t("procedure_occurrence").select("procedure_occurrence_id", "procedure_date"),
+        r.t("observation").select("observation_id", "observation_date"),
+        r.t("drug_exposure").select("drug_exposure_id", "drug_exposure_start_date"))
 
 
 def project_alias(spark: SparkSession, root: str) -> DataFrame:
     """Condition columns picked and renamed."""
-    return _t(spark, root, "condition_occurrence").select(
+    r = _Request(spark, root)
+    return r.t("condition_occurrence").select(
         "person_id", F.col("condition_start_date").alias("start_date"),
         F.col("condition_source_value").alias("source_value"))
 
 
 def project_star(spark: SparkSession, root: str) -> DataFrame:
     """Conditions joined to their visits, keeping only the condition columns."""
-    conditions = _t(spark, root, "condition_occurrence")
-    return star_join(conditions, _t(spark, root, "visit_occurrence"), "visit_occurrence_id")
+    r = _Request(spark, root)
+    conditions = r.t("condition_occurrence")
+    return star_join(conditions, r.t("visit_occurrence"), "visit_occurrence_id")
 
 
 def project_parameter(spark: SparkSession, root: str) -> DataFrame:
     """Visits stamped with the run's site label."""
-    visits = _t(spark, root, "visit_occurrence").select("visit_occurrence_id", "care_site_id")
+    r = _Request(spark, root)
+    visits = r.t("visit_occurrence").select("visit_occurrence_id", "care_site_id")
     return with_parameter(visits, "care_site_id", REQUEST.care_site)
 
 
 def project_null_pad(spark: SparkSession, root: str) -> DataFrame:
     """Observations with a typed NULL quantity."""
-    return _t(spark, root, "observation").select("observation_id", "person_id",
+    r = _Request(spark, root)
+    return r.t("observation").select("observation_id", "person_id",
                                                  null_column("quantity", "double"))
 
 
 def filter_equals(spark: SparkSession, root: str) -> DataFrame:
     """Concepts in the visit domain, ignoring case and trailing spaces."""
-    return (_t(spark, root, "concept").where(text_equals(F.col("domain_id"), "visit"))
+    r = _Request(spark, root)
+    return (r.t("concept").where(text_equals(F.col("domain_id"), "visit"))
             .select("concept_id", "domain_id"))
 
 
 def filter_in_list(spark: SparkSession, root: str) -> DataFrame:
     """Concepts of the ICD10 and ICD10CM vocabularies."""
-    return (src.scan_vocabulary(_t(spark, root, "concept"), ["ICD10", "ICD10CM"])
+    r = _Request(spark, root)
+    return (src.scan_vocabulary(r.t("concept"), ["ICD10", "ICD10CM"])
             .select("concept_id", "vocabulary_id", "concept_code"))
 
 
 def filter_conjunction(spark: SparkSession, root: str) -> DataFrame:
     """List A rows that are ICD-10 codes."""
-    cl = _t(spark, root, "code_list")
+    r = _Request(spark, root)
+    cl = r.t("code_list")
     return cl.where((F.col("list_id") == F.lit("A")) & text_equals(F.col("code_type"), "ICD-10"))
 
 
 def filter_like(spark: SparkSession, root: str) -> DataFrame:
     """Code-list rows whose description contains the relapse keyword."""
-    cl = _t(spark, root, "code_list")
+    r = _Request(spark, root)
+    cl = r.t("code_list")
     return cl.where(contains_ignore_case(F.col("code_description"), REQUEST.relapse_keyword))
 
 
 def filter_at_least(spark: SparkSession, root: str) -> DataFrame:
     """Procedures dated on or after the cut date."""
-    p = _t(spark, root, "procedure_occurrence")
+    r = _Request(spark, root)
+    p = r.t("procedure_occurrence")
     return (p.where(F.col("procedure_date") >= F.lit(PROCEDURE_CUT))
             .select("procedure_occurrence_id", "procedure_date"))
 
 
 def join_inner_multiway(spark: SparkSession, root: str) -> DataFrame:
     """Conditions chained to the index code set and to persons."""
-    codes = _codes(spark, root).index.select(
+    r = _Request(spark, root)
+    codes = r.codes.index.select(
         F.col("concept_id").alias("condition_source_concept_id"), "concept_code")
-    conditions = _t(spark, root, "condition_occurrence")
-    person = _t(spark, root, "person").select("person_id", "year_of_birth")
-    return (conditions.join(F.broadcast(codes), "condition_source_concept_id")
+    conditions = r.t("condition_occurrence")
+    person = r.t("person").select("person_id", "year_of_birth")
+    return (conditions.join(small_side(codes, r.codes.broadcast), "condition_source_concept_id")
             .join(person, "person_id")
             .select("condition_occurrence_id", "concept_code", "year_of_birth"))
 
 
 def join_code_with_predicate(spark: SparkSession, root: str) -> DataFrame:
     """Listed ICD-10 codes joined to ICD10/ICD10CM concepts, with the tests in the join."""
-    cl, concept = _t(spark, root, "code_list"), _t(spark, root, "concept")
+    r = _Request(spark, root)
+    cl, concept = r.t("code_list"), r.t("concept")
     cond = ((norm_text(cl["code"]) == norm_text(concept["concept_code"]))
             & text_equals(cl["code_type"], "ICD-10")
             & text_in(concept["vocabulary_id"], ["ICD10", "ICD10CM"]))
@@ -414,49 +473,54 @@ def join_code_with_predicate(spark: SparkSession, root: str) -> DataFrame:
 
 def join_code_set_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Lab rows whose source concept is listed, with the listing's code and description."""
-    codes = _codes(spark, root).lab.select(
+    r = _Request(spark, root)
+    codes = r.codes.lab.select(
         F.col("concept_id").alias("measurement_source_concept_id"), "concept_code",
         "code_description")
-    m = _t(spark, root, "measurement")
-    return (m.join(F.broadcast(codes), "measurement_source_concept_id")
+    m = r.t("measurement")
+    return (m.join(small_side(codes, r.codes.broadcast), "measurement_source_concept_id")
             .select("measurement_id", "concept_code", "code_description"))
 
 
 def join_many_to_many(spark: SparkSession, root: str) -> DataFrame:
     """Each cohort row paired with each death record of the same person."""
-    cohort = _cohort(spark, root).select("person_id", "condition_start_date")
-    death = _t(spark, root, "death").select("person_id", "death_date")
+    r = _Request(spark, root)
+    cohort = r.cohort.select("person_id", "condition_start_date")
+    death = r.t("death").select("person_id", "death_date")
     return cohort.join(death, "person_id", "inner")
 
 
 def join_left_outer(spark: SparkSession, root: str) -> DataFrame:
     """Each person's zip, keeping persons without an address."""
-    person = _t(spark, root, "person").select("person_id", "location_id")
-    zips = _t(spark, root, "address").select("location_id", "zip")
+    r = _Request(spark, root)
+    person = r.t("person").select("person_id", "location_id")
+    zips = r.t("address").select("location_id", "zip")
     return person.join(zips, "location_id", "left").select("person_id", "zip")
 
 
 def join_semi_in_subquery(spark: SparkSession, root: str) -> DataFrame:
     """Visits whose type is an accepted visit concept."""
-    types = codes_visit_type(spark, root).select(F.col("concept_id").alias("visit_concept_id"))
-    visits = _t(spark, root, "visit_occurrence")
-    return (visits.join(F.broadcast(types), "visit_concept_id", "left_semi")
+    r = _Request(spark, root)
+    types = r.codes.visit_types.select(F.col("concept_id").alias("visit_concept_id"))
+    visits = r.t("visit_occurrence")
+    return (visits.join(small_side(types, r.codes.broadcast), "visit_concept_id", "left_semi")
             .select("visit_occurrence_id", "visit_concept_id"))
 
 
 def join_semi_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Drug records of cohort persons, each record once."""
-    drugs = _t(spark, root, "drug_exposure")
-    return (restrict(drugs, cohort_ops.cohort_persons(_cohort(spark, root)), "person_id")
+    r = _Request(spark, root)
+    drugs = r.t("drug_exposure")
+    return (restrict(drugs, cohort_ops.cohort_persons(r.cohort), "person_id")
             .select("drug_exposure_id", "person_id", "drug_exposure_start_date").distinct())
 
 
 def join_on_or_after(spark: SparkSession, root: str) -> DataFrame:
     """Procedures of cohort persons on or after any of their index dates."""
-    from cohortlens.operators.relational import on_or_after_first
-    p = _t(spark, root, "procedure_occurrence").select(
+    r = _Request(spark, root)
+    p = r.t("procedure_occurrence").select(
         "procedure_occurrence_id", "person_id", "procedure_date")
-    first = cohort_ops.first_index_dates(_cohort(spark, root))
+    first = cohort_ops.first_index_dates(r.cohort)
     return on_or_after_first(p, first, "procedure_date").distinct()
 
 
@@ -464,56 +528,65 @@ def join_on_or_after(spark: SparkSession, root: str) -> DataFrame:
 
 def fn_concat_skip_null(spark: SparkSession, root: str) -> DataFrame:
     """Birth parts joined with '-', a NULL part read as empty."""
-    p = _t(spark, root, "person")
+    r = _Request(spark, root)
+    p = r.t("person")
     return p.select("person_id", dates.birth_text_skip_null(
         F.col("year_of_birth"), F.col("month_of_birth"), F.col("day_of_birth")).alias("birth_text"))
 
 
 def fn_concat_strict(spark: SparkSession, root: str) -> DataFrame:
     """Birth month prefixed with '0', NULL propagating."""
-    p = _t(spark, root, "person")
+    r = _Request(spark, root)
+    p = r.t("person")
     return p.select("person_id", dates.zero_prefixed(F.col("month_of_birth")).alias("month_text"))
 
 
 def fn_right_zero_pad(spark: SparkSession, root: str) -> DataFrame:
     """Two-digit birth month from the last two characters of the zero-prefixed month."""
-    p = _t(spark, root, "person")
+    r = _Request(spark, root)
+    p = r.t("person")
     return p.select("person_id", dates.two_digit(F.col("month_of_birth")).alias("month2"))
 
 
 def fn_cast_string(spark: SparkSession, root: str) -> DataFrame:
     """Birth year as text."""
-    p = _t(spark, root, "person")
+    r = _Request(spark, root)
+    p = r.t("person")
     return p.select("person_id", F.col("year_of_birth").cast("string").alias("year_text"))
 
 
 def fn_cast_datetime(spark: SparkSession, root: str) -> DataFrame:
     """Midnight of the birth date, without time zone."""
-    return _person_dates(spark, root).select(
+    r = _Request(spark, root)
+    return _person_dates(r).select(
         "person_id", F.col("birth").cast("timestamp_ntz").alias("birth_ts"))
 
 
 def fn_datediff_days(spark: SparkSession, root: str) -> DataFrame:
     """Days from the birth date to the reference date."""
-    return _person_dates(spark, root).select(
+    r = _Request(spark, root)
+    return _person_dates(r).select(
         "person_id", dates.days_until(F.col("birth"), REQUEST.as_of).alias("days"))
 
 
 def fn_decimal_divide(spark: SparkSession, root: str) -> DataFrame:
     """Age on the reference date in 365-day years, as decimal(17,6)."""
+    r = _Request(spark, root)
     days = dates.days_until(F.col("birth"), REQUEST.as_of)
-    return _person_dates(spark, root).select(
+    return _person_dates(r).select(
         "person_id", dates.years_decimal(days).alias("years"))
 
 
 def fn_birth_date(spark: SparkSession, root: str) -> DataFrame:
     """The birth date assembled from its three parts."""
-    return _person_dates(spark, root).select("person_id", F.col("birth").alias("birth_date"))
+    r = _Request(spark, root)
+    return _person_dates(r).select("person_id", F.col("birth").alias("birth_date"))
 
 
 def fn_age_at_least(spark: SparkSession, root: str) -> DataFrame:
     """Whether each person is at least the minimum age on the reference date."""
-    return _person_dates(spark, root).select(
+    r = _Request(spark, root)
+    return _person_dates(r).select(
         "person_id", dates.age_at_least(F.col("birth"), REQUEST.as_of, REQUEST.min_age)
         .alias("adult"))
 
@@ -523,10 +596,11 @@ __all__ = [name for name in dir() if not name.startswith("_")]
 
 def cohort_from_condition_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cohort maintained by reading the condition table as a stream, run to the end."""
+    r = _Request(spark, root)
     from cohortlens.streaming.cohort_stream import read_cohort, start_cohort_stream
     work = new_run_dir(spark, "stream")
     query = start_cohort_stream(
-        spark, root, _t(spark, root, "person"), _codes(spark, root).index, REQUEST.as_of,
+        spark, root, r.t("person"), r.codes.index, REQUEST.as_of,
         REQUEST.min_age, f"{work}/cohort", f"{work}/checkpoint",
         file_pattern="condition_occurrence.parquet")
     query.awaitTermination()

@@ -11,6 +11,8 @@ and a rerun skips the extracts already complete for the same inputs and paramete
 from __future__ import annotations
 
 import hashlib
+import threading
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,11 +28,12 @@ from cohortlens.operators.extracts import (
     extract_medications, extract_treatments, extract_visits, relapse_codes, relapses_of,
     treatments_combined)
 from cohortlens.operators.privacy import generalize_zip, mask_all_ids
-from cohortlens.operators.relational import broadcast_if_small, dedupe_hidden_key, restrict
+from cohortlens.operators.relational import (
+    dedupe_hidden_key, fits_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
 from cohortlens.sources.schemas import COHORT_COLUMNS
 from cohortlens.sources.sinks import (
-    materialize_stage, read_marker, write_verified, written_report)
+    materialize_stage, read_markers, write_verified, written_report)
 
 EXTRACTS = ("index_codes", "cohort", "relapses", "comorbidities", "cancers", "deaths",
             "complications", "demographics", "visits", "medications", "labs", "treatments")
@@ -42,7 +45,11 @@ class StudyStopped(RuntimeError):
 
 @dataclass
 class CodeSets:
-    """The resolved code sets of one request."""
+    """The resolved code sets of one request.
+
+    ``broadcast`` records the one size check made for all of them: when true, every
+    code set has at most ``max_broadcast_rows`` rows and joins broadcast it.
+    """
 
     resolved: DataFrame
     index: DataFrame
@@ -51,26 +58,40 @@ class CodeSets:
     lab: DataFrame
     treatment: DataFrame
     visit_types: DataFrame
+    broadcast: bool
+
+    def release(self) -> None:
+        for df in (self.resolved, self.treatment, self.visit_types):
+            df.unpersist()
 
 
 def resolve_study_codes(tables: dict[str, DataFrame], config: StudyConfig) -> CodeSets:
-    """Resolve all five lists in one pass over the vocabulary and cache the small result."""
+    """Resolve all five lists in one pass over the vocabulary and cache the small result.
+
+    The resolved pairs, the treatment set and the visit types are cached and counted
+    once; every other code set is a filter of the resolved pairs, so the largest count
+    bounds them all.
+    """
     ids = config.list_ids
     rules = {ids["index"]: config.diagnosis_rules, ids["cancer"]: config.diagnosis_rules,
              ids["complication"]: config.diagnosis_rules, ids["lab"]: config.lab_rules,
              ids["treatment"]: config.treatment_rules}
-    resolved = resolve_codes(tables["concept"], tables["code_list"], rules,
-                             config.max_broadcast_rows).persist()
+    resolved = resolve_codes(tables["concept"], tables["code_list"], rules).persist()
+    treatment = treatment_code_set(resolved, tables["code_list"], ids["treatment"],
+                                   config.pass_through_type).persist()
+    visit_types = visit_type_codes(tables["concept"], config.visit_codes,
+                                   config.visit_domain).persist()
+    limit = config.max_broadcast_rows
+    small = all(fits_broadcast(df, limit) for df in (resolved, treatment, visit_types))
     return CodeSets(
         resolved=resolved,
         index=code_set(resolved, ids["index"]),
         cancer=code_set(resolved, ids["cancer"]),
         complication=code_set(resolved, ids["complication"]),
         lab=code_set(resolved, ids["lab"]),
-        treatment=treatment_code_set(resolved, tables["code_list"], ids["treatment"],
-                                     config.pass_through_type),
-        visit_types=visit_type_codes(tables["concept"], config.visit_codes,
-                                     config.visit_domain),
+        treatment=treatment,
+        visit_types=visit_types,
+        broadcast=small,
     )
 
 
@@ -94,8 +115,7 @@ def tag_diagnoses(conditions: DataFrame, codes: CodeSets, config: StudyConfig) -
             .distinct())
     keep = COHORT_COLUMNS + ["condition_source_concept_id"]
     return (conditions.select(*keep)
-            .join(broadcast_if_small(sets, config.max_broadcast_rows),
-                  "condition_source_concept_id", "inner")
+            .join(small_side(sets, codes.broadcast), "condition_source_concept_id", "inner")
             .drop("condition_source_concept_id"))
 
 
@@ -113,14 +133,18 @@ class StudyRun:
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], config: StudyConfig,
                  out_dir: str, resume: bool = True,
-                 on_written: Callable[[str], None] | None = None) -> None:
+                 on_written: Callable[[str], None] | None = None,
+                 parallelism: int = 4) -> None:
         self.spark = spark
+        self.parallelism = parallelism
         self.tables = tables
         self.config = config.resolved()
         self.out_dir = out_dir.rstrip("/")
         self.resume = resume
         self.on_written = on_written
         self.fingerprint = f"{self.config.fingerprint()}-{_input_identity(tables)}"
+        self._lock = threading.Lock()
+        self._markers: dict[str, dict] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -128,7 +152,9 @@ class StudyRun:
     def _complete(self, name: str) -> bool:
         if not self.resume:
             return False
-        marker = read_marker(self.spark, self.path(name))
+        if self._markers is None:
+            self._markers = read_markers(self.spark, self.out_dir)
+        marker = self._markers.get(name)
         return marker is not None and marker.get("fingerprint") == self.fingerprint
 
     def deliver(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -136,21 +162,22 @@ class StudyRun:
         if not self._complete(name):
             write_verified(build(), self.path(name), name, fingerprint=self.fingerprint)
             if self.on_written is not None:
-                self.on_written(name)
+                with self._lock:
+                    self.on_written(name)
         return self.spark.read.parquet(self.path(name))
 
     def run(self) -> DataFrame:
         t, cfg = self.tables, self.config
         codes = resolve_study_codes(t, cfg)
-        self.deliver("index_codes", lambda: codes.index)
+        wide = codes.broadcast
         stage = f"{self.out_dir}/_stage/diagnoses-{self.fingerprint}"
-        tagged_holder: dict[str, DataFrame] = {}
+        holder: dict[str, DataFrame] = {}
 
         def tagged() -> DataFrame:
-            if "df" not in tagged_holder:
-                tagged_holder["df"] = materialize_stage(
+            if "df" not in holder:
+                holder["df"] = materialize_stage(
                     tag_diagnoses(t["condition_occurrence"], codes, cfg), stage)
-            return tagged_holder["df"]
+            return holder["df"]
 
         def of_set(tag: str) -> DataFrame:
             return tagged().where(F.col("code_set") == F.lit(tag))
@@ -165,80 +192,111 @@ class StudyRun:
                                      "person_id", "left_semi")
             return dedupe_hidden_key(adults, COHORT_COLUMNS, "concept_code")
 
-        cohort = self.deliver("cohort", build_cohort)
-        persons = cohort_persons(cohort)
-        self.deliver("relapses", lambda: relapses_of(of_set("relapse"), cohort))
-        self.deliver("comorbidities",
-                     lambda: extract_comorbidities(t["condition_occurrence"], cohort))
-        self.deliver("cancers", lambda: diagnoses_of(of_set("cancer"), persons))
-        self.deliver("deaths", lambda: extract_deaths(t["death"], cohort))
-        self.deliver("complications", lambda: diagnoses_of(of_set("complication"), persons))
-        self.deliver("demographics", lambda: extract_demographics(
-            t["person"], t["payer_plan_period"], t["address"], cohort))
-        visits = self.deliver("visits", lambda: extract_visits(
-            t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
-            max_broadcast_rows=cfg.max_broadcast_rows))
-        self.deliver("medications", lambda: extract_medications(t["drug_exposure"], visits))
-        self.deliver("labs", lambda: extract_labs(t["measurement"], cohort, codes.lab,
-                                                  cfg.max_broadcast_rows))
-
-        def build_treatments() -> DataFrame:
-            branches = [extract_treatments(t[table], kind, cohort, codes.treatment,
-                                           distinct=False,
-                                           max_broadcast_rows=cfg.max_broadcast_rows)
-                        for kind, table in (("procedure", "procedure_occurrence"),
-                                            ("observation", "observation"),
-                                            ("drug", "drug_exposure"))]
-            return treatments_combined(*branches)
-
-        self.deliver("treatments", build_treatments)
-        codes.resolved.unpersist()
+        self._complete("cohort")
+        try:
+            with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+                first = [pool.submit(self.deliver, "index_codes", lambda: codes.index)]
+                if not self._complete("cohort"):
+                    first.append(pool.submit(tagged))
+                _settle(first)
+                cohort = self.deliver("cohort", build_cohort)
+                persons = cohort_persons(cohort)
+
+                def visits_then_medications() -> None:
+                    visits = self.deliver("visits", lambda: extract_visits(
+                        t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
+                        broadcast=wide))
+                    self.deliver("medications",
+                                 lambda: extract_medications(t["drug_exposure"], visits))
+
+                def build_treatments() -> DataFrame:
+                    branches = [extract_treatments(t[table], kind, cohort, codes.treatment,
+                                                   distinct=False, broadcast=wide)
+                                for kind, table in (("procedure", "procedure_occurrence"),
+                                                    ("observation", "observation"),
+                                                    ("drug", "drug_exposure"))]
+                    return treatments_combined(*branches)
+
+                jobs = {
+                    "relapses": lambda: relapses_of(of_set("relapse"), cohort),
+                    "comorbidities": lambda: extract_comorbidities(
+                        t["condition_occurrence"], cohort),
+                    "cancers": lambda: diagnoses_of(of_set("cancer"), persons),
+                    "deaths": lambda: extract_deaths(t["death"], cohort),
+                    "complications": lambda: diagnoses_of(of_set("complication"), persons),
+                    "demographics": lambda: extract_demographics(
+                        t["person"], t["payer_plan_period"], t["address"], cohort),
+                    "labs": lambda: extract_labs(t["measurement"], cohort, codes.lab, wide),
+                    "treatments": build_treatments,
+                }
+                quarantine = f"{self.out_dir}/quarantine"
+                futures = [pool.submit(visits_then_medications),
+                           pool.submit(quarantine_unresolved_codes, codes, t["code_list"], cfg,
+                                       quarantine),
+                           pool.submit(quarantine_birth_dates, t["person"], quarantine)]
+                futures += [pool.submit(self.deliver, name, build) for name, build in jobs.items()]
+                _settle(futures)
+        finally:
+            codes.release()
         return written_report(self.spark, [self.path(n) for n in EXTRACTS])
 
 
+def _settle(futures: list[Future]) -> None:
+    """Wait for every future, then raise the first error among them, if any."""
+    wait(futures)
+    for future in futures:
+        error = future.exception()
+        if error is not None:
+            raise error
+
+
 def run_study(spark: SparkSession, tables: dict[str, DataFrame], config: StudyConfig,
               out_dir: str, resume: bool = True,
-              on_written: Callable[[str], None] | None = None) -> DataFrame:
+              on_written: Callable[[str], None] | None = None,
+              parallelism: int = 4) -> DataFrame:
     """Run the whole request into ``out_dir`` and return (extract, rows) per extract.
 
     Every extract folder is replaced, never appended to, and marked complete only after
     its read-back check. With ``resume`` an extract already complete for the same
     inputs and parameters is skipped, so a run stopped at any point can be started
     again. ``on_written`` is called with each extract name once it is complete.
+    Independent extracts are written by up to ``parallelism`` concurrent Spark jobs.
     """
-    return StudyRun(spark, tables, config, out_dir, resume, on_written).run()
-
-
-def write_quarantine(spark: SparkSession, tables: dict[str, DataFrame], config: StudyConfig,
-                     out_dir: str) -> dict[str, DataFrame]:
-    """Write unresolved listed codes and invalid birth dates apart from the extracts."""
-    cfg = config.resolved()
-    codes = resolve_study_codes(tables, cfg)
-    ids = cfg.list_ids
-    report = unresolved_codes(codes.resolved, tables["code_list"], list(ids.values()),
-                              {ids["treatment"]: cfg.pass_through_type})
-    out = {}
-    for name, df in (("unresolved_codes", report),
-                     ("invalid_birth_dates", validate_birth_dates(tables["person"]))):
-        write_verified(df, f"{out_dir}/{name}", name)
-        out[name] = spark.read.parquet(f"{out_dir}/{name}")
-    codes.resolved.unpersist()
-    return out
+    return StudyRun(spark, tables, config, out_dir, resume, on_written, parallelism).run()
+
+
+def quarantine_unresolved_codes(codes: CodeSets, code_list: DataFrame, config: StudyConfig,
+                                out_dir: str) -> DataFrame:
+    """Write the listed codes that resolved to nothing to ``out_dir/unresolved_codes``."""
+    ids = config.list_ids
+    report = unresolved_codes(codes.resolved, code_list, list(ids.values()),
+                              {ids["treatment"]: config.pass_through_type})
+    path = f"{out_dir}/unresolved_codes"
+    write_verified(report, path, "unresolved_codes")
+    return code_list.sparkSession.read.parquet(path)
+
+
+def quarantine_birth_dates(person: DataFrame, out_dir: str) -> DataFrame:
+    """Write persons whose birth parts form no date to ``out_dir/invalid_birth_dates``."""
+    path = f"{out_dir}/invalid_birth_dates"
+    write_verified(validate_birth_dates(person), path, "invalid_birth_dates")
+    return person.sparkSession.read.parquet(path)
 
 
 def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: str,
-                  zip_digits: int = 3) -> DataFrame:
+                  zip_digits: int = 3, parallelism: int = 4) -> DataFrame:
     """Write a release of a complete run: every id pseudonymised, zips shortened.
 
     Reads the raw extract folders of :func:`run_study` and writes the release into a
     separate folder; no raw id is written there.
     """
-    written = []
-    for name in EXTRACTS:
+    def release(name: str) -> None:
         raw = spark.read.parquet(f"{raw_dir}/{name}")
         masked = mask_all_ids(raw, secret)
         if "zip" in masked.columns:
             masked = generalize_zip(masked, "zip", zip_digits)
         write_verified(masked, f"{release_dir}/{name}", name)
-        written.append(f"{release_dir}/{name}")
-    return written_report(spark, written)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        _settle([pool.submit(release, name) for name in EXTRACTS])
+    return written_report(spark, [f"{release_dir}/{name}" for name in EXTRACTS])

@@ -10,6 +10,7 @@ run stopped part-way leaves no marker and a restart redoes that extract.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -73,7 +74,7 @@ def write_verified(df: DataFrame, path: str, name: str, fmt: str = "parquet",
     """Write ``df`` to ``path`` (replacing it), check the read-back, then mark it complete."""
     spark = df.sparkSession
     df = typed_nulls(df)
-    observation = Observation(f"written_{name}")
+    observation = Observation(f"written_{name}_{uuid.uuid4().hex[:8]}")
     df.observe(observation, *_bag_metrics(df)).write.mode("overwrite").format(fmt).save(path)
     metrics = observation.get
     rows, bag_hash = int(metrics["rows"]), str(metrics["bag_hash"])
@@ -85,13 +86,16 @@ def write_verified(df: DataFrame, path: str, name: str, fmt: str = "parquet",
     return WriteResult(name, rows, bag_hash, path)
 
 
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The completion marker of a folder, or None when the folder is not complete."""
+def read_markers(spark: SparkSession, out_dir: str) -> dict[str, dict]:
+    """Completion markers of every extract folder under ``out_dir``, read in one job.
+
+    Returns extract name -> marker fields; folders without a marker are absent.
+    """
     try:
-        rows = spark.read.schema(MARKER_SCHEMA).json(f"{path}/{MARKER}").collect()
+        rows = spark.read.schema(MARKER_SCHEMA).json(f"{out_dir}/*/{MARKER}").collect()
     except AnalysisException:
-        return None
-    return rows[0].asDict() if rows else None
+        return {}
+    return {row["extract"]: row.asDict() for row in rows}
 
 
 def export_extracts(extracts: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",

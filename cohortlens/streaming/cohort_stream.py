@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.cohort import adult_persons
-from cohortlens.operators.relational import broadcast_if_small
+from cohortlens.operators.relational import small_side
 from cohortlens.sources.schemas import COHORT_COLUMNS, TABLE_SCHEMAS
 
 KEY_COLUMNS = COHORT_COLUMNS + ["concept_code"]
@@ -29,7 +29,7 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
                         min_age: Decimal | int | float, sink_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int = 100, available_now: bool = True,
                         file_pattern: str | None = None,
-                        max_broadcast_rows: int = 1_000_000) -> StreamingQuery:
+                        broadcast: bool | None = None) -> StreamingQuery:
     """Start the streaming query that maintains the cohort tuples in ``sink_dir``.
 
     ``condition_source`` is a folder of Parquet files of condition rows; ``file_pattern``
@@ -42,9 +42,9 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(condition_source)
-    codes = broadcast_if_small(
+    codes = small_side(
         index_codes.select(F.col("concept_id").alias("condition_source_concept_id"),
-                           "concept_code").distinct(), max_broadcast_rows)
+                           "concept_code").distinct(), broadcast)
     coded = stream.join(codes, "condition_source_concept_id", "inner")
     adults = coded.join(adult_persons(person, as_of, min_age), "person_id", "left_semi")
     tuples = adults.select(*KEY_COLUMNS).dropDuplicates(KEY_COLUMNS)
