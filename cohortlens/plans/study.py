@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from cohortlens.operators.codesets import (
     code_set, resolve_codes, treatment_code_set, unresolved_codes, visit_type_codes)
 from cohortlens.operators.cohort import (
-    BadBirthDate, adult_persons, cohort_persons, validate_birth_dates)
+    BadBirthDate, adult_persons, cohort_adult_diagnosis, cohort_persons, validate_birth_dates)
 from cohortlens.operators.extracts import (
-    diagnoses_of, extract_comorbidities, extract_deaths, extract_demographics, extract_labs,
-    extract_medications, extract_treatments, extract_visits, relapse_codes, relapses_of,
-    treatments_combined)
+    diagnoses_of, extract_code_set_diagnoses, extract_comorbidities, extract_deaths,
+    extract_demographics, extract_labs, extract_medications, extract_relapses,
+    extract_treatments, extract_visits, relapse_codes, relapses_of, treatments_combined)
 from cohortlens.operators.privacy import generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
     dedupe_hidden_key, fits_broadcast, restrict, small_side)
@@ -242,12 +242,18 @@ class StudyRun:
 
 
 def _settle(futures: list[Future]) -> None:
-    """Wait for every future, then raise the first error among them, if any."""
-    wait(futures)
-    for future in futures:
-        error = future.exception()
-        if error is not None:
-            raise error
+    """Wait for the futures; on the first error cancel those not started and re-raise.
+
+    Extracts already being written finish their write, so every folder still holds
+    exactly one complete write or none.
+    """
+    done, _ = wait(futures, return_when=FIRST_EXCEPTION)
+    failed = [f for f in futures if f.done() and not f.cancelled() and f.exception()]
+    if failed:
+        for future in futures:
+            future.cancel()
+        wait(futures)
+        raise failed[0].exception()
 
 
 def run_study(spark: SparkSession, tables: dict[str, DataFrame], config: StudyConfig,
@@ -300,3 +306,41 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         _settle([pool.submit(release, name) for name in EXTRACTS])
     return written_report(spark, [f"{release_dir}/{name}" for name in EXTRACTS])
+
+
+def plan_extracts(tables: dict[str, DataFrame], config: StudyConfig) -> dict[str, DataFrame]:
+    """The twelve extracts of a request as lazy DataFrames, without writing anything.
+
+    Useful to inspect or test a request interactively; :func:`run_study` is the durable
+    form. Code sets stay cached until the session ends or they are unpersisted.
+    """
+    cfg = config.resolved()
+    t = tables
+    codes = resolve_study_codes(t, cfg)
+    wide = codes.broadcast
+    cohort = cohort_adult_diagnosis(t["condition_occurrence"], t["person"], codes.index,
+                                    cfg.as_of, cfg.min_age, cfg.on_bad_birth, wide)
+    visits = extract_visits(t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
+                            broadcast=wide)
+    branches = [extract_treatments(t[table], kind, cohort, codes.treatment, distinct=False,
+                                   broadcast=wide)
+                for kind, table in (("procedure", "procedure_occurrence"),
+                                    ("observation", "observation"), ("drug", "drug_exposure"))]
+    return {
+        "index_codes": codes.index,
+        "cohort": cohort,
+        "relapses": extract_relapses(t["condition_occurrence"], cohort, codes.index,
+                                     cfg.relapse_keyword, wide),
+        "comorbidities": extract_comorbidities(t["condition_occurrence"], cohort),
+        "cancers": extract_code_set_diagnoses(t["condition_occurrence"], cohort, codes.cancer,
+                                              wide),
+        "deaths": extract_deaths(t["death"], cohort),
+        "complications": extract_code_set_diagnoses(t["condition_occurrence"], cohort,
+                                                    codes.complication, wide),
+        "demographics": extract_demographics(t["person"], t["payer_plan_period"],
+                                             t["address"], cohort),
+        "visits": visits,
+        "medications": extract_medications(t["drug_exposure"], visits),
+        "labs": extract_labs(t["measurement"], cohort, codes.lab, wide),
+        "treatments": treatments_combined(*branches),
+    }
