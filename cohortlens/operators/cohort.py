@@ -70,7 +70,7 @@ def cohort_adult_diagnosis(conditions: DataFrame, person: DataFrame, index_codes
         bad = restrict(validate_birth_dates(person), candidates, "person_id")
         if bad.limit(1).count() > 0:
             raise BadBirthDate("a person with a listed diagnosis has no valid birth date")
-    adults = coded.join(adult_persons(person, as_of, min_age), "person_id", "left_semi")
+    adults = restrict(coded, adult_persons(person, as_of, min_age), "person_id")
     return dedupe_hidden_key(adults, COHORT_COLUMNS, "concept_code")
 
 

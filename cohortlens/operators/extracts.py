@@ -24,24 +24,27 @@ from cohortlens.sources.schemas import (
 
 # --- linked by person -------------------------------------------------------------
 
-def diagnoses_of(coded: DataFrame, persons: DataFrame | None = None) -> DataFrame:
+def diagnoses_of(coded: DataFrame, persons: DataFrame | None = None,
+                 small_cohort: bool = False) -> DataFrame:
     """Coded condition rows, optionally of given persons, grouped with the concept code hidden."""
     if persons is not None:
-        coded = restrict(coded, persons, "person_id")
+        coded = restrict(coded, persons, "person_id", broadcast=small_cohort)
     return dedupe_hidden_key(coded, COHORT_COLUMNS, "concept_code")
 
 
 def extract_code_set_diagnoses(conditions: DataFrame, cohort: DataFrame | None,
                                code_set: DataFrame,
-                               broadcast: bool | None = None) -> DataFrame:
+                               broadcast: bool | None = None,
+                               small_cohort: bool = False) -> DataFrame:
     """Diagnoses from ``code_set`` of cohort persons at any date (cancers, complications).
 
     One row per distinct diagnosis and matching concept code, the code not output; with
-    ``cohort=None`` all persons are kept.
+    ``cohort=None`` all persons are kept. ``small_cohort=True`` (a proven bound on the
+    cohort's size) broadcasts the cohort's persons instead of shuffling the conditions.
     """
     coded = coded_conditions(conditions, code_set, broadcast)
     persons = None if cohort is None else cohort_persons(cohort)
-    return diagnoses_of(coded, persons)
+    return diagnoses_of(coded, persons, small_cohort)
 
 
 def relapse_codes(index_codes: DataFrame, keyword: str) -> DataFrame:
@@ -49,9 +52,9 @@ def relapse_codes(index_codes: DataFrame, keyword: str) -> DataFrame:
     return index_codes.where(contains_ignore_case(F.col("code_description"), keyword))
 
 
-def relapses_of(coded: DataFrame, cohort: DataFrame) -> DataFrame:
+def relapses_of(coded: DataFrame, cohort: DataFrame, small_cohort: bool = False) -> DataFrame:
     """Relapse rows from conditions already joined to the relapse codes (with descriptions)."""
-    rows = restrict(coded, cohort_persons(cohort), "person_id")
+    rows = restrict(coded, cohort_persons(cohort), "person_id", broadcast=small_cohort)
     return (rows.select("person_id", F.col("condition_start_date").alias("relapse_date"),
                         "concept_code", "code_description")
             .distinct().select(*RELAPSE_COLUMNS))
@@ -59,7 +62,8 @@ def relapses_of(coded: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def extract_relapses(conditions: DataFrame, cohort: DataFrame, index_codes: DataFrame,
                      keyword: str = "relapse",
-                     broadcast: bool | None = None) -> DataFrame:
+                     broadcast: bool | None = None,
+                     small_cohort: bool = False) -> DataFrame:
     """Cohort persons' index-list diagnoses whose list description mentions ``keyword``.
 
     The match is on the code list's description, not the concept name, so "without
@@ -67,10 +71,11 @@ def extract_relapses(conditions: DataFrame, cohort: DataFrame, index_codes: Data
     """
     coded = coded_conditions(conditions, relapse_codes(index_codes, keyword),
                              broadcast, extra=("code_description",))
-    return relapses_of(coded, cohort)
+    return relapses_of(coded, cohort, small_cohort)
 
 
-def extract_comorbidities(conditions: DataFrame, cohort: DataFrame) -> DataFrame:
+def extract_comorbidities(conditions: DataFrame, cohort: DataFrame,
+                          small_cohort: bool = False) -> DataFrame:
     """Every condition of every cohort person, repeated once per cohort row of that person.
 
     Equivalent to joining each cohort row with each condition row of its person, but the
@@ -78,25 +83,30 @@ def extract_comorbidities(conditions: DataFrame, cohort: DataFrame) -> DataFrame
     per person and the fan-out happens locally after the join.
     """
     columns = conditions.columns
-    counted = conditions.join(rows_per_person(cohort), "person_id", "inner")
+    counts = rows_per_person(cohort)
+    counted = conditions.join(F.broadcast(counts) if small_cohort else counts, "person_id",
+                              "inner")
     repeated = counted.withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(True), F.col("cohort_rows").cast("int"))))
     return repeated.select(*columns)
 
 
-def extract_deaths(death: DataFrame, cohort: DataFrame) -> DataFrame:
+def extract_deaths(death: DataFrame, cohort: DataFrame, small_cohort: bool = False) -> DataFrame:
     """Distinct (person_id, death_date) of cohort persons; living persons are absent."""
-    return restrict(death, cohort_persons(cohort), "person_id").select(*DEATH_COLUMNS).distinct()
+    persons = cohort_persons(cohort)
+    return (restrict(death, persons, "person_id", broadcast=small_cohort)
+            .select(*DEATH_COLUMNS).distinct())
 
 
 def extract_demographics(person: DataFrame, payer: DataFrame, address: DataFrame,
-                         cohort: DataFrame) -> DataFrame:
+                         cohort: DataFrame, small_cohort: bool = False) -> DataFrame:
     """Demographics, zip and every payer period of each cohort person.
 
     One row per distinct output tuple; a person with no payer period or address keeps
     one row with NULLs there.
     """
-    members = restrict(person, cohort_persons(cohort), "person_id").select(
+    members = restrict(person, cohort_persons(cohort), "person_id",
+                       broadcast=small_cohort).select(
         "person_id", "gender_concept_id", "year_of_birth", "race_concept_id",
         "ethnicity_concept_id", "location_id")
     periods = payer.select("person_id", "payer_plan_period_id", "payer_source_value",
@@ -111,7 +121,7 @@ def extract_demographics(person: DataFrame, payer: DataFrame, address: DataFrame
 
 def extract_visits(visits: DataFrame, cohort: DataFrame, visit_types: DataFrame,
                    care_site: str, by: str = "visit",
-                   broadcast: bool | None = None) -> DataFrame:
+                   broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
     """Visits of an accepted type, stamped with the site label in ``care_site_id``.
 
     ``by='visit'`` keeps the cohort's index visits; ``by='person'`` keeps every visit of
@@ -122,30 +132,33 @@ def extract_visits(visits: DataFrame, cohort: DataFrame, visit_types: DataFrame,
         broadcast)
     typed = visits.join(types, "visit_concept_id", "left_semi")
     if by == "visit":
-        linked = restrict(typed, index_visits(cohort), "visit_occurrence_id")
+        linked = restrict(typed, index_visits(cohort), "visit_occurrence_id",
+                          broadcast=small_cohort)
     elif by == "person":
-        linked = restrict(typed, cohort_persons(cohort), "person_id")
+        linked = restrict(typed, cohort_persons(cohort), "person_id", broadcast=small_cohort)
     else:
         raise ValueError("by must be 'visit' or 'person'")
     stamped = with_parameter(linked, "care_site_id", care_site)
     return stamped.select(*VISIT_COLUMNS).distinct()
 
 
-def extract_medications(drugs: DataFrame, visits_extract: DataFrame) -> DataFrame:
+def extract_medications(drugs: DataFrame, visits_extract: DataFrame,
+                        small_visits: bool = False) -> DataFrame:
     """Every drug record on a visit of ``visits_extract``; no code, date or person test."""
-    linked = restrict(drugs, visits_extract, "visit_occurrence_id")
+    linked = restrict(drugs, visits_extract, "visit_occurrence_id", broadcast=small_visits)
     return linked.select(*column_names("drug_exposure")).distinct()
 
 
 def extract_labs(measurements: DataFrame, cohort: DataFrame, lab_codes: DataFrame,
-                 broadcast: bool | None = None) -> DataFrame:
+                 broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
     """Listed lab results recorded on an index visit of any type; distinct rows."""
     codes = small_side(
         lab_codes.select(F.col("concept_id").alias("measurement_source_concept_id"))
         .where(F.col("measurement_source_concept_id").isNotNull()).distinct(),
         broadcast)
     listed = measurements.join(codes, "measurement_source_concept_id", "left_semi")
-    linked = restrict(listed, index_visits(cohort), "visit_occurrence_id")
+    linked = restrict(listed, index_visits(cohort), "visit_occurrence_id",
+                      broadcast=small_cohort)
     return linked.select(*column_names("measurement")).distinct()
 
 
@@ -168,7 +181,7 @@ TREATMENT_SOURCES: dict[str, tuple[str, str, str, str, str | None, str, str]] =
 
 def extract_treatments(events: DataFrame, kind: str, cohort: DataFrame,
                        treatment_codes: DataFrame, distinct: bool = True,
-                       broadcast: bool | None = None) -> DataFrame:
+                       broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
     """Listed treatments of cohort persons on or after their first index date.
 
     ``kind`` is ``procedure``, ``observation`` or ``drug``. Events match a non-null
@@ -181,7 +194,7 @@ def extract_treatments(events: DataFrame, kind: str, cohort: DataFrame,
         .select(F.col("concept_id").alias(source), "vocabulary_id").distinct(),
         broadcast)
     listed = events.join(codes, source, "inner")
-    dated = on_or_after_first(listed, first_index_dates(cohort), date)
+    dated = on_or_after_first(listed, first_index_dates(cohort), date, small_cohort)
     qty = F.col(quantity) if quantity else null_column("quantity", "double")
     out = dated.select(ident, "person_id", concept, date, typ, qty.alias("quantity"),
                        "visit_occurrence_id", value, "vocabulary_id", source)

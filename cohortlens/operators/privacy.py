@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.cohort import cohort_persons
+from cohortlens.operators.relational import restrict
 
 # Id columns of the extracts and the kind each one is keyed with.
 ID_KINDS: dict[str, str] = {
@@ -68,5 +69,5 @@ def link_external_attribute(external: DataFrame, crosswalk: DataFrame, cohort: D
     """
     linked = external.select("pat_id", attribute).join(
         crosswalk.select("pat_id", "person_id"), "pat_id", "inner")
-    members = linked.join(cohort_persons(cohort), "person_id", "left_semi")
+    members = restrict(linked, cohort_persons(cohort), "person_id")
     return members.select("pat_id", attribute, "person_id").distinct()

@@ -57,18 +57,22 @@ def project_star(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 
 
 def restrict(df: DataFrame, keys: DataFrame, on: str | list[str],
-             key_column: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose key is among ``keys`` (left semi join); NULL keys never match.
-
-    The key side is deduplicated first: its partial aggregation runs before the shuffle,
-    and its output is already partitioned on the key the join needs.
+             key_column: str | None = None, broadcast: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys``; NULL keys never match.
+
+    Written as an inner join with the distinct keys, which keeps the bag of ``df`` rows
+    exactly as a semi join would. Unlike a semi join, Catalyst does not push it below an
+    earlier join, so a selective broadcast join (a code set) still runs first and only
+    its output is shuffled. The key side's partial aggregation runs before its shuffle,
+    and its output is already partitioned for the join. ``broadcast=True`` broadcasts the
+    keys; pass it only when their size is proven small.
     """
     if key_column is not None and isinstance(on, str):
         keys = keys.select(F.col(key_column).alias(on))
     cols = [on] if isinstance(on, str) else list(on)
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    keys = keys.select(*cols).where(present)
-    return df.join(keys.distinct(), cols, "left_semi")
+    keys = keys.select(*cols).where(present).distinct()
+    return df.join(F.broadcast(keys) if broadcast else keys, cols, "inner").select(*df.columns)
 
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -92,12 +96,14 @@ def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
     return F.broadcast(df) if broadcast else df
 
 
-def on_or_after_first(events: DataFrame, first_dates: DataFrame, date_column: str) -> DataFrame:
+def on_or_after_first(events: DataFrame, first_dates: DataFrame, date_column: str,
+                      broadcast: bool = False) -> DataFrame:
     """Events dated on or after their person's first date; NULL dates never qualify.
 
     ``first_dates`` has one row per person (``person_id``, ``first_date``). Being on or
     after any of a person's dates is the same as being on or after the earliest, so
     the range join becomes an equi-join on person plus a filter.
     """
-    joined = events.join(first_dates, "person_id", "inner")
+    side = F.broadcast(first_dates) if broadcast else first_dates
+    joined = events.join(side, "person_id", "inner")
     return joined.where(F.col(date_column) >= F.col("first_date")).select(*events.columns)

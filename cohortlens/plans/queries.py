@@ -23,7 +23,7 @@ from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import (
     CodeSets, StudyStopped, quarantine_birth_dates, quarantine_unresolved_codes, release_study,
     resolve_study_codes, run_study)
-from cohortlens.session import new_run_dir
+from cohortlens.session import ensure_skew_handling, new_run_dir
 from cohortlens.sources import sinks, tables as src
 from cohortlens.sources.schemas import CLINICAL_TABLES, COHORT_COLUMNS
 
@@ -43,6 +43,7 @@ class _Request:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        ensure_skew_handling(spark)
         self.spark, self.root = spark, root
         self._tables: dict[str, DataFrame] = {}
         self._codes: CodeSets | None = None

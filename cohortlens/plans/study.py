@@ -31,6 +31,7 @@ from cohortlens.operators.privacy import generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
     dedupe_hidden_key, fits_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
+from cohortlens.session import ensure_skew_handling
 from cohortlens.sources.schemas import COHORT_COLUMNS
 from cohortlens.sources.sinks import (
     materialize_stage, read_markers, write_verified, written_report)
@@ -145,6 +146,7 @@ class StudyRun:
         self.fingerprint = f"{self.config.fingerprint()}-{_input_identity(tables)}"
         self._lock = threading.Lock()
         self._markers: dict[str, dict] | None = None
+        self.rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -159,14 +161,19 @@ class StudyRun:
 
     def deliver(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write an extract unless already complete; return the written copy."""
-        if not self._complete(name):
-            write_verified(build(), self.path(name), name, fingerprint=self.fingerprint)
+        if self._complete(name):
+            self.rows[name] = int(self._markers[name]["rows"])
+        else:
+            result = write_verified(build(), self.path(name), name,
+                                    fingerprint=self.fingerprint)
+            self.rows[name] = result.rows
             if self.on_written is not None:
                 with self._lock:
                     self.on_written(name)
         return self.spark.read.parquet(self.path(name))
 
     def run(self) -> DataFrame:
+        ensure_skew_handling(self.spark)
         t, cfg = self.tables, self.config
         codes = resolve_study_codes(t, cfg)
         wide = codes.broadcast
@@ -188,8 +195,8 @@ class StudyRun:
                 bad = restrict(validate_birth_dates(t["person"]), candidates, "person_id")
                 if bad.limit(1).count() > 0:
                     raise BadBirthDate("a person with a listed diagnosis has no valid birth date")
-            adults = candidates.join(adult_persons(t["person"], cfg.as_of, cfg.min_age),
-                                     "person_id", "left_semi")
+            adults = restrict(candidates, adult_persons(t["person"], cfg.as_of, cfg.min_age),
+                              "person_id")
             return dedupe_hidden_key(adults, COHORT_COLUMNS, "concept_code")
 
         self._complete("cohort")
@@ -201,32 +208,40 @@ class StudyRun:
                 _settle(first)
                 cohort = self.deliver("cohort", build_cohort)
                 persons = cohort_persons(cohort)
+                # Every key set derived from the cohort (persons, index visits, first
+                # dates, row counts) has at most as many rows as the cohort, whose row
+                # count the write observed: that bound decides broadcasting them.
+                small = self.rows["cohort"] <= cfg.max_broadcast_rows
 
                 def visits_then_medications() -> None:
                     visits = self.deliver("visits", lambda: extract_visits(
                         t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
-                        broadcast=wide))
-                    self.deliver("medications",
-                                 lambda: extract_medications(t["drug_exposure"], visits))
+                        broadcast=wide, small_cohort=small))
+                    small_visits = self.rows["visits"] <= cfg.max_broadcast_rows
+                    self.deliver("medications", lambda: extract_medications(
+                        t["drug_exposure"], visits, small_visits))
 
                 def build_treatments() -> DataFrame:
                     branches = [extract_treatments(t[table], kind, cohort, codes.treatment,
-                                                   distinct=False, broadcast=wide)
+                                                   distinct=False, broadcast=wide,
+                                                   small_cohort=small)
                                 for kind, table in (("procedure", "procedure_occurrence"),
                                                     ("observation", "observation"),
                                                     ("drug", "drug_exposure"))]
                     return treatments_combined(*branches)
 
                 jobs = {
-                    "relapses": lambda: relapses_of(of_set("relapse"), cohort),
+                    "relapses": lambda: relapses_of(of_set("relapse"), cohort, small),
                     "comorbidities": lambda: extract_comorbidities(
-                        t["condition_occurrence"], cohort),
-                    "cancers": lambda: diagnoses_of(of_set("cancer"), persons),
-                    "deaths": lambda: extract_deaths(t["death"], cohort),
-                    "complications": lambda: diagnoses_of(of_set("complication"), persons),
+                        t["condition_occurrence"], cohort, small),
+                    "cancers": lambda: diagnoses_of(of_set("cancer"), persons, small),
+                    "deaths": lambda: extract_deaths(t["death"], cohort, small),
+                    "complications": lambda: diagnoses_of(of_set("complication"), persons,
+                                                          small),
                     "demographics": lambda: extract_demographics(
-                        t["person"], t["payer_plan_period"], t["address"], cohort),
-                    "labs": lambda: extract_labs(t["measurement"], cohort, codes.lab, wide),
+                        t["person"], t["payer_plan_period"], t["address"], cohort, small),
+                    "labs": lambda: extract_labs(t["measurement"], cohort, codes.lab, wide,
+                                                 small),
                     "treatments": build_treatments,
                 }
                 quarantine = f"{self.out_dir}/quarantine"

@@ -14,10 +14,32 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
+# Skew handling the extracts rely on, with Spark's own defaults. A patient with a third
+# of all events must not land in one task: adaptive execution splits skewed join
+# partitions, and "force" lets it do so even when the deduplication that follows a join
+# then needs its own shuffle (the join's person partitioning is not reused).
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": ("true", "true"),
+    "spark.sql.adaptive.skewJoin.enabled": ("true", "true"),
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": ("false", "true"),
+}
+
+
+def ensure_skew_handling(spark: SparkSession) -> None:
+    """Turn on the skew settings the session still has at Spark's default.
+
+    A value the user changed from the default is left alone.
+    """
+    for key, (spark_default, wanted) in SKEW_SETTINGS.items():
+        current = spark.conf.get(key, spark_default)
+        if current != wanted and current == spark_default:
+            spark.conf.set(key, wanted)
+
 
 def build_session(master: str | None = None, app_name: str = "cohortlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -53,9 +75,8 @@ def shared_work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder when running on a cluster")
     local = tempfile.mkdtemp(prefix="cohortlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir() or local
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
@@ -63,4 +84,5 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "shared_work_dir", "new_run_dir"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "ensure_skew_handling", "shared_work_dir",
+           "new_run_dir"]
