@@ -24,11 +24,18 @@ RULE_SCHEMA = T.StructType([
 
 
 def rules_frame(spark: SparkSession, rules_by_list: dict[str, dict[str, tuple[str, ...]]]) -> DataFrame:
-    """The rule tables as rows of (list_id, normalised code type, normalised vocabulary)."""
-    rows = [(list_id, norm_literal(code_type), norm_literal(vocab))
+    """The rule tables as rows of (list_id, normalised code type, normalised vocabulary).
+
+    Built from literals inside the JVM, so scanning it starts no Python worker.
+    """
+    rows = [F.struct(F.lit(list_id).alias("list_id"),
+                     F.lit(norm_literal(code_type)).alias("type_key"),
+                     F.lit(norm_literal(vocab)).alias("vocab_key"))
             for list_id, rules in rules_by_list.items()
             for code_type, vocabs in rules.items() for vocab in vocabs]
-    return spark.createDataFrame(rows, RULE_SCHEMA)
+    if not rows:
+        return spark.range(0).select(*[F.lit("").alias(f.name) for f in RULE_SCHEMA.fields])
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def resolve_codes(concept: DataFrame, code_list: DataFrame,

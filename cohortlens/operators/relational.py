@@ -83,6 +83,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def all_fit_broadcast(frames: list[DataFrame],
+                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """Whether every DataFrame has at most ``max_rows`` rows, checked in one job."""
+    counts = [df.limit(max_rows + 1).groupBy().count() for df in frames]
+    return all(row["count"] <= max_rows for row in reduce(DataFrame.union, counts).collect())
+
+
 def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """The small side of a join, hinted for broadcast only when its size is proven.
 

@@ -29,7 +29,7 @@ from cohortlens.operators.extracts import (
     extract_treatments, extract_visits, relapse_codes, relapses_of, treatments_combined)
 from cohortlens.operators.privacy import generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
-    dedupe_hidden_key, fits_broadcast, restrict, small_side)
+    all_fit_broadcast, dedupe_hidden_key, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
 from cohortlens.session import ensure_skew_handling
 from cohortlens.sources.schemas import COHORT_COLUMNS
@@ -83,7 +83,7 @@ def resolve_study_codes(tables: dict[str, DataFrame], config: StudyConfig) -> Co
     visit_types = visit_type_codes(tables["concept"], config.visit_codes,
                                    config.visit_domain).persist()
     limit = config.max_broadcast_rows
-    small = all(fits_broadcast(df, limit) for df in (resolved, treatment, visit_types))
+    small = all_fit_broadcast([resolved, treatment, visit_types], limit)
     return CodeSets(
         resolved=resolved,
         index=code_set(resolved, ids["index"]),

@@ -81,7 +81,9 @@ def write_verified(df: DataFrame, path: str, name: str, fmt: str = "parquet",
     back_rows, back_hash = bag_summary(spark.read.format(fmt).load(path))
     if (back_rows, back_hash) != (rows, bag_hash):
         raise IncompleteWrite(f"{name}: wrote {rows} rows but read back {back_rows}")
-    marker = spark.createDataFrame([(name, rows, bag_hash, fingerprint)], MARKER_SCHEMA)
+    marker = spark.range(1).select(F.lit(name).alias("extract"), F.lit(rows).alias("rows"),
+                                   F.lit(bag_hash).alias("bag_hash"),
+                                   F.lit(fingerprint).alias("fingerprint"))
     marker.coalesce(1).write.mode("overwrite").json(f"{path}/{MARKER}")
     return WriteResult(name, rows, bag_hash, path)
 
