@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import age_at_least, birth_date, birth_problem
-from cohortlens.operators.relational import small_side, dedupe_hidden_key, restrict
+from cohortlens.operators.relational import dedupe_hidden_key, restrict, small_side
 from cohortlens.sources.schemas import COHORT_COLUMNS
 
 
@@ -97,3 +97,41 @@ def first_index_dates(cohort: DataFrame) -> DataFrame:
 def rows_per_person(cohort: DataFrame) -> DataFrame:
     """How many cohort rows each person has, duplicates included, as ``cohort_rows``."""
     return cohort.groupBy("person_id").agg(F.count(F.lit(1)).alias("cohort_rows"))
+
+
+def cohort_attrition(conditions: DataFrame, person: DataFrame, index_codes: DataFrame,
+                     cohort: DataFrame, as_of: dt.date, min_age: Decimal | int | float = 18,
+                     broadcast: bool | None = None) -> DataFrame:
+    """Persons and condition rows kept at each step of building the cohort.
+
+    Steps, in order: ``listed_diagnosis`` (condition rows whose source concept is an
+    index code), ``valid_birth_date`` (of those, rows of persons whose birth parts form a
+    date), ``adult`` (rows of persons old enough on ``as_of``) and ``cohort`` (the cohort's
+    own rows, after grouping). Counts are exact; each step aggregates per person first,
+    so no person's rows meet in one task.
+    """
+    ids = index_codes.select(F.col("concept_id").alias("condition_source_concept_id")) \
+        .where(F.col("condition_source_concept_id").isNotNull()).distinct()
+    listed = conditions.join(small_side(ids, broadcast), "condition_source_concept_id",
+                             "left_semi")
+    per_person = listed.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"))
+    birth = _birth(person)
+    flags = person.select("person_id", birth.isNotNull().alias("valid"),
+                          F.coalesce(age_at_least(birth, as_of, min_age), F.lit(False))
+                          .alias("adult"))
+    tagged = per_person.join(flags, "person_id", "left").fillna(False, ["valid", "adult"])
+    steps = tagged.agg(
+        F.count(F.lit(1)).alias("p0"), F.sum("n").alias("r0"),
+        F.count_if("valid").alias("p1"), F.sum(F.when(F.col("valid"), F.col("n"))).alias("r1"),
+        F.count_if("adult").alias("p2"), F.sum(F.when(F.col("adult"), F.col("n"))).alias("r2"))
+    final = cohort.groupBy("person_id").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count(F.lit(1)).alias("p3"), F.sum("n").alias("r3"))
+    def step_rows(df: DataFrame, names: list[tuple[int, str]]) -> DataFrame:
+        rows = [F.struct(F.lit(i + 1).alias("step_order"), F.lit(name).alias("step"),
+                         F.col(f"p{i}").cast("bigint").alias("persons"),
+                         F.coalesce(F.col(f"r{i}"), F.lit(0)).cast("bigint").alias("rows"))
+                for i, name in names]
+        return df.select(F.inline(F.array(*rows)))
+
+    return step_rows(steps, [(0, "listed_diagnosis"), (1, "valid_birth_date"), (2, "adult")]) \
+        .unionByName(step_rows(final, [(3, "cohort")]))

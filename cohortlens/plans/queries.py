@@ -254,6 +254,14 @@ def comorbidities_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
                                                r.cohort, r.codes.index, r.codes.broadcast)
 
 
+def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Persons and diagnosis rows kept at each step of building the cohort."""
+    r = _Request(spark, root)
+    return cohort_ops.cohort_attrition(r.t("condition_occurrence"), r.t("person"),
+                                       r.codes.index, r.cohort, REQUEST.as_of, REQUEST.min_age,
+                                       r.codes.broadcast)
+
+
 def cancers_before_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Cancer diagnoses of members dated strictly before their first index date."""
     r = _Request(spark, root)
