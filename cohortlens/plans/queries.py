@@ -80,6 +80,19 @@ def _person_dates(r: _Request) -> DataFrame:
         F.col("year_of_birth"), F.col("month_of_birth"), F.col("day_of_birth")).alias("birth"))
 
 
+# --- scans ---------------------------------------------------------------------------
+
+def scan_clinical_table(spark: SparkSession, root: str) -> DataFrame:
+    """The condition table read with its declared columns checked and put first."""
+    return src.scan_clinical_table(spark, root, "condition_occurrence")
+
+
+def scan_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Concepts of the vocabularies the diagnosis rules search."""
+    vocabularies = sorted({v for vs in REQUEST.diagnosis_rules.values() for v in vs})
+    return src.scan_vocabulary(src.scan_clinical_table(spark, root, "concept"), vocabularies)
+
+
 # --- code sets ---------------------------------------------------------------------
 
 def codes_index_diagnosis(spark: SparkSession, root: str) -> DataFrame:
