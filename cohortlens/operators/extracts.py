@@ -105,12 +105,15 @@ def extract_demographics(person: DataFrame, payer: DataFrame, address: DataFrame
     One row per distinct output tuple; a person with no payer period or address keeps
     one row with NULLs there.
     """
-    members = restrict(person, cohort_persons(cohort), "person_id",
-                       broadcast=small_cohort).select(
+    persons = cohort_persons(cohort)
+    members = restrict(person, persons, "person_id", broadcast=small_cohort).select(
         "person_id", "gender_concept_id", "year_of_birth", "race_concept_id",
         "ethnicity_concept_id", "location_id")
-    periods = payer.select("person_id", "payer_plan_period_id", "payer_source_value",
-                           "plan_source_value")
+    # Only cohort persons' periods can match, so filter them before the outer join's
+    # shuffle rather than shuffling the whole payer table.
+    periods = restrict(payer.select("person_id", "payer_plan_period_id", "payer_source_value",
+                                    "plan_source_value"),
+                       persons, "person_id", broadcast=small_cohort)
     zips = address.select("location_id", "zip")
     joined = (members.join(periods, "person_id", "left")
               .join(zips, "location_id", "left"))

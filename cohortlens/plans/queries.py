@@ -624,7 +624,7 @@ def cohort_from_condition_stream(spark: SparkSession, root: str) -> DataFrame:
     query = start_cohort_stream(
         spark, root, r.t("person"), r.codes.index, REQUEST.as_of,
         REQUEST.min_age, f"{work}/cohort", f"{work}/checkpoint",
-        file_pattern="condition_occurrence.parquet")
+        file_pattern="condition_occurrence.parquet", adults_dir=f"{work}/adults")
     query.awaitTermination()
     return read_cohort(spark, f"{work}/cohort")
 

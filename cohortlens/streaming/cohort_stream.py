@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.cohort import adult_persons
-from cohortlens.operators.relational import small_side
+from cohortlens.operators.relational import restrict, small_side
+from cohortlens.sources.sinks import materialize_stage
 from cohortlens.sources.schemas import COHORT_COLUMNS, TABLE_SCHEMAS
 
 KEY_COLUMNS = COHORT_COLUMNS + ["concept_code"]
@@ -29,13 +30,18 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
                         min_age: Decimal | int | float, sink_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int = 100, available_now: bool = True,
                         file_pattern: str | None = None,
-                        broadcast: bool | None = None) -> StreamingQuery:
+                        broadcast: bool | None = None,
+                        adults_dir: str | None = None) -> StreamingQuery:
     """Start the streaming query that maintains the cohort tuples in ``sink_dir``.
 
     ``condition_source`` is a folder of Parquet files of condition rows; ``file_pattern``
     keeps only the file names it matches (a glob, such as one table of a folder). With
     ``available_now`` the query processes what is there and stops; otherwise it runs
     until stopped. Restarting with the same ``checkpoint_dir`` resumes where it left off.
+
+    The adult persons are computed once and, with ``adults_dir``, stored there as a
+    stage, so each micro-batch joins a narrow stored id list instead of re-deriving it
+    from the whole person table.
     """
     reader = (spark.readStream.schema(TABLE_SCHEMAS["condition_occurrence"])
               .option("maxFilesPerTrigger", max_files_per_trigger))
@@ -46,7 +52,10 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
         index_codes.select(F.col("concept_id").alias("condition_source_concept_id"),
                            "concept_code").distinct(), broadcast)
     coded = stream.join(codes, "condition_source_concept_id", "inner")
-    adults = coded.join(adult_persons(person, as_of, min_age), "person_id", "left_semi")
+    adult_ids = adult_persons(person, as_of, min_age)
+    if adults_dir is not None:
+        adult_ids = materialize_stage(adult_ids, adults_dir)
+    adults = restrict(coded, adult_ids, "person_id")
     tuples = adults.select(*KEY_COLUMNS).dropDuplicates(KEY_COLUMNS)
     writer = (tuples.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
