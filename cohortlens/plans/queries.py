@@ -25,7 +25,7 @@ from cohortlens.plans.study import (
     resolve_study_codes, run_study)
 from cohortlens.session import ensure_skew_handling, new_run_dir
 from cohortlens.sources import sinks, tables as src
-from cohortlens.sources.schemas import CLINICAL_TABLES, COHORT_COLUMNS
+from cohortlens.sources.schemas import CLINICAL_TABLES
 
 # Parameters of the standard request.
 REQUEST = StudyConfig(care_site="SITE_A", as_of=dt.date(2026, 7, 1), min_age=18,

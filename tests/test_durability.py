@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import EXTRACTS, StudyStopped, plan_extracts, run_study
 from cohortlens.session import new_run_dir
-from cohortlens.sources.sinks import MARKER, read_markers, write_verified
+from cohortlens.sources.sinks import read_markers, write_verified
 from cohortlens.sources.tables import SchemaMismatch, conform, load_code_list, read_tables
 from cohortlens.streaming.cohort_stream import read_cohort, start_cohort_stream
 from tests.bags import spark_bag
