@@ -180,10 +180,13 @@ class StudyRun:
         stage = f"{self.out_dir}/_stage/diagnoses-{self.fingerprint}"
         holder: dict[str, DataFrame] = {}
 
+        stage_lock = threading.Lock()
+
         def tagged() -> DataFrame:
-            if "df" not in holder:
-                holder["df"] = materialize_stage(
-                    tag_diagnoses(t["condition_occurrence"], codes, cfg), stage)
+            with stage_lock:
+                if "df" not in holder:
+                    holder["df"] = materialize_stage(
+                        tag_diagnoses(t["condition_occurrence"], codes, cfg), stage)
             return holder["df"]
 
         def of_set(tag: str) -> DataFrame:

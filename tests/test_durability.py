@@ -51,6 +51,25 @@ def test_rerun_after_stop_holds_one_complete_run(spark, small_tables):
         assert report[name] == written.count()
 
 
+def test_resume_with_cohort_done_rebuilds_the_rest_once(spark, small_tables):
+    out = new_run_dir(spark, "resume")
+    seen: list[str] = []
+
+    def stop_after_cohort(name: str) -> None:
+        seen.append(name)
+        if "cohort" in seen:
+            raise StudyStopped(name)
+
+    with pytest.raises(StudyStopped):
+        run_study(spark, small_tables, CONFIG, out, on_written=stop_after_cohort,
+                  parallelism=1)
+    assert "cohort" in read_markers(spark, out)
+    report = {r.extract: r.rows for r in run_study(spark, small_tables, CONFIG, out).collect()}
+    expected = plan_extracts(small_tables, CONFIG)
+    for name in ("relapses", "cancers", "complications"):
+        assert report[name] == expected[name].count(), name
+
+
 def test_written_folder_is_replaced_not_appended(spark):
     path = f"{new_run_dir(spark, 'replace')}/numbers"
     write_verified(spark.range(10), path, "numbers")
