@@ -76,27 +76,71 @@ def restrict(df: DataFrame, keys: DataFrame, on: str | list[str],
 
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# Largest estimated in-memory size of one broadcast side. Every executor holds a copy,
+# so this stays far below executor memory (and below Spark's hard 8 GB limit).
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Estimated size of a row of at most three fixed-width columns (ids, dates, counts),
+# the shape of every key set derived from a cohort.
+KEY_ROW_BYTES = 32
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def row_bytes(df: DataFrame) -> Column:
+    """Estimated in-memory size of each row of ``df`` as Spark stores it.
+
+    A null bitmap, one 8-byte slot per column, and the text or bytes of variable-length
+    columns rounded up to whole 8-byte words. Nested columns count through their
+    serialised JSON, which is an upper bound on their binary size.
+    """
+    fields = df.schema.fields
+    size = F.lit(8 * ((len(fields) + 63) // 64) + 8 * len(fields)).cast("bigint")
+    for field in fields:
+        col = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            data = F.octet_length(col)
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            data = F.octet_length(F.to_json(col))
+        else:
+            continue
+        size = size + F.coalesce(F.ceil(data / F.lit(8)) * F.lit(8), F.lit(0)).cast("bigint")
+    return size
 
 
 def all_fit_broadcast(frames: list[DataFrame],
-                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """Whether every DataFrame has at most ``max_rows`` rows, checked in one job."""
-    counts = [df.limit(max_rows + 1).groupBy().count() for df in frames]
-    return all(row["count"] <= max_rows for row in reduce(DataFrame.union, counts).collect())
+                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """Whether every DataFrame has at most ``max_rows`` rows and ``max_bytes`` estimated
+    bytes (see :func:`row_bytes`), checked in one job.
+
+    Each frame is read only up to ``max_rows + 1`` rows, so the check itself is bounded
+    however large a frame turns out to be.
+    """
+    sizes = [df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes"))
+             for df in frames]
+    return all(row["rows"] <= max_rows and row["bytes"] <= max_bytes
+               for row in reduce(DataFrame.union, sizes).collect())
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` estimated bytes."""
+    return all_fit_broadcast([df], max_rows, max_bytes)
+
+
+def keys_fit_broadcast(rows: int, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """Whether a key set of at most ``rows`` fixed-width rows may be broadcast."""
+    return rows <= max_rows and rows * KEY_ROW_BYTES <= max_bytes
 
 
 def small_side(df: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """The small side of a join, hinted for broadcast only when its size is proven.
 
     ``broadcast=True`` means the caller has already checked the size (a study checks
-    its code sets once); ``None`` checks it here with :func:`fits_broadcast`. Otherwise
-    the plain DataFrame is returned and adaptive execution picks the join from runtime
-    sizes.
+    its code sets once); ``None`` checks it here with :func:`fits_broadcast`, by rows
+    and by estimated bytes. Otherwise the plain DataFrame is returned and adaptive
+    execution picks the join from runtime sizes.
     """
     if broadcast is None:
         broadcast = fits_broadcast(df)

@@ -67,6 +67,7 @@ class StudyConfig:
         "index": "A", "treatment": "B", "cancer": "C", "complication": "D", "lab": "E"})
     on_bad_birth: str = "exclude"
     max_broadcast_rows: int = 1_000_000
+    max_broadcast_bytes: int = 256 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if self.on_bad_birth not in ("exclude", "error"):

@@ -29,7 +29,7 @@ from cohortlens.operators.extracts import (
     extract_treatments, extract_visits, relapse_codes, relapses_of, treatments_combined)
 from cohortlens.operators.privacy import generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
-    all_fit_broadcast, dedupe_hidden_key, restrict, small_side)
+    all_fit_broadcast, dedupe_hidden_key, keys_fit_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
 from cohortlens.session import ensure_skew_handling
 from cohortlens.sources.schemas import COHORT_COLUMNS
@@ -49,7 +49,8 @@ class CodeSets:
     """The resolved code sets of one request.
 
     ``broadcast`` records the one size check made for all of them: when true, every
-    code set has at most ``max_broadcast_rows`` rows and joins broadcast it.
+    code set has at most ``max_broadcast_rows`` rows and ``max_broadcast_bytes``
+    estimated bytes, and joins broadcast it.
     """
 
     resolved: DataFrame
@@ -82,8 +83,8 @@ def resolve_study_codes(tables: dict[str, DataFrame], config: StudyConfig) -> Co
                                    config.pass_through_type).persist()
     visit_types = visit_type_codes(tables["concept"], config.visit_codes,
                                    config.visit_domain).persist()
-    limit = config.max_broadcast_rows
-    small = all_fit_broadcast([resolved, treatment, visit_types], limit)
+    small = all_fit_broadcast([resolved, treatment, visit_types], config.max_broadcast_rows,
+                              config.max_broadcast_bytes)
     return CodeSets(
         resolved=resolved,
         index=code_set(resolved, ids["index"]),
@@ -213,14 +214,18 @@ class StudyRun:
                 persons = cohort_persons(cohort)
                 # Every key set derived from the cohort (persons, index visits, first
                 # dates, row counts) has at most as many rows as the cohort, whose row
-                # count the write observed: that bound decides broadcasting them.
-                small = self.rows["cohort"] <= cfg.max_broadcast_rows
+                # count the write observed, and fixed-width rows: that bound decides
+                # broadcasting them.
+                small = keys_fit_broadcast(self.rows["cohort"], cfg.max_broadcast_rows,
+                                           cfg.max_broadcast_bytes)
 
                 def visits_then_medications() -> None:
                     visits = self.deliver("visits", lambda: extract_visits(
                         t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
                         broadcast=wide, small_cohort=small))
-                    small_visits = self.rows["visits"] <= cfg.max_broadcast_rows
+                    small_visits = keys_fit_broadcast(self.rows["visits"],
+                                                      cfg.max_broadcast_rows,
+                                                      cfg.max_broadcast_bytes)
                     self.deliver("medications", lambda: extract_medications(
                         t["drug_exposure"], visits, small_visits))
 
