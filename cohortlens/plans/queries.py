@@ -8,6 +8,7 @@ extracts, streams, quarantine) write under the session's shared work folder.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -613,7 +614,18 @@ def fn_age_at_least(spark: SparkSession, root: str) -> DataFrame:
         .alias("adult"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+def fn_current_time(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each person is an adult on the day of the run.
+
+    A request that leaves its reference date open measures age on the run date, taken
+    once when the request starts so every extract agrees even across midnight.
+    """
+    r = _Request(spark, root)
+    today = dataclasses.replace(REQUEST, as_of=None).resolved().as_of
+    return _person_dates(r).select(
+        "person_id", dates.as_of_literal(today).alias("run_date"),
+        dates.age_at_least(F.col("birth"), today, REQUEST.min_age).alias("adult"))
+
 
 
 def cohort_from_condition_stream(spark: SparkSession, root: str) -> DataFrame:
