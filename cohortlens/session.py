@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Skew handling the extracts rely on, with Spark's own defaults. A patient with a third
@@ -41,6 +44,30 @@ def ensure_skew_handling(spark: SparkSession) -> None:
             spark.conf.set(key, wanted)
 
 
+# Streaming state kept in RocksDB: off the JVM heap, spilled to local disk, and
+# checkpointed as a changelog of each batch. The cohort stream must remember every
+# distinct cohort tuple it has seen (late rows of any date still need deduplicating),
+# so its state grows with the cohort and must not live on the heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+        ROCKSDB_STATE_STORE),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": ("false", "true"),
+}
+
+
+def ensure_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB when the session still has Spark's default store.
+
+    A store the user chose is left alone. A query restarted from a checkpoint keeps the
+    store it was started with, since Spark restores that setting from the checkpoint.
+    """
+    for key, (spark_default, wanted) in STATE_STORE_SETTINGS.items():
+        if spark.conf.get(key, spark_default) == spark_default:
+            spark.conf.set(key, wanted)
+
+
 def build_session(master: str | None = None, app_name: str = "cohortlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's recommended settings.
@@ -84,5 +111,5 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "ensure_skew_handling", "shared_work_dir",
-           "new_run_dir"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "ensure_skew_handling", "ensure_state_store",
+           "shared_work_dir", "new_run_dir"]

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.cohort import adult_persons
 from cohortlens.operators.relational import restrict, small_side
+from cohortlens.session import ensure_state_store
 from cohortlens.sources.sinks import materialize_stage
 from cohortlens.sources.schemas import COHORT_COLUMNS, TABLE_SCHEMAS
 
@@ -41,8 +42,11 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
 
     The adult persons are computed once and, with ``adults_dir``, stored there as a
     stage, so each micro-batch joins a narrow stored id list instead of re-deriving it
-    from the whole person table.
+    from the whole person table. The deduplication state holds every distinct cohort
+    tuple seen; it is kept in RocksDB (see :func:`ensure_state_store`), partitioned
+    across the shuffle partitions.
     """
+    ensure_state_store(spark)
     reader = (spark.readStream.schema(TABLE_SCHEMAS["condition_occurrence"])
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if file_pattern:

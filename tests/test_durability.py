@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import EXTRACTS, StudyStopped, plan_extracts, run_study
-from cohortlens.session import new_run_dir
+from cohortlens.session import (
+    ROCKSDB_STATE_STORE, STATE_STORE_SETTINGS, ensure_state_store, new_run_dir)
 from cohortlens.sources.sinks import read_markers, write_verified
 from cohortlens.sources.tables import SchemaMismatch, conform, load_code_list, read_tables
 from cohortlens.streaming.cohort_stream import read_cohort, start_cohort_stream
@@ -171,3 +172,17 @@ def test_repeating_code_list_rows_changes_nothing(spark, small_tables):
     once, twice = plan_extracts(small_tables, CONFIG), plan_extracts(doubled, CONFIG)
     for name in EXTRACTS:
         assert Counter(spark_bag(once[name])) == Counter(spark_bag(twice[name])), name
+
+
+def test_stream_state_goes_to_rocksdb_unless_the_session_chose_a_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, STATE_STORE_SETTINGS[key][0])
+        ensure_state_store(spark)
+        assert spark.conf.get(key) == ROCKSDB_STATE_STORE
+        spark.conf.set(key, "com.example.ChosenStore")
+        ensure_state_store(spark)
+        assert spark.conf.get(key) == "com.example.ChosenStore"
+    finally:
+        spark.conf.set(key, before)
