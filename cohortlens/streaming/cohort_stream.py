@@ -26,6 +26,29 @@ from cohortlens.sources.schemas import COHORT_COLUMNS, TABLE_SCHEMAS
 KEY_COLUMNS = COHORT_COLUMNS + ["concept_code"]
 
 
+def distinct_within_batches(df: DataFrame) -> DataFrame:
+    """Drop repeated rows inside each Arrow batch of each task, before any shuffle.
+
+    Streaming deduplication has no map-side combine: every copy of a row is shuffled to
+    the one task that owns its key. Removing copies within each batch first (Arrow's
+    hash grouping, NULLs equal as in ``dropDuplicates``) sends at most one copy per
+    batch, so a tuple repeated across a large share of the input cannot load one task.
+    The stateful deduplication after it still removes copies across batches and tasks.
+    """
+    columns = df.columns
+
+    def distinct_batches(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch])
+                yield from (table.group_by(columns, use_threads=False).aggregate([])
+                            .select(columns).to_batches())
+
+    return df.mapInArrow(distinct_batches, df.schema)
+
+
 def start_cohort_stream(spark: SparkSession, condition_source: str, person: DataFrame,
                         index_codes: DataFrame, as_of: dt.date,
                         min_age: Decimal | int | float, sink_dir: str, checkpoint_dir: str,
@@ -44,7 +67,8 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
     stage, so each micro-batch joins a narrow stored id list instead of re-deriving it
     from the whole person table. The deduplication state holds every distinct cohort
     tuple seen; it is kept in RocksDB (see :func:`ensure_state_store`), partitioned
-    across the shuffle partitions.
+    across the shuffle partitions, and copies are first thinned within each task (see
+    :func:`distinct_within_batches`).
     """
     ensure_state_store(spark)
     reader = (spark.readStream.schema(TABLE_SCHEMAS["condition_occurrence"])
@@ -60,7 +84,7 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
     if adults_dir is not None:
         adult_ids = materialize_stage(adult_ids, adults_dir)
     adults = restrict(coded, adult_ids, "person_id")
-    tuples = adults.select(*KEY_COLUMNS).dropDuplicates(KEY_COLUMNS)
+    tuples = distinct_within_batches(adults.select(*KEY_COLUMNS)).dropDuplicates(KEY_COLUMNS)
     writer = (tuples.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

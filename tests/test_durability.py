@@ -18,7 +18,8 @@ from cohortlens.session import (
     ROCKSDB_STATE_STORE, STATE_STORE_SETTINGS, ensure_state_store, new_run_dir)
 from cohortlens.sources.sinks import read_markers, write_verified
 from cohortlens.sources.tables import SchemaMismatch, conform, load_code_list, read_tables
-from cohortlens.streaming.cohort_stream import read_cohort, start_cohort_stream
+from cohortlens.streaming.cohort_stream import (
+    distinct_within_batches, read_cohort, start_cohort_stream)
 from tests.bags import spark_bag
 
 CONFIG = StudyConfig(care_site="SITE_A", as_of=dt.date(2026, 7, 1))
@@ -186,3 +187,18 @@ def test_stream_state_goes_to_rocksdb_unless_the_session_chose_a_store(spark):
         assert spark.conf.get(key) == "com.example.ChosenStore"
     finally:
         spark.conf.set(key, before)
+
+
+def test_copies_are_thinned_within_batches_before_the_stream_shuffle(spark):
+    # Made-up cohort tuples: one tuple repeated 5,000 times, NULLs in every column.
+    hot = (1, 10, dt.date(2015, 3, 10), None, "K10", "K10")
+    rows = [hot] * 5000 + [(2, None, None, None, None, "K10")] * 3 + [
+        (3, 30, dt.date(2016, 1, 1), dt.date(2016, 2, 1), "k10 ", "K10")]
+    df = spark.createDataFrame(
+        rows, "person_id bigint, visit_occurrence_id bigint, condition_start_date date,"
+              " condition_end_date date, condition_source_value string, concept_code string")
+    thinned = distinct_within_batches(df.coalesce(1))
+    assert Counter(map(tuple, thinned.collect())) == Counter(set(rows))
+    spread = distinct_within_batches(df.repartition(4))
+    assert set(map(tuple, spread.collect())) == set(rows)
+    assert spread.count() <= 4 * len(set(rows))
