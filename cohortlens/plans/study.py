@@ -34,7 +34,7 @@ from cohortlens.plans.config import StudyConfig
 from cohortlens.session import ensure_skew_handling
 from cohortlens.sources.schemas import COHORT_COLUMNS
 from cohortlens.sources.sinks import (
-    materialize_stage, read_markers, write_verified, written_report)
+    claim_folder, materialize_stage, read_markers, write_verified, written_report)
 
 EXTRACTS = ("index_codes", "cohort", "relapses", "comorbidities", "cancers", "deaths",
             "complications", "demographics", "visits", "medications", "labs", "treatments")
@@ -166,7 +166,7 @@ class StudyRun:
             self.rows[name] = int(self._markers[name]["rows"])
         else:
             result = write_verified(build(), self.path(name), name,
-                                    fingerprint=self.fingerprint)
+                                    fingerprint=self.fingerprint, owned=True)
             self.rows[name] = result.rows
             if self.on_written is not None:
                 with self._lock:
@@ -175,6 +175,7 @@ class StudyRun:
 
     def run(self) -> DataFrame:
         ensure_skew_handling(self.spark)
+        claim_folder(self.spark, self.out_dir)
         t, cfg = self.tables, self.config
         codes = resolve_study_codes(t, cfg)
         wide = codes.broadcast
@@ -187,7 +188,8 @@ class StudyRun:
             with stage_lock:
                 if "df" not in holder:
                     holder["df"] = materialize_stage(
-                        tag_diagnoses(t["condition_occurrence"], codes, cfg), stage)
+                        tag_diagnoses(t["condition_occurrence"], codes, cfg), stage,
+                        owned=True)
             return holder["df"]
 
         def of_set(tag: str) -> DataFrame:
@@ -255,8 +257,8 @@ class StudyRun:
                 quarantine = f"{self.out_dir}/quarantine"
                 futures = [pool.submit(visits_then_medications),
                            pool.submit(quarantine_unresolved_codes, codes, t["code_list"], cfg,
-                                       quarantine),
-                           pool.submit(quarantine_birth_dates, t["person"], quarantine)]
+                                       quarantine, True),
+                           pool.submit(quarantine_birth_dates, t["person"], quarantine, True)]
                 futures += [pool.submit(self.deliver, name, build) for name, build in jobs.items()]
                 _settle(futures)
         finally:
@@ -285,8 +287,9 @@ def run_study(spark: SparkSession, tables: dict[str, DataFrame], config: StudyCo
               parallelism: int = 4) -> DataFrame:
     """Run the whole request into ``out_dir`` and return (extract, rows) per extract.
 
-    Every extract folder is replaced, never appended to, and marked complete only after
-    its read-back check. With ``resume`` an extract already complete for the same
+    ``out_dir`` is claimed first: it must be new, empty, or an earlier output folder of
+    this library, so a mistyped path never loses someone's files. Every extract folder
+    is replaced, never appended to, and marked complete only after its read-back check. With ``resume`` an extract already complete for the same
     inputs and parameters is skipped, so a run stopped at any point can be started
     again. ``on_written`` is called with each extract name once it is complete.
     Independent extracts are written by up to ``parallelism`` concurrent Spark jobs.
@@ -295,20 +298,26 @@ def run_study(spark: SparkSession, tables: dict[str, DataFrame], config: StudyCo
 
 
 def quarantine_unresolved_codes(codes: CodeSets, code_list: DataFrame, config: StudyConfig,
-                                out_dir: str) -> DataFrame:
-    """Write the listed codes that resolved to nothing to ``out_dir/unresolved_codes``."""
+                                out_dir: str, owned: bool = False) -> DataFrame:
+    """Write the listed codes that resolved to nothing to ``out_dir/unresolved_codes``.
+
+    ``owned=True`` says ``out_dir`` lies inside a folder the caller has claimed.
+    """
     ids = config.list_ids
     report = unresolved_codes(codes.resolved, code_list, list(ids.values()),
                               {ids["treatment"]: config.pass_through_type})
     path = f"{out_dir}/unresolved_codes"
-    write_verified(report, path, "unresolved_codes")
+    write_verified(report, path, "unresolved_codes", owned=owned)
     return code_list.sparkSession.read.parquet(path)
 
 
-def quarantine_birth_dates(person: DataFrame, out_dir: str) -> DataFrame:
-    """Write persons whose birth parts form no date to ``out_dir/invalid_birth_dates``."""
+def quarantine_birth_dates(person: DataFrame, out_dir: str, owned: bool = False) -> DataFrame:
+    """Write persons whose birth parts form no date to ``out_dir/invalid_birth_dates``.
+
+    ``owned=True`` says ``out_dir`` lies inside a folder the caller has claimed.
+    """
     path = f"{out_dir}/invalid_birth_dates"
-    write_verified(validate_birth_dates(person), path, "invalid_birth_dates")
+    write_verified(validate_birth_dates(person), path, "invalid_birth_dates", owned=owned)
     return person.sparkSession.read.parquet(path)
 
 
@@ -324,8 +333,9 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
         masked = mask_all_ids(raw, secret)
         if "zip" in masked.columns:
             masked = generalize_zip(masked, "zip", zip_digits)
-        write_verified(masked, f"{release_dir}/{name}", name)
+        write_verified(masked, f"{release_dir}/{name}", name, owned=True)
 
+    claim_folder(spark, release_dir)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         _settle([pool.submit(release, name) for name in EXTRACTS])
     return written_report(spark, [f"{release_dir}/{name}" for name in EXTRACTS])

@@ -16,7 +16,8 @@ from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import EXTRACTS, StudyStopped, plan_extracts, run_study
 from cohortlens.session import (
     ROCKSDB_STATE_STORE, STATE_STORE_SETTINGS, ensure_state_store, new_run_dir)
-from cohortlens.sources.sinks import read_markers, write_verified
+from cohortlens.sources.sinks import (
+    FolderNotOwned, materialize_stage, read_markers, write_verified)
 from cohortlens.sources.tables import SchemaMismatch, conform, load_code_list, read_tables
 from cohortlens.streaming.cohort_stream import (
     distinct_within_batches, read_cohort, start_cohort_stream)
@@ -202,3 +203,23 @@ def test_copies_are_thinned_within_batches_before_the_stream_shuffle(spark):
     spread = distinct_within_batches(df.repartition(4))
     assert set(map(tuple, spread.collect())) == set(rows)
     assert spread.count() <= 4 * len(set(rows))
+
+
+def test_a_folder_with_files_the_library_did_not_write_is_never_replaced(spark, small_tables):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up file standing for someone else's data in the chosen output folder.
+    spark.range(3).write.parquet(f"{folder}/theirs")
+    config = StudyConfig(care_site="SITE_A", as_of=dt.date(2026, 7, 1))
+    with pytest.raises(FolderNotOwned):
+        run_study(spark, small_tables, config, folder)
+    with pytest.raises(FolderNotOwned):
+        write_verified(spark.range(1), f"{folder}/theirs", "x")
+    with pytest.raises(FolderNotOwned):
+        materialize_stage(spark.range(1), f"{folder}/theirs")
+    assert spark.read.parquet(f"{folder}/theirs").count() == 3
+
+
+def test_a_stage_is_replaced_by_the_next_store(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    materialize_stage(spark.range(5), f"{folder}/stage")
+    assert materialize_stage(spark.range(2), f"{folder}/stage").count() == 2
