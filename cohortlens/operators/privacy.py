@@ -65,9 +65,11 @@ def link_external_attribute(external: DataFrame, crosswalk: DataFrame, cohort: D
                             attribute: str = "zip") -> DataFrame:
     """Cohort persons' attribute from an outside patient source through an id crosswalk.
 
-    One row per distinct (pat_id, attribute, person_id).
+    One row per distinct (pat_id, attribute, person_id). The crosswalk is narrowed to
+    cohort persons before it meets the outside source, so the large outside table joins
+    a side no bigger than the cohort, which adaptive execution can broadcast.
     """
-    linked = external.select("pat_id", attribute).join(
-        crosswalk.select("pat_id", "person_id"), "pat_id", "inner")
-    members = restrict(linked, cohort_persons(cohort), "person_id")
-    return members.select("pat_id", attribute, "person_id").distinct()
+    members = restrict(crosswalk.select("pat_id", "person_id"), cohort_persons(cohort),
+                       "person_id")
+    linked = external.select("pat_id", attribute).join(members, "pat_id", "inner")
+    return linked.select("pat_id", attribute, "person_id").distinct()
