@@ -31,7 +31,7 @@ from cohortlens.operators.privacy import generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
     all_fit_broadcast, dedupe_hidden_key, keys_fit_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
-from cohortlens.session import ensure_skew_handling
+from cohortlens.session import ensure_shuffle_partitions, ensure_skew_handling
 from cohortlens.sources.schemas import COHORT_COLUMNS
 from cohortlens.sources.sinks import (
     claim_folder, materialize_stage, read_markers, write_verified, written_report)
@@ -175,6 +175,7 @@ class StudyRun:
 
     def run(self) -> DataFrame:
         ensure_skew_handling(self.spark)
+        ensure_shuffle_partitions(self.spark, list(self.tables.values()))
         claim_folder(self.spark, self.out_dir)
         t, cfg = self.tables, self.config
         codes = resolve_study_codes(t, cfg)

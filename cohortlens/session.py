@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on. Adaptive execution re-plans joins from
 # runtime sizes (sort-merge to broadcast when a side turns out small), splits skewed
@@ -68,6 +68,37 @@ def ensure_state_store(spark: SparkSession) -> None:
             spark.conf.set(key, wanted)
 
 
+# Adaptive execution starts each shuffle from this many partitions and coalesces them
+# to its advisory size. Spark's default of 200 suits small inputs only: at tens of
+# terabytes every partition would hold hundreds of gigabytes, and adaptive execution
+# splits only skewed partitions, not uniformly large ones.
+INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+DEFAULT_SHUFFLE_PARTITIONS = "200"
+MAX_INITIAL_PARTITIONS = 100_000
+
+
+def ensure_shuffle_partitions(spark: SparkSession, inputs: list[DataFrame],
+                              max_partitions: int = MAX_INITIAL_PARTITIONS) -> int | None:
+    """Start shuffles from as many partitions as the inputs have file splits.
+
+    Each split is at most ``spark.sql.files.maxPartitionBytes`` of input, and a shuffle
+    carries at most what its inputs hold, so starting from one partition per split keeps
+    every shuffle partition within a split's size; adaptive execution then coalesces
+    them. Counting splits plans the scans without running a job. Applies only while the
+    session has Spark's default partition settings; returns the number set, or None.
+    """
+    if spark.conf.get(INITIAL_PARTITIONS_KEY, None) is not None:
+        return None
+    if spark.conf.get("spark.sql.shuffle.partitions") != DEFAULT_SHUFFLE_PARTITIONS:
+        return None
+    splits = sum(df.rdd.getNumPartitions() for df in inputs)
+    if splits <= int(DEFAULT_SHUFFLE_PARTITIONS):
+        return None
+    wanted = min(splits, max_partitions)
+    spark.conf.set(INITIAL_PARTITIONS_KEY, str(wanted))
+    return wanted
+
+
 def build_session(master: str | None = None, app_name: str = "cohortlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's recommended settings.
@@ -111,5 +142,5 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["RECOMMENDED_CONF", "build_session", "ensure_skew_handling", "ensure_state_store",
-           "shared_work_dir", "new_run_dir"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "ensure_shuffle_partitions",
+           "ensure_skew_handling", "ensure_state_store", "shared_work_dir", "new_run_dir"]

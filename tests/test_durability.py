@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import EXTRACTS, StudyStopped, plan_extracts, run_study
 from cohortlens.session import (
-    ROCKSDB_STATE_STORE, STATE_STORE_SETTINGS, ensure_state_store, new_run_dir)
+    INITIAL_PARTITIONS_KEY, ROCKSDB_STATE_STORE, STATE_STORE_SETTINGS, ensure_shuffle_partitions,
+    ensure_state_store, new_run_dir)
 from cohortlens.sources.sinks import (
     FolderNotOwned, materialize_stage, read_markers, write_verified)
 from cohortlens.sources.tables import SchemaMismatch, conform, load_code_list, read_tables
@@ -223,3 +224,27 @@ def test_a_stage_is_replaced_by_the_next_store(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     materialize_stage(spark.range(5), f"{folder}/stage")
     assert materialize_stage(spark.range(2), f"{folder}/stage").count() == 2
+
+
+def test_shuffles_start_from_one_partition_per_input_split_on_default_settings(spark, data_dir):
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+            INITIAL_PARTITIONS_KEY)
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        tables = read_tables(spark, str(data_dir / "sf0.01"))
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert ensure_shuffle_partitions(spark, list(tables.values())) is None
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        spark.conf.unset(INITIAL_PARTITIONS_KEY)
+        splits = sum(df.rdd.getNumPartitions() for df in tables.values())
+        assert splits > 200
+        assert ensure_shuffle_partitions(spark, list(tables.values()), 300) == min(splits, 300)
+        assert spark.conf.get(INITIAL_PARTITIONS_KEY) == str(min(splits, 300))
+        assert ensure_shuffle_partitions(spark, list(tables.values())) is None
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
