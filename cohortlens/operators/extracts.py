@@ -115,11 +115,27 @@ def extract_demographics(person: DataFrame, payer: DataFrame, address: DataFrame
                                     "plan_source_value"),
                        persons, "person_id", broadcast=small_cohort)
     zips = address.select("location_id", "zip")
-    joined = (members.join(periods, "person_id", "left")
+    joined = (outer_join_splittable(members, periods, "person_id")
               .join(zips, "location_id", "left"))
     return joined.select(*DEMOGRAPHIC_COLUMNS).distinct()
 
 
+def outer_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``key``, written so either side's hot key can split.
+
+    Adaptive execution splits a skewed partition only on a side whose rows may be
+    copied to several tasks: both sides of an inner join, but only the left side of a
+    left join. So the matches come from an inner join, and the left rows without a
+    match from an anti join against the right side's distinct keys (aggregated before
+    their shuffle), padded with typed NULLs. The rows equal those of the left join.
+    """
+    matched = left.join(right, key, "inner")
+    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    unmatched = left.join(keys, key, "left_anti")
+    pads = [null_column(f.name, f.dataType) for f in right.schema.fields if f.name != key]
+    return matched.unionByName(unmatched.select(*unmatched.columns, *pads))
+
+
 # --- linked by visit --------------------------------------------------------------
 
 def extract_visits(visits: DataFrame, cohort: DataFrame, visit_types: DataFrame,
