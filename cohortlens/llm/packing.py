@@ -13,7 +13,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,6 +24,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 OPEN_SEQUENCES = 4096
 SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids binary, "
           "sequence_id bigint, offset bigint")
+PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
+                   ("length", pa.int64()), ("ids", pa.binary()), ("sequence_id", pa.int64()),
+                   ("offset", pa.int64())])
 
 
 class OpenSequences:
@@ -89,20 +92,25 @@ def pack(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_pair_encoding(path)
         sequences = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
                 bounds = cut(len(ids), capacity)
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
                     number, offset = sequences.place(end - start)
-                    rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes(),
+                    rows.append((row, piece, start, end - start, ids[start:end].tobytes(),
                                  first_id + number, offset))
-            yield pd.DataFrame(rows, columns=[field.split()[0] for field in SCHEMA.split(", ")])
-
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(
+            if rows:
+                owners, *columns = zip(*rows)
+                doc_ids = batch.column("doc_id").take(pa.array(owners))
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids, *(pa.array(column, field.type) for column, field
+                                in zip(columns, list(PIECE)[1:]))], schema=PIECE)
+
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         packed, SCHEMA)

@@ -163,6 +163,8 @@ class Codec:
             found = WORD.findall(self.prefix + text.replace(" ", SPACE)) if text else []
             words += found
             counts.append(len(found))
+        if not words:
+            return [np.zeros(0, np.int32)] * len(texts)
         places, distinct = pd.factorize(np.array(words, dtype=object))
         ids, begins, sizes = self.segment(distinct)
         sizes = sizes[places]

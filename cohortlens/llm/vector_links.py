@@ -116,21 +116,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     Returns, for every row: vec_id, n_links (other rows linked directly), component_id (the
     smallest vec_id that links reach, itself included) and kept (whether it is that one).
     Vectors that are null, empty, zero, or hold a null, NaN or infinite component link with
-    nothing, as do vectors of different lengths. An empty table gives an empty result.
+    nothing, as do those without a vec_id and vectors of different lengths. An empty table
+    gives an empty result.
 
     Equal vectors are compared once and counted with their number. Blocks hold a bounded
     number of vectors and send a spanning forest of their links, never all pairs.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
                           F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = (F.exists("embedding", lambda x: x != 0)
+    usable = (F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                          & (F.abs(x) != float("inf"))))
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     distinct = stored(
         rows.where("usable").groupBy("embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .where("node is not null").withColumn("dim", F.size("embedding")), "distinct-vectors")
+        .withColumn("dim", F.size("embedding")), "distinct-vectors")
     found = stored(_block_links(distinct, threshold), "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("node <> to").select("node", "to"))
@@ -142,4 +143,4 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         "vec_id", F.lit(0).cast("bigint").alias("links"), F.col("vec_id").alias("component"))
     return judged.unionByName(alone).select(
         "vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"),
-        (F.col("vec_id") == F.col("component")).alias("kept"))
+        F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))

@@ -32,7 +32,10 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    Rows repeated under one doc_id are one document and stay as they are.
+    """
     groups = simhash.near_duplicates(docs, SHINGLE_WORDS, SHINGLE_RADIUS)
     others = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
