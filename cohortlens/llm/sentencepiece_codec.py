@@ -23,6 +23,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_file
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+BATCH_CHARS = 4 << 20        # of texts that are split into words at a time
 UNKNOWN_PENALTY = 10.0       # below the lowest score, for a character that is no piece
 
 
@@ -206,7 +207,11 @@ def encoded(text: Column, serialised: bytes) -> Column:
     """Piece ids of each text as an array; empty for empty texts and null ones."""
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(serialised).encode(texts), dtype=object)
+        codec, ids = _codec(serialised), []
+        sizes = texts.str.len().fillna(0).cumsum() // BATCH_CHARS
+        for _, batch in texts.groupby(sizes.to_numpy()):
+            ids += codec.encode(batch)
+        return pd.Series(ids, dtype=object)
 
     return encode(text)
 
