@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of clinical tables.
 
 Each function takes a session and the folder holding ``<table>.parquet`` files and
-returns a DataFrame; nothing is computed until an action. The parameters of the
+returns a DataFrame. Queries that use code sets resolve these and check their size at once. The parameters of the
 standard request are fixed in :data:`REQUEST`. Queries that must write (stages,
 extracts, streams, quarantine) write under the session's shared work folder.
 """
@@ -39,8 +39,7 @@ PROCEDURE_CUT = dt.date(2020, 1, 1)
 class _Request:
     """Inputs of one query call: tables read once, code sets resolved once, one cohort plan.
 
-    Code sets are cached; identical plans share one cache entry, so repeated calls over
-    the same folder reuse it.
+    Code sets are resolved anew for each call, so a replaced table is always seen.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -524,9 +523,9 @@ def join_left_outer(spark: SparkSession, root: str) -> DataFrame:
 def join_semi_in_subquery(spark: SparkSession, root: str) -> DataFrame:
     """Visits whose type is an accepted visit concept."""
     r = _Request(spark, root)
-    types = r.codes.visit_types.select(F.col("concept_id").alias("visit_concept_id"))
-    visits = r.t("visit_occurrence")
-    return (visits.join(small_side(types, r.codes.broadcast), "visit_concept_id", "left_semi")
+    types = codesets.visit_type_codes(r.t("concept"), REQUEST.visit_codes, REQUEST.visit_domain)
+    types = types.select(F.col("concept_id").alias("visit_concept_id"))
+    return (r.t("visit_occurrence").join(types, "visit_concept_id", "left_semi")
             .select("visit_occurrence_id", "visit_concept_id"))
 
 
@@ -633,10 +632,13 @@ def cohort_from_condition_stream(spark: SparkSession, root: str) -> DataFrame:
     r = _Request(spark, root)
     from cohortlens.streaming.cohort_stream import read_cohort, start_cohort_stream
     work = new_run_dir(spark, "stream")
+    # A stream takes a table stored as one file only through a glob; this one matches a
+    # folder of part files as well.
+    source = src.table_path(root, "condition_occurrence")
     query = start_cohort_stream(
-        spark, root, r.t("person"), r.codes.index, REQUEST.as_of,
+        spark, f"{source[:-1]}[{source[-1]}]", r.t("person"), r.codes.index, REQUEST.as_of,
         REQUEST.min_age, f"{work}/cohort", f"{work}/checkpoint",
-        file_pattern="condition_occurrence.parquet", adults_dir=f"{work}/adults")
+        adults_dir=f"{work}/adults")
     query.awaitTermination()
     return read_cohort(spark, f"{work}/cohort")
 

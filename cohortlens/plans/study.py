@@ -31,7 +31,7 @@ from cohortlens.operators.privacy import generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
     all_fit_broadcast, dedupe_hidden_key, keys_fit_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
-from cohortlens.session import ensure_shuffle_partitions, ensure_skew_handling
+from cohortlens.session import ensure_shuffle_partitions, ensure_skew_handling, shared_work_dir
 from cohortlens.sources.schemas import COHORT_COLUMNS
 from cohortlens.sources.sinks import (
     claim_folder, materialize_stage, read_markers, write_verified, written_report)
@@ -62,27 +62,24 @@ class CodeSets:
     visit_types: DataFrame
     broadcast: bool
 
-    def release(self) -> None:
-        for df in (self.resolved, self.treatment, self.visit_types):
-            df.unpersist()
-
 
 def resolve_study_codes(tables: dict[str, DataFrame], config: StudyConfig) -> CodeSets:
-    """Resolve all five lists in one pass over the vocabulary and cache the small result.
+    """Resolve all five lists in one pass over the vocabulary and store the small result.
 
-    The resolved pairs, the treatment set and the visit types are cached and counted
-    once; every other code set is a filter of the resolved pairs, so the largest count
+    The resolved pairs, the treatment set and the visit types are checkpointed and counted
+    once, so a later call sees a vocabulary or list that was replaced; every other code set is a filter of the resolved pairs, so the largest count
     bounds them all.
     """
+    shared_work_dir(tables["concept"].sparkSession)
     ids = config.list_ids
     rules = {ids["index"]: config.diagnosis_rules, ids["cancer"]: config.diagnosis_rules,
              ids["complication"]: config.diagnosis_rules, ids["lab"]: config.lab_rules,
              ids["treatment"]: config.treatment_rules}
-    resolved = resolve_codes(tables["concept"], tables["code_list"], rules).persist()
+    resolved = resolve_codes(tables["concept"], tables["code_list"], rules).checkpoint()
     treatment = treatment_code_set(resolved, tables["code_list"], ids["treatment"],
-                                   config.pass_through_type).persist()
+                                   config.pass_through_type).checkpoint()
     visit_types = visit_type_codes(tables["concept"], config.visit_codes,
-                                   config.visit_domain).persist()
+                                   config.visit_domain).checkpoint()
     small = all_fit_broadcast([resolved, treatment, visit_types], config.max_broadcast_rows,
                               config.max_broadcast_bytes)
     return CodeSets(
@@ -122,11 +119,15 @@ def tag_diagnoses(conditions: DataFrame, codes: CodeSets, config: StudyConfig) -
 
 
 def _input_identity(tables: dict[str, DataFrame]) -> str:
+    """Digest of every input file's path, length and time of change; contents are not read."""
     digest = hashlib.sha256()
     for name in sorted(tables):
-        digest.update(name.encode())
-        for path in sorted(tables[name].inputFiles()):
-            digest.update(path.encode())
+        files = tables[name].inputFiles()
+        digest.update(f"{name}:{len(files)}:".encode())
+        if files:
+            listed = (tables[name].sparkSession.read.format("binaryFile").load(files)
+                      .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+            digest.update(str(listed.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]).encode())
     return digest.hexdigest()[:16]
 
 
@@ -207,63 +208,60 @@ class StudyRun:
             return dedupe_hidden_key(adults, COHORT_COLUMNS, "concept_code")
 
         self._complete("cohort")
-        try:
-            with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-                first = [pool.submit(self.deliver, "index_codes", lambda: codes.index)]
-                if not self._complete("cohort"):
-                    first.append(pool.submit(tagged))
-                _settle(first)
-                cohort = self.deliver("cohort", build_cohort)
-                persons = cohort_persons(cohort)
-                # Every key set derived from the cohort (persons, index visits, first
-                # dates, row counts) has at most as many rows as the cohort, whose row
-                # count the write observed, and fixed-width rows: that bound decides
-                # broadcasting them.
-                small = keys_fit_broadcast(self.rows["cohort"], cfg.max_broadcast_rows,
-                                           cfg.max_broadcast_bytes)
-
-                def visits_then_medications() -> None:
-                    visits = self.deliver("visits", lambda: extract_visits(
-                        t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
-                        broadcast=wide, small_cohort=small))
-                    small_visits = keys_fit_broadcast(self.rows["visits"],
-                                                      cfg.max_broadcast_rows,
-                                                      cfg.max_broadcast_bytes)
-                    self.deliver("medications", lambda: extract_medications(
-                        t["drug_exposure"], visits, small_visits))
-
-                def build_treatments() -> DataFrame:
-                    branches = [extract_treatments(t[table], kind, cohort, codes.treatment,
-                                                   distinct=False, broadcast=wide,
-                                                   small_cohort=small)
-                                for kind, table in (("procedure", "procedure_occurrence"),
-                                                    ("observation", "observation"),
-                                                    ("drug", "drug_exposure"))]
-                    return treatments_combined(*branches)
-
-                jobs = {
-                    "relapses": lambda: relapses_of(of_set("relapse"), cohort, small),
-                    "comorbidities": lambda: extract_comorbidities(
-                        t["condition_occurrence"], cohort, small),
-                    "cancers": lambda: diagnoses_of(of_set("cancer"), persons, small),
-                    "deaths": lambda: extract_deaths(t["death"], cohort, small),
-                    "complications": lambda: diagnoses_of(of_set("complication"), persons,
-                                                          small),
-                    "demographics": lambda: extract_demographics(
-                        t["person"], t["payer_plan_period"], t["address"], cohort, small),
-                    "labs": lambda: extract_labs(t["measurement"], cohort, codes.lab, wide,
-                                                 small),
-                    "treatments": build_treatments,
-                }
-                quarantine = f"{self.out_dir}/quarantine"
-                futures = [pool.submit(visits_then_medications),
-                           pool.submit(quarantine_unresolved_codes, codes, t["code_list"], cfg,
-                                       quarantine, True),
-                           pool.submit(quarantine_birth_dates, t["person"], quarantine, True)]
-                futures += [pool.submit(self.deliver, name, build) for name, build in jobs.items()]
-                _settle(futures)
-        finally:
-            codes.release()
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            first = [pool.submit(self.deliver, "index_codes", lambda: codes.index)]
+            if not self._complete("cohort"):
+                first.append(pool.submit(tagged))
+            _settle(first)
+            cohort = self.deliver("cohort", build_cohort)
+            persons = cohort_persons(cohort)
+            # Every key set derived from the cohort (persons, index visits, first
+            # dates, row counts) has at most as many rows as the cohort, whose row
+            # count the write observed, and fixed-width rows: that bound decides
+            # broadcasting them.
+            small = keys_fit_broadcast(self.rows["cohort"], cfg.max_broadcast_rows,
+                                       cfg.max_broadcast_bytes)
+
+            def visits_then_medications() -> None:
+                visits = self.deliver("visits", lambda: extract_visits(
+                    t["visit_occurrence"], cohort, codes.visit_types, cfg.care_site,
+                    broadcast=wide, small_cohort=small))
+                small_visits = keys_fit_broadcast(self.rows["visits"],
+                                                  cfg.max_broadcast_rows,
+                                                  cfg.max_broadcast_bytes)
+                self.deliver("medications", lambda: extract_medications(
+                    t["drug_exposure"], visits, small_visits))
+
+            def build_treatments() -> DataFrame:
+                branches = [extract_treatments(t[table], kind, cohort, codes.treatment,
+                                               distinct=False, broadcast=wide,
+                                               small_cohort=small)
+                            for kind, table in (("procedure", "procedure_occurrence"),
+                                                ("observation", "observation"),
+                                                ("drug", "drug_exposure"))]
+                return treatments_combined(*branches)
+
+            jobs = {
+                "relapses": lambda: relapses_of(of_set("relapse"), cohort, small),
+                "comorbidities": lambda: extract_comorbidities(
+                    t["condition_occurrence"], cohort, small),
+                "cancers": lambda: diagnoses_of(of_set("cancer"), persons, small),
+                "deaths": lambda: extract_deaths(t["death"], cohort, small),
+                "complications": lambda: diagnoses_of(of_set("complication"), persons,
+                                                      small),
+                "demographics": lambda: extract_demographics(
+                    t["person"], t["payer_plan_period"], t["address"], cohort, small),
+                "labs": lambda: extract_labs(t["measurement"], cohort, codes.lab, wide,
+                                             small),
+                "treatments": build_treatments,
+            }
+            quarantine = f"{self.out_dir}/quarantine"
+            futures = [pool.submit(visits_then_medications),
+                       pool.submit(quarantine_unresolved_codes, codes, t["code_list"], cfg,
+                                   quarantine, True),
+                       pool.submit(quarantine_birth_dates, t["person"], quarantine, True)]
+            futures += [pool.submit(self.deliver, name, build) for name, build in jobs.items()]
+            _settle(futures)
         return written_report(self.spark, [self.path(n) for n in EXTRACTS])
 
 
@@ -327,8 +325,16 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
     """Write a release of a complete run: every id pseudonymised, zips shortened.
 
     Reads the raw extract folders of :func:`run_study` and writes the release into a
-    separate folder; no raw id is written there.
+    separate folder; no raw id is written there. A run with an extract that is missing or
+    comes from other inputs than the rest is refused.
     """
+    markers = read_markers(spark, raw_dir)
+    missing = [name for name in EXTRACTS if name not in markers]
+    if missing:
+        raise ValueError(f"the run in {raw_dir} is not complete: {', '.join(missing)}")
+    if len({markers[name]["fingerprint"] for name in EXTRACTS}) > 1:
+        raise ValueError(f"{raw_dir} holds extracts of different runs")
+
     def release(name: str) -> None:
         raw = spark.read.parquet(f"{raw_dir}/{name}")
         masked = mask_all_ids(raw, secret)
@@ -346,7 +352,7 @@ def plan_extracts(tables: dict[str, DataFrame], config: StudyConfig) -> dict[str
     """The twelve extracts of a request as lazy DataFrames, without writing anything.
 
     Useful to inspect or test a request interactively; :func:`run_study` is the durable
-    form. Code sets stay cached until the session ends or they are unpersisted.
+    form. Only the code sets are computed at once.
     """
     cfg = config.resolved()
     t = tables

@@ -74,29 +74,30 @@ def ensure_state_store(spark: SparkSession) -> None:
 # splits only skewed partitions, not uniformly large ones.
 INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 DEFAULT_SHUFFLE_PARTITIONS = "200"
-MAX_INITIAL_PARTITIONS = 100_000
+OWN_PARTITIONS_KEY = "cohortlens.initialPartitionNum"     # what this module last set
 
 
-def ensure_shuffle_partitions(spark: SparkSession, inputs: list[DataFrame],
-                              max_partitions: int = MAX_INITIAL_PARTITIONS) -> int | None:
+def ensure_shuffle_partitions(spark: SparkSession, inputs: list[DataFrame]) -> int | None:
     """Start shuffles from as many partitions as the inputs have file splits.
 
     Each split is at most ``spark.sql.files.maxPartitionBytes`` of input, and a shuffle
     carries at most what its inputs hold, so starting from one partition per split keeps
     every shuffle partition within a split's size; adaptive execution then coalesces
-    them. Counting splits plans the scans without running a job. Applies only while the
-    session has Spark's default partition settings; returns the number set, or None.
+    them. Counting splits plans the scans without running a job. Applies while the session
+    has Spark's default partition settings or those of an earlier call; returns the number set, or None.
     """
-    if spark.conf.get(INITIAL_PARTITIONS_KEY, None) is not None:
+    current = spark.conf.get(INITIAL_PARTITIONS_KEY, None)
+    if current is not None and current != spark.conf.get(OWN_PARTITIONS_KEY, None):
         return None
     if spark.conf.get("spark.sql.shuffle.partitions") != DEFAULT_SHUFFLE_PARTITIONS:
         return None
     splits = sum(df.rdd.getNumPartitions() for df in inputs)
     if splits <= int(DEFAULT_SHUFFLE_PARTITIONS):
+        spark.conf.unset(INITIAL_PARTITIONS_KEY)
         return None
-    wanted = min(splits, max_partitions)
-    spark.conf.set(INITIAL_PARTITIONS_KEY, str(wanted))
-    return wanted
+    for key in (INITIAL_PARTITIONS_KEY, OWN_PARTITIONS_KEY):
+        spark.conf.set(key, str(splits))
+    return splits
 
 
 def build_session(master: str | None = None, app_name: str = "cohortlens",

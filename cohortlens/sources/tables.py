@@ -75,19 +75,17 @@ def scan_vocabulary(concept: DataFrame, vocabularies: list[str]) -> DataFrame:
     return concept.where(text_in(F.col("vocabulary_id"), vocabularies))
 
 
-CODE_LIST_SCHEMA = TABLE_SCHEMAS["code_list"]
-
-
 def load_code_list(spark: SparkSession, path: str, list_id: str | None = None) -> DataFrame:
-    """Import the stacked code lists with every field as text.
+    """Import code lists with every field as text.
 
-    ``.csv`` paths (or folders of them) are read as delimited text with a header and a
-    fixed all-string schema, so ``204.00`` stays ``204.00`` and leading zeros, spaces and
-    case survive; empty fields become null. Other paths are read as Parquet and must
-    already be text. ``list_id`` keeps one list only.
+    ``.csv`` paths (or folders of them) are delimited text with a header; columns are found
+    by name, in any order and case, and a missing one is an error. Every field stays as it
+    is written, so ``204.00`` keeps its zeros; empty fields become null. Other paths are read
+    as Parquet and must already be text. ``list_id`` keeps one of several stacked lists, or
+    names the list of a file that has no such column.
     """
     if path.rstrip("/").lower().endswith(".csv"):
-        df = (spark.read.schema(CODE_LIST_SCHEMA)
+        df = (spark.read
               .option("header", True)
               .option("multiLine", True)
               .option("escape", '"')
@@ -96,8 +94,8 @@ def load_code_list(spark: SparkSession, path: str, list_id: str | None = None) -
               .option("mode", "FAILFAST")
               .csv(path))
     else:
-        df = conform(spark.read.parquet(path), "code_list")
-    if list_id is not None:
-        df = df.where(F.col("list_id") == F.lit(list_id))
-    return df
-
+        df = spark.read.parquet(path)
+    if list_id is not None and "list_id" not in map(str.lower, df.columns):
+        df = df.withColumn("list_id", F.lit(list_id))
+    df = conform(df, "code_list")
+    return df if list_id is None else df.where(F.col("list_id") == F.lit(list_id))

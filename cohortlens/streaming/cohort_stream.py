@@ -53,14 +53,12 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
                         index_codes: DataFrame, as_of: dt.date,
                         min_age: Decimal | int | float, sink_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int = 100, available_now: bool = True,
-                        file_pattern: str | None = None,
                         broadcast: bool | None = None,
                         adults_dir: str | None = None) -> StreamingQuery:
     """Start the streaming query that maintains the cohort tuples in ``sink_dir``.
 
-    ``condition_source`` is a folder of Parquet files of condition rows; ``file_pattern``
-    keeps only the file names it matches (a glob, such as one table of a folder). With
-    ``available_now`` the query processes what is there and stops; otherwise it runs
+    ``condition_source`` names a folder of Parquet files of condition rows, or a glob that
+    matches files or folders of them. With ``available_now`` the query processes what is there and stops; otherwise it runs
     until stopped. Restarting with the same ``checkpoint_dir`` resumes where it left off.
 
     The adult persons are computed once and, with ``adults_dir``, stored there as a
@@ -73,8 +71,6 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
     ensure_state_store(spark)
     reader = (spark.readStream.schema(TABLE_SCHEMAS["condition_occurrence"])
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(condition_source)
     codes = small_side(
         index_codes.select(F.col("concept_id").alias("condition_source_concept_id"),

@@ -239,8 +239,11 @@ def test_shuffles_start_from_one_partition_per_input_split_on_default_settings(s
         spark.conf.unset(INITIAL_PARTITIONS_KEY)
         splits = sum(df.rdd.getNumPartitions() for df in tables.values())
         assert splits > 200
-        assert ensure_shuffle_partitions(spark, list(tables.values()), 300) == min(splits, 300)
-        assert spark.conf.get(INITIAL_PARTITIONS_KEY) == str(min(splits, 300))
+        assert ensure_shuffle_partitions(spark, [tables["measurement"]] * 4) is not None
+        # A larger run in the same session gets a count of its own.
+        assert ensure_shuffle_partitions(spark, list(tables.values())) == splits
+        assert spark.conf.get(INITIAL_PARTITIONS_KEY) == str(splits)
+        spark.conf.set(INITIAL_PARTITIONS_KEY, "123")
         assert ensure_shuffle_partitions(spark, list(tables.values())) is None
     finally:
         for key, value in before.items():
