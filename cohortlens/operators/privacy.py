@@ -28,7 +28,8 @@ ID_KINDS: dict[str, str] = {
     "visit_detail_id": "visit_detail",
     "location_id": "location",
 }
-SITE_LABEL = "care_site_id"     # the requester's own label of the site, not a record id
+# The requester's label of the site, and names of vocabularies.
+NOT_RECORD_IDS = {"care_site_id", "vocabulary_id"}
 
 
 def pseudonym(col: Column, kind: str, secret: str) -> Column:
@@ -55,11 +56,11 @@ def mask_ids(df: DataFrame, columns: dict[str, str], secret: str,
 def mask_all_ids(df: DataFrame, secret: str, kinds: dict[str, str] = ID_KINDS) -> DataFrame:
     """Mask every id column present in ``df``, each with its own kind.
 
-    Concept ids and the site label stay. Any other column named like an id is refused, as it
+    Concept ids, vocabulary names and the site label stay. Any other column named like an id is refused, as it
     would be released raw.
     """
     unknown = [c for c in df.columns if c.lower().endswith("_id") and c not in kinds
-               and not c.lower().endswith("concept_id") and c != SITE_LABEL]
+               and not c.lower().endswith("concept_id") and c not in NOT_RECORD_IDS]
     if unknown:
         raise ValueError(f"no kind is known for the id columns {', '.join(unknown)}")
     return mask_ids(df, {c: kinds[c] for c in df.columns if c in kinds}, secret)

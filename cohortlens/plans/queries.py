@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import dates
 from cohortlens.functions.text import contains_ignore_case, norm_text, text_equals, text_in
-from cohortlens.operators import codesets, cohort as cohort_ops, extracts, privacy
+from cohortlens.operators import codesets, cohort as cohort_ops, extracts, links, privacy
 from cohortlens.operators.relational import (
     dedupe_rows, null_column, on_or_after_first, project_star as star_join, restrict,
     small_side, union_distinct, union_positional, with_parameter)
@@ -26,7 +26,7 @@ from cohortlens.plans.study import (
     resolve_study_codes, run_study)
 from cohortlens.session import ensure_skew_handling, new_run_dir
 from cohortlens.sources import sinks, tables as src
-from cohortlens.sources.schemas import CLINICAL_TABLES
+from cohortlens.sources.schemas import CLINICAL_TABLES, LINKAGE_SCHEMAS
 
 # Parameters of the standard request.
 REQUEST = StudyConfig(care_site="SITE_A", as_of=dt.date(2026, 7, 1), min_age=18,
@@ -627,6 +627,22 @@ def fn_current_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def link_external_attribute(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort persons' zips from an outside patient source, through an id crosswalk."""
+    outside, crosswalk = (src.conform(spark.read.parquet(src.table_path(root, name)), name, schema)
+                          for name, schema in LINKAGE_SCHEMAS.items())
+    return privacy.link_external_attribute(outside, crosswalk, _Request(spark, root).cohort)
+
+
+def audit_links(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per table and link column whose link is null or leads to no row.
+
+    A request drops such rows silently, as its joins find no partner for them.
+    """
+    return links.audit_links({name: src.scan_clinical_table(spark, root, name)
+                              for name in CLINICAL_TABLES if name != "code_list"})
+
+
 def cohort_from_condition_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cohort maintained by reading the condition table as a stream, run to the end."""
     r = _Request(spark, root)

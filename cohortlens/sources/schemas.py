@@ -80,8 +80,8 @@ CLINICAL_TABLES = tuple(TABLE_SCHEMAS)
 # Optional inputs of the external-zip linkage: an outside patient source and a crosswalk
 # from its patient id to person_id.
 LINKAGE_SCHEMAS: dict[str, T.StructType] = {
-    "external_patient": _struct(("pat_id", _S), ("zip", _S)),
-    "id_crosswalk": _struct(("pat_id", _S), ("person_id", _L)),
+    "external_patient": _struct(("pat_id", _L), ("zip", _S)),
+    "id_crosswalk": _struct(("pat_id", _L), ("person_id", _L)),
 }
 
 

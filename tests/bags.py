@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 TABLES = ("concept", "code_list", "address", "person", "payer_plan_period", "death",
           "visit_occurrence", "condition_occurrence", "measurement", "drug_exposure",
-          "procedure_occurrence", "observation")
+          "procedure_occurrence", "observation", "external_patient", "id_crosswalk")
 
 
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
