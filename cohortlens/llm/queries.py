@@ -67,11 +67,8 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, their number, and whether they decode to the same text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], SENTENCEPIECE_FILE), "rb") as file:
         model = file.read()
-    encoded = _table(spark, folder, "documents").select(
-        "doc_id", "text", sentencepiece_codec.encoded(F.col("text"), model).alias("ids"))
-    back = sentencepiece_codec.decoded(F.col("ids"), model)
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
-                          (back == F.coalesce("text", F.lit(""))).alias("same_text"))
+    coded = sentencepiece_codec.encode_and_verify(_table(spark, folder, "documents"), model)
+    return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "same_text")
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

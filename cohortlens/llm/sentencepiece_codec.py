@@ -12,11 +12,13 @@ ids of the SentencePiece library.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_file
 
@@ -24,6 +26,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BATCH_CHARS = 4 << 20        # of texts that are split into words at a time
+ROWS_AT_ONCE = 1000
 UNKNOWN_PENALTY = 10.0       # below the lowest score, for a character that is no piece
 
 
@@ -226,3 +229,25 @@ def decoded(ids: Column, serialised: bytes) -> Column:
         return rows.map(_codec(serialised).decode, na_action="ignore")
 
     return decode(ids)
+
+
+def encode_and_verify(documents: DataFrame, serialised: bytes) -> DataFrame:
+    """(doc_id, ids, same_text): piece ids of each text, and whether they decode to it.
+
+    Texts are encoded once and a bounded number at a time, so memory does not grow with the
+    batches that Spark sends. Null texts have no ids, as empty ones.
+    """
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(serialised)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = pd.Series(part.column("text").to_pylist(), dtype=object)
+                ids = codec.encode(texts)
+                same = [codec.decode(one) == (text or "") for one, text in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(same)],
+                    names=["doc_id", "ids", "same_text"])
+
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        coded, "doc_id bigint, ids array<int>, same_text boolean")
