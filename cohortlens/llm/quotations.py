@@ -7,11 +7,12 @@ each message the one it replies to; the quotes themselves are dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.components import connected_components
-from cohortlens.llm.stages import stored
+from cohortlens.llm.stages import checkpointed, stored
 
 LEAST_LINE_WORDS = 3      # shorter lines alone do not tell one message from another
 
@@ -55,6 +56,26 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
             .drop("lines", "passages"))
 
 
+def _threads(replies: DataFrame) -> DataFrame:
+    """(conv_id, turn, thread) for each row of ``replies`` (conv_id, turn, reply_to).
+
+    Each message looks at the message it replies to, then at where that one looks, so the
+    distance doubles every round. Conversations leave once none of their messages moves.
+    """
+    places, settled = ["conv_id", "turn", "thread"], []
+    looking = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"))
+    while True:
+        further = looking.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"))
+        moved = checkpointed(looking.join(further, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("further", "thread").alias("thread"),
+            F.col("further").isNotNull().alias("moves")))
+        moving = moved.where("moves").select("conv_id").distinct()
+        settled.append(moved.join(moving, "conv_id", "left_anti").select(places))
+        if moving.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        looking = moved.join(moving, "conv_id", "left_semi").select(places)
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """Messages without their quotes, ordered so that each thread reads from its first message.
 
@@ -77,10 +98,8 @@ def reply_order(messages: DataFrame) -> DataFrame:
         quoted.join(originals, ["conv_id", "hash"]).where("source < turn")
         .groupBy("conv_id", "turn")
         .agg(F.max_by("source", F.struct("direct", "source")).alias("reply_to")), "replies")
-    threads = connected_components(replies.select(
-        F.struct("conv_id", "turn"), F.struct("conv_id", F.col("reply_to").alias("turn")))).select(
-        "node.conv_id", "node.turn", F.col("component.turn").alias("thread"))
-    return (parsed.join(replies, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")
+    return (parsed.join(replies, ["conv_id", "turn"], "left")
+            .join(_threads(replies), ["conv_id", "turn"], "left")
             .select("conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to", "role",
                     F.col("own_text").alias("text"), F.size("quotes").alias("n_quotes"))
             .orderBy("conv_id", "thread", "turn"))
