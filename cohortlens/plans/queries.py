@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import dates
 from cohortlens.functions.text import contains_ignore_case, norm_text, text_equals, text_in
-from cohortlens.operators import codesets, cohort as cohort_ops, extracts, links, privacy
+from cohortlens.operators import analysis, codesets, cohort as cohort_ops, extracts, links, privacy
 from cohortlens.operators.relational import (
     dedupe_rows, null_column, on_or_after_first, project_star as star_join, restrict,
     small_side, union_distinct, union_positional, with_parameter)
@@ -24,7 +24,8 @@ from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import (
     CodeSets, StudyStopped, quarantine_birth_dates, quarantine_unresolved_codes, release_study,
     resolve_study_codes, run_study)
-from cohortlens.session import ensure_skew_handling, new_run_dir
+from cohortlens.session import (
+    ensure_shuffle_partitions, ensure_skew_handling, new_run_dir, shared_work_dir)
 from cohortlens.sources import sinks, tables as src
 from cohortlens.sources.schemas import CLINICAL_TABLES, LINKAGE_SCHEMAS
 
@@ -37,9 +38,10 @@ PROCEDURE_CUT = dt.date(2020, 1, 1)
 
 
 class _Request:
-    """Inputs of one query call: tables read once, code sets resolved once, one cohort plan.
+    """Inputs of one query call: tables read once, code sets and the cohort stored once.
 
-    Code sets are resolved anew for each call, so a replaced table is always seen.
+    Both are computed anew for each call, so a replaced table is always seen. Shuffles are
+    sized by the tables that the query reads.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -54,6 +56,7 @@ class _Request:
             path = src.table_path(self.root, name)
             self._tables[name] = (src.load_code_list(self.spark, path) if name == "code_list"
                                   else src.scan_clinical_table(self.spark, self.root, name))
+            ensure_shuffle_partitions(self.spark, list(self._tables.values()))
         return self._tables[name]
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
@@ -68,9 +71,10 @@ class _Request:
     @property
     def cohort(self) -> DataFrame:
         if self._cohort is None:
+            shared_work_dir(self.spark)
             self._cohort = cohort_ops.cohort_adult_diagnosis(
                 self.t("condition_occurrence"), self.t("person"), self.codes.index,
-                REQUEST.as_of, REQUEST.min_age, REQUEST.on_bad_birth, self.codes.broadcast)
+                REQUEST.as_of, REQUEST.min_age, REQUEST.on_bad_birth, self.codes.broadcast).checkpoint()
         return self._cohort
 
 
@@ -251,15 +255,18 @@ def treatments_drug(spark: SparkSession, root: str) -> DataFrame:
     return _treatments(r, "drug", "drug_exposure")
 
 
-def treatments_combined(spark: SparkSession, root: str) -> DataFrame:
-    """One treatment history from procedures, observations and drugs."""
-    r = _Request(spark, root)
+def _all_treatments(r: _Request) -> DataFrame:
     return extracts.treatments_combined(
         _treatments(r, "procedure", "procedure_occurrence", False),
         _treatments(r, "observation", "observation", False),
         _treatments(r, "drug", "drug_exposure", False))
 
 
+def treatments_combined(spark: SparkSession, root: str) -> DataFrame:
+    """One treatment history from procedures, observations and drugs."""
+    return _all_treatments(_Request(spark, root))
+
+
 def comorbidities_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-index conditions active on each member's first index date."""
     r = _Request(spark, root)
@@ -275,13 +282,52 @@ def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
                                        r.codes.broadcast)
 
 
+def _prior_cancers(r: _Request) -> DataFrame:
+    cancers = extracts.extract_code_set_diagnoses(
+        r.t("condition_occurrence"), r.cohort, r.codes.cancer, r.codes.broadcast)
+    return extracts.before_first_index(cancers, r.cohort)
+
+
 def cancers_before_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Cancer diagnoses of members dated strictly before their first index date."""
+    return _prior_cancers(_Request(spark, root))
+
+
+# --- analysis of the request -----------------------------------------------------------
+
+def patient_summary(spark: SparkSession, root: str) -> DataFrame:
+    """First dates, age and flags of each cohort member, from the extracts."""
     r = _Request(spark, root)
-    cohort = r.cohort
-    cancers = extracts.extract_code_set_diagnoses(
-        r.t("condition_occurrence"), cohort, r.codes.cancer, r.codes.broadcast)
-    return extracts.before_first_index(cancers, cohort)
+    conditions, wide = r.t("condition_occurrence"), r.codes.broadcast
+    return analysis.patient_summary(
+        r.t("person"), r.cohort,
+        extracts.extract_relapses(conditions, r.cohort, r.codes.index, REQUEST.relapse_keyword, wide),
+        _all_treatments(r), extracts.extract_deaths(r.t("death"), r.cohort), _prior_cancers(r),
+        extracts.extract_code_set_diagnoses(conditions, r.cohort, r.codes.complication, wide))
+
+
+def overall_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Survival of the cohort from the first diagnosis on, by day."""
+    r = _Request(spark, root)
+    return analysis.overall_survival(r.cohort, r.t("death"), r.t("visit_occurrence"))
+
+
+def labs_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's results of each listed lab closest to the first diagnosis."""
+    r = _Request(spark, root)
+    return analysis.labs_at_diagnosis(r.t("measurement"), r.cohort, r.codes.lab, r.codes.broadcast)
+
+
+def relative_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """All records of cohort members by pseudonym and days since the first diagnosis."""
+    r = _Request(spark, root)
+    return analysis.relative_timeline(r.tables(*analysis.TIMELINE_EVENTS), r.cohort, MASK_SECRET)
+
+
+def zip_release_check(spark: SparkSession, root: str) -> DataFrame:
+    """How many members each number of zip digits in a release would single out."""
+    r = _Request(spark, root)
+    return analysis.zip_release_check(r.t("person"), r.t("address"), r.cohort)
 
 
 # --- whole request ------------------------------------------------------------------
