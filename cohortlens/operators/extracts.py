@@ -232,6 +232,20 @@ def treatments_combined(procedures: DataFrame, observations: DataFrame,
     return union_positional(first, observations, drugs)
 
 
+def treatments_with_kind(procedures: DataFrame, observations: DataFrame,
+                         drugs: DataFrame) -> DataFrame:
+    """:func:`treatments_combined` with the ``kind`` of record that each id belongs to.
+
+    A row merged from several tables is a drug if one of them holds drugs, else a procedure.
+    """
+    first = procedures.withColumn("quantity", F.col("quantity").cast("double"))
+    stacked = (first.withColumn("kind", F.lit("procedure"))
+               .union(observations.withColumn("kind", F.lit("observation")))
+               .union(drugs.withColumn("kind", F.lit("drug"))))
+    found = [F.when(F.bool_or(F.col("kind") == kind), kind) for kind in ("drug", "procedure", "observation")]
+    return stacked.groupBy(*first.columns).agg(F.coalesce(*found).alias("kind"))
+
+
 # --- stated intents beyond the literal request ------------------------------------
 
 def comorbidities_at_diagnosis(conditions: DataFrame, cohort: DataFrame,

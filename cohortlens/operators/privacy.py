@@ -32,15 +32,16 @@ ID_KINDS: dict[str, str] = {
 NOT_RECORD_IDS = {"care_site_id", "vocabulary_id"}
 
 
-def pseudonym(col: Column, kind: str, secret: str) -> Column:
+def pseudonym(col: Column, kind: str | Column, secret: str) -> Column:
     """Lower-case hex SHA-256 of ``secret:kind:`` followed by the id in decimal."""
-    return F.sha2(F.concat(F.lit(f"{secret}:{kind}:"), col.cast("string")), 256)
+    return F.sha2(F.concat(F.lit(f"{secret}:"), F.lit(kind), F.lit(":"), col.cast("string")), 256)
 
 
-def mask_ids(df: DataFrame, columns: dict[str, str], secret: str,
+def mask_ids(df: DataFrame, columns: dict[str, str | Column], secret: str,
              rename: dict[str, str] | None = None) -> DataFrame:
     """Replace each id column in ``columns`` (name -> kind) with its pseudonym.
 
+    A kind is a text, or a column where it differs from row to row.
     ``rename`` optionally gives the masked columns new names; columns keep their place.
     """
     rename = rename or {}
@@ -53,7 +54,7 @@ def mask_ids(df: DataFrame, columns: dict[str, str], secret: str,
     return df.select(*out)
 
 
-def mask_all_ids(df: DataFrame, secret: str, kinds: dict[str, str] = ID_KINDS) -> DataFrame:
+def mask_all_ids(df: DataFrame, secret: str, kinds: dict[str, str | Column] = ID_KINDS) -> DataFrame:
     """Mask every id column present in ``df``, each with its own kind.
 
     Concept ids, vocabulary names and the site label stay. Any other column named like an id is refused, as it

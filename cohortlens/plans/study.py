@@ -26,8 +26,9 @@ from cohortlens.operators.cohort import (
 from cohortlens.operators.extracts import (
     diagnoses_of, extract_code_set_diagnoses, extract_comorbidities, extract_deaths,
     extract_demographics, extract_labs, extract_medications, extract_relapses,
-    extract_treatments, extract_visits, relapse_codes, relapses_of, treatments_combined)
-from cohortlens.operators.privacy import generalize_zip, mask_all_ids
+    extract_treatments, extract_visits, relapse_codes, relapses_of, treatments_combined,
+    treatments_with_kind)
+from cohortlens.operators.privacy import ID_KINDS, generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
     all_fit_broadcast, dedupe_hidden_key, keys_fit_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
@@ -239,7 +240,9 @@ class StudyRun:
                             for kind, table in (("procedure", "procedure_occurrence"),
                                                 ("observation", "observation"),
                                                 ("drug", "drug_exposure"))]
-                return treatments_combined(*branches)
+                # A release masks treatment ids by kind, which the extract does not show.
+                return materialize_stage(treatments_with_kind(*branches), _treatment_stage(
+                    self.out_dir, self.fingerprint), owned=True).drop("kind")
 
             jobs = {
                 "relapses": lambda: relapses_of(of_set("relapse"), cohort, small),
@@ -265,6 +268,10 @@ class StudyRun:
         return written_report(self.spark, [self.path(n) for n in EXTRACTS])
 
 
+def _treatment_stage(out_dir: str, fingerprint: str) -> str:
+    return f"{out_dir}/_stage/treatments-{fingerprint}"
+
+
 def _settle(futures: list[Future]) -> None:
     """Wait for the futures; on the first error cancel those not started and re-raise.
 
@@ -325,7 +332,8 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
     """Write a release of a complete run: every id pseudonymised, zips shortened.
 
     Reads the raw extract folders of :func:`run_study` and writes the release into a
-    separate folder; no raw id is written there. A run with an extract that is missing or
+    separate folder; no raw id is written there. Ids of treatments are masked as those of the
+    table that they come from, so a drug has one pseudonym in all extracts. A run with an extract that is missing or
     comes from other inputs than the rest is refused.
     """
     markers = read_markers(spark, raw_dir)
@@ -336,8 +344,12 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
         raise ValueError(f"{raw_dir} holds extracts of different runs")
 
     def release(name: str) -> None:
-        raw = spark.read.parquet(f"{raw_dir}/{name}")
-        masked = mask_all_ids(raw, secret)
+        if name == "treatments":
+            raw = spark.read.parquet(_treatment_stage(raw_dir, markers[name]["fingerprint"]))
+            masked = mask_all_ids(raw, secret, ID_KINDS | {"procedure_occurrence_id": F.col("kind")}
+                                  ).drop("kind")
+        else:
+            masked = mask_all_ids(spark.read.parquet(f"{raw_dir}/{name}"), secret)
         if "zip" in masked.columns:
             masked = generalize_zip(masked, "zip", zip_digits)
         write_verified(masked, f"{release_dir}/{name}", name, owned=True)

@@ -12,6 +12,10 @@ from cohortlens.functions.text import text_in
 from cohortlens.sources.schemas import CLINICAL_TABLES, TABLE_SCHEMAS
 
 
+# Stands for null while delimited text is read; no text holds it, so empty text is kept.
+NO_TEXT = "\0"
+
+
 class SchemaMismatch(ValueError):
     """A required column is missing or has the wrong type."""
 
@@ -63,6 +67,26 @@ def read_tables(spark: SparkSession, root: str,
     return out
 
 
+def import_code_list(spark: SparkSession, path: str, table: str) -> None:
+    """Import a delimited file that holds one code list, without list_id, as a catalog table."""
+    fields = T.StructType([f for f in TABLE_SCHEMAS["code_list"].fields if f.name != "list_id"])
+    conform(_delimited_text(spark, path), "code_list", fields).write.saveAsTable(table)
+
+
+def read_catalog_tables(spark: SparkSession, names: dict[str, str],
+                        code_lists: dict[str, str]) -> dict[str, DataFrame]:
+    """Read and check the tables of a request from a catalog, under a site's own names.
+
+    ``names`` gives the ``schema.table`` that holds each clinical table, ``code_lists`` the one
+    that holds each list id. Nothing else is read; names compare ignoring case.
+    """
+    tables = {name: conform(spark.table(names[name]), name) for name in CLINICAL_TABLES if name != "code_list"}
+    lists = [conform(spark.table(table).withColumn("list_id", F.lit(list_id)), "code_list")
+             for list_id, table in code_lists.items()]
+    return tables | {"code_list": reduce(lambda one, other: one.unionByName(
+        other, allowMissingColumns=True), lists)}
+
+
 def ingest_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with the number of rows read, all counted in one job."""
     counts = [df.groupBy().agg(F.count(F.lit(1)).alias("rows"))
@@ -75,24 +99,29 @@ def scan_vocabulary(concept: DataFrame, vocabularies: list[str]) -> DataFrame:
     return concept.where(text_in(F.col("vocabulary_id"), vocabularies))
 
 
+def _delimited_text(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read
+            .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST")
+            .option("nullValue", NO_TEXT)
+            .csv(path))
+
+
 def load_code_list(spark: SparkSession, path: str, list_id: str | None = None) -> DataFrame:
     """Import code lists with every field as text.
 
     ``.csv`` paths (or folders of them) are delimited text with a header; columns are found
     by name, in any order and case, and a missing one is an error. Every field stays as it
-    is written, so ``204.00`` keeps its zeros; empty fields become null. Other paths are read
-    as Parquet and must already be text. ``list_id`` keeps one of several stacked lists, or
+    is written, so ``204.00`` keeps its zeros; an empty field is null and a quoted empty one is
+    empty text. Other paths are read as Parquet and must already be text. ``list_id`` keeps one of several stacked lists, or
     names the list of a file that has no such column.
     """
     if path.rstrip("/").lower().endswith(".csv"):
-        df = (spark.read
-              .option("header", True)
-              .option("multiLine", True)
-              .option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "FAILFAST")
-              .csv(path))
+        df = _delimited_text(spark, path)
     else:
         df = spark.read.parquet(path)
     if list_id is not None and "list_id" not in map(str.lower, df.columns):

@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators.extracts import treatments_with_kind
 from cohortlens.operators.privacy import mask_all_ids, pseudonym
 from cohortlens.plans import queries as q
 from cohortlens.plans.study import _input_identity, release_study
@@ -18,6 +19,7 @@ from cohortlens.sources.tables import load_code_list, read_tables
 def folder(data_dir, tmp_path):
     """A copy of the smallest tables that a test may change."""
     return shutil.copytree(data_dir / "sf0.001", tmp_path / "tables", copy_function=shutil.copyfile)
+from tests.tiny import D
 
 
 def test_a_replaced_code_list_is_seen_in_one_session(spark, folder):
@@ -43,9 +45,9 @@ def test_the_stream_reads_a_folder_of_part_files(spark, data_dir, tmp_path):
 
 def test_code_lists_are_read_by_header(spark, tmp_path):
     stacked = tmp_path / "stacked.csv"
-    stacked.write_text("code,code_description,LIST_ID,code_type\n204.00, spaced ,A,ICD9\n001,,B,RV\n")
+    stacked.write_text("code,code_description,LIST_ID,code_type\n204.00, spaced ,A,ICD9\n001,,B,RV\n002,\"\",B,RV\n")
     rows = [tuple(r) for r in load_code_list(spark, str(stacked)).select("list_id", "code", "code_description").collect()]
-    assert sorted(rows) == [("A", "204.00", " spaced "), ("B", "001", None)]
+    assert sorted(rows) == [("A", "204.00", " spaced "), ("B", "001", None), ("B", "002", "")]
     single = tmp_path / "single.csv"
     single.write_text("code,code_type,code_description\nC91,ICD10,leukemia\n")
     assert [r.list_id for r in load_code_list(spark, str(single), "C").collect()] == ["C"]
@@ -66,6 +68,23 @@ def test_every_record_id_is_masked(spark):
         mask_all_ids(raw.withColumn("badge_id", F.lit(1)), "k0")
 
 
+def test_treatments_are_masked_by_the_table_they_come_from(spark):
+    # A released drug has to join the medications; ids of one number but other tables do not.
+    names = "id long, person_id long, concept long, date date, type long, quantity {}, visit long, value string, vocabulary string, source long"
+    row = (5, 1, 0, D(2020, 1, 1), 0, None, 100, "x", "v", 6)
+    procedures = spark.createDataFrame([row, (*row[:-1], 7), (*row[:-1], 7)], names.format("int"))
+    observations = spark.createDataFrame([row, (*row[:-1], 7), (*row[:-1], 8)], names.format("double"))
+    drugs = spark.createDataFrame([row], names.format("double"))
+    got = treatments_with_kind(procedures, observations, drugs)
+    assert {(r.source, r.kind) for r in got.collect()} == {(6, "drug"), (7, "procedure"), (8, "observation")}
+    assert got.count() == 3
+    masked = mask_all_ids(got.select(F.col("id").alias("procedure_occurrence_id"), "kind"), "k0",
+                          {"procedure_occurrence_id": F.col("kind")})
+    keys = {r.kind: r.procedure_occurrence_id for r in masked.collect()}
+    medication = spark.range(5, 6).select(pseudonym(F.col("id"), "drug", "k0")).first()[0]
+    assert keys["drug"] == medication and len(set(keys.values())) == 3
+
+
 def test_an_incomplete_run_is_not_released(spark):
     with pytest.raises(ValueError, match="not complete"):
         release_study(spark, new_run_dir(spark, "raw"), new_run_dir(spark, "release"), "k0")
