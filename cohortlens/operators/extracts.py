@@ -22,6 +22,9 @@ from cohortlens.sources.schemas import (
     COHORT_COLUMNS, DEATH_COLUMNS, DEMOGRAPHIC_COLUMNS, RELAPSE_COLUMNS, VISIT_COLUMNS,
     column_names)
 
+COPIES_AT_ONCE = 1000     # of a condition row, made in one place
+
+
 # --- linked by person -------------------------------------------------------------
 
 def diagnoses_of(coded: DataFrame, persons: DataFrame | None = None,
@@ -79,16 +82,18 @@ def extract_comorbidities(conditions: DataFrame, cohort: DataFrame,
     """Every condition of every cohort person, repeated once per cohort row of that person.
 
     Equivalent to joining each cohort row with each condition row of its person, but the
-    cohort is first reduced to a row count per person, so the shuffle carries one row
-    per person and the fan-out happens locally after the join.
+    cohort is first reduced to a row count per person, so the join's shuffle carries one row
+    per person. The copies of a condition are then dealt out in parts and made where each
+    part arrives, so a person with very many of both is spread over many tasks.
     """
     columns = conditions.columns
     counts = rows_per_person(cohort)
     counted = conditions.join(F.broadcast(counts) if small_cohort else counts, "person_id",
                               "inner")
-    repeated = counted.withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("cohort_rows").cast("int"))))
-    return repeated.select(*columns)
+    parts = F.sequence(F.lit(1).cast("bigint"), F.col("cohort_rows"), F.lit(COPIES_AT_ONCE).cast("bigint"))
+    dealt = counted.withColumn("_from", F.explode(parts)).repartition("condition_occurrence_id", "_from")
+    copies = F.least(F.col("cohort_rows") - F.col("_from") + 1, F.lit(COPIES_AT_ONCE)).cast("int")
+    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*columns)
 
 
 def extract_deaths(death: DataFrame, cohort: DataFrame, small_cohort: bool = False) -> DataFrame:

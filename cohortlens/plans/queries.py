@@ -423,23 +423,11 @@ def union_distinct_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_many_padded(spark: SparkSession, root: str) -> DataFrame:
-    """The treatment code set built as six branches, one padded with typed NULLs."""
-    r = _Request(spark, root)
-    concept, code_list = r.t("concept"), r.t("code_list")
-    listed = code_list.where(F.col("list_id") == F.lit(REQUEST.list_ids["treatment"]))
-    branches = []
-    for code_type, vocabs in REQUEST.treatment_rules.items():
-        rows = listed.where(text_equals(F.col("code_type"), code_type))
-        vocab = concept.where(text_in(F.col("vocabulary_id"), list(vocabs)))
-        pairs = rows.join(vocab, norm_text(rows["code"]) == norm_text(vocab["concept_code"]))
-        branches.append(pairs.select(vocab["concept_id"], vocab["concept_code"],
-                                     vocab["concept_name"], vocab["vocabulary_id"],
-                                     rows["code_description"]))
-    passed = listed.where(text_equals(F.col("code_type"), REQUEST.pass_through_type)).select(
-        null_column("concept_id", "bigint"), F.col("code").alias("concept_code"),
-        null_column("concept_name", "string"), F.col("code_type").alias("vocabulary_id"),
-        "code_description")
-    return union_distinct(*branches, passed)
+    """The treatment code set: codes found by five rules, and revenue codes padded with NULLs."""
+    r = _Request(spark, root)
+    listed, treatment = r.t("code_list"), REQUEST.list_ids["treatment"]
+    found = codesets.resolve_codes(r.t("concept"), listed, {treatment: REQUEST.treatment_rules})
+    return codesets.treatment_code_set(found, listed, treatment, REQUEST.pass_through_type)
 
 
 def union_positional_query(spark: SparkSession, root: str) -> DataFrame:

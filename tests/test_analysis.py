@@ -5,7 +5,10 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
-from cohortlens.operators import analysis
+from pyspark.sql import functions as F
+
+from cohortlens.operators import analysis, extracts
+from cohortlens.plans import queries as q
 from tests.tiny import D, condition, person, table, visit
 
 COHORT = "person_id bigint, visit_occurrence_id bigint, condition_start_date date"
@@ -73,3 +76,25 @@ def test_timeline_counts_days_from_the_first_diagnosis(spark):
         condition(4, 2, 7, D(2020, 1, 10)), condition(5, 1, None, D(2020, 1, 9))])
     got = analysis.relative_timeline(tables, cohort, "k0").collect()
     assert sorted((r.event, r.concept_id or 0, r.day) for r in got) == [("condition", 0, -1), ("condition", 7, 0)]
+
+
+def test_one_persons_comorbidities_are_made_in_many_tasks(spark):
+    cohort = spark.range(2500).select(F.lit(1).cast("bigint").alias("person_id"))
+    conditions = table(spark, "condition_occurrence", [condition(n, 1, None, None) for n in (1, 2, 3)])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        made = extracts.extract_comorbidities(conditions, cohort).groupBy(
+            "condition_occurrence_id", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert {n: sum(r["count"] for r in made if r.condition_occurrence_id == n) for n in (1, 2, 3)} == {
+        1: 2500, 2: 2500, 3: 2500}
+    assert len({r.task for r in made}) > 2
+
+
+def test_extracts_read_the_stored_cohort(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    for query in (q.extract_demographics, q.treatments_combined):
+        assert not [file for file in query(spark, folder).inputFiles() if "condition_occurrence" in file]
