@@ -63,8 +63,9 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
     them, get a null rule and the verdict ``otherwise``. Every input row gives a row.
 
     Each address is swept once, however many pages have it. The order is cut into ranges of
-    equal size, so a common host is spread over many tasks; each range starts with the rule
-    left open by those before it.
+    equal size, so a common host is spread over many tasks, and so is a key that many hosts
+    share, such as the home pages under one ending; each range starts with the rule left open
+    by those before it.
     """
     host, path = host_and_path(F.col("url"))
     addressed = pages.select("page_id", host.alias("host"), path.alias("path")).fillna("")
@@ -77,7 +78,8 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
         F.lit(ADDRESS).alias("kind"))
     ordered = stored(
         addresses.unionByName(_open_rules(rules), allowMissingColumns=True)
-        .repartitionByRange("key", "kind").withColumn("range", F.spark_partition_id()),
+        .repartitionByRange("key", "kind", F.xxhash64("host"))
+        .withColumn("range", F.spark_partition_id()),
         "url-order")
     before = Window.partitionBy("range").orderBy("key", "kind")
     left_open = (ordered.where("open is not null").groupBy("range")

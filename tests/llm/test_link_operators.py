@@ -112,6 +112,23 @@ def test_longest_rule_decides(spark, rules):
         assert got[i] == (host, path, *(max(fits)[1:] if fits else (None, "allow"))), url
 
 
+def test_a_rule_reaches_all_ranges_of_a_shared_key(spark):
+    # The home pages of all hosts under one ending have one key, which fills several ranges.
+    rules = spark.createDataFrame([("com", "/", "block"), ("net", "/a", "block")],
+                                  "host string, path string, verdict string")
+    pages = spark.range(4000).select(F.col("id").alias("page_id"), F.concat(
+        F.lit("http://h"), "id", F.when(F.col("id") % 4 == 0, ".net/").otherwise(".com/")).alias("url"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = url_rules.judge(pages, rules).groupBy((F.col("page_id") % 4 == 0).alias("net"), "rule", "verdict").count()
+        assert {tuple(row) for row in got.collect()} == {
+            (True, None, "allow", 1000), (False, "com/", "block", 3000)}
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_shards_stay_within_their_size(spark):
     rows = [(i, "x" * (i % 50 * 20), "old") for i in range(600)] + [(1000, "y" * 9000, ""), (1001, None, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, shard string")
