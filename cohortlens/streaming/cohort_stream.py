@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.cohort import adult_persons
-from cohortlens.operators.relational import restrict, small_side
+from cohortlens.operators.relational import fits_broadcast, restrict, small_side
 from cohortlens.session import ensure_state_store
 from cohortlens.sources.sinks import materialize_stage
 from cohortlens.sources.schemas import COHORT_COLUMNS, TABLE_SCHEMAS
 
 KEY_COLUMNS = COHORT_COLUMNS + ["concept_code"]
+PERSON_PARTS = 16     # tasks that share one patient's rows where the persons are not broadcast
 
 
 def distinct_within_batches(df: DataFrame) -> DataFrame:
@@ -49,6 +50,21 @@ def distinct_within_batches(df: DataFrame) -> DataFrame:
     return df.mapInArrow(distinct_batches, df.schema)
 
 
+def rows_of_persons(rows: DataFrame, persons: DataFrame, broadcast: bool) -> DataFrame:
+    """Rows whose ``person_id`` is among ``persons``, with a heavy patient spread over tasks.
+
+    Adaptive execution does not split the joins of a stateful stream. Persons too many to
+    broadcast are therefore repeated for each of ``PERSON_PARTS`` parts, and every row meets
+    them in the part that its hash names.
+    """
+    if broadcast:
+        return restrict(rows, persons, "person_id", broadcast=True)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(PERSON_PARTS))
+    parts = persons.select("person_id", F.explode(
+        F.sequence(F.lit(0), F.lit(PERSON_PARTS - 1)).cast("array<bigint>")).alias("part"))
+    return restrict(rows.withColumn("part", part), parts, ["person_id", "part"]).drop("part")
+
+
 def start_cohort_stream(spark: SparkSession, condition_source: str, person: DataFrame,
                         index_codes: DataFrame, as_of: dt.date,
                         min_age: Decimal | int | float, sink_dir: str, checkpoint_dir: str,
@@ -79,8 +95,9 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
     adult_ids = adult_persons(person, as_of, min_age)
     if adults_dir is not None:
         adult_ids = materialize_stage(adult_ids, adults_dir)
-    adults = restrict(coded, adult_ids, "person_id")
-    tuples = distinct_within_batches(adults.select(*KEY_COLUMNS)).dropDuplicates(KEY_COLUMNS)
+    adults = rows_of_persons(distinct_within_batches(coded.select(*KEY_COLUMNS)), adult_ids,
+                             fits_broadcast(adult_ids))
+    tuples = adults.dropDuplicates(KEY_COLUMNS)
     writer = (tuples.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer

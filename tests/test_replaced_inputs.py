@@ -13,6 +13,7 @@ from cohortlens.plans import queries as q
 from cohortlens.plans.study import _input_identity, release_study
 from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import load_code_list, read_tables
+from cohortlens.streaming import cohort_stream
 from tests.tiny import D
 
 
@@ -32,7 +33,10 @@ def test_a_replaced_code_list_is_seen_in_one_session(spark, folder):
     assert _input_identity(read_tables(spark, str(folder))) != before
 
 
-def test_the_stream_reads_a_folder_of_part_files(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("few_adults", [True, False])
+def test_the_stream_reads_a_folder_of_part_files(spark, data_dir, tmp_path, monkeypatch, few_adults):
+    monkeypatch.setattr(cohort_stream, "fits_broadcast", lambda persons: few_adults)
+
     def unchanged(source, target):
         return None if "condition_occurrence" in source else shutil.copyfile(source, target)
 
