@@ -68,8 +68,8 @@ def resolve_study_codes(tables: dict[str, DataFrame], config: StudyConfig) -> Co
     """Resolve all five lists in one pass over the vocabulary and store the small result.
 
     The resolved pairs, the treatment set and the visit types are checkpointed and counted
-    once, so a later call sees a vocabulary or list that was replaced; every other code set is a filter of the resolved pairs, so the largest count
-    bounds them all.
+    once, so a later call sees a vocabulary or list that was replaced. Every other code set
+    is a filter of the resolved pairs, so the largest count bounds them all.
     """
     shared_work_dir(tables["concept"].sparkSession)
     ids = config.list_ids
@@ -295,9 +295,10 @@ def run_study(spark: SparkSession, tables: dict[str, DataFrame], config: StudyCo
 
     ``out_dir`` is claimed first: it must be new, empty, or an earlier output folder of
     this library, so a mistyped path never loses someone's files. Every extract folder
-    is replaced, never appended to, and marked complete only after its read-back check. With ``resume`` an extract already complete for the same
-    inputs and parameters is skipped, so a run stopped at any point can be started
-    again. ``on_written`` is called with each extract name once it is complete.
+    is replaced, never appended to, and marked complete only after its read-back check. With
+    ``resume`` an extract already complete for the same inputs and parameters is skipped, so
+    a run stopped at any point can be started again. ``on_written`` is called with each
+    extract name once it is complete.
     Independent extracts are written by up to ``parallelism`` concurrent Spark jobs.
     """
     return StudyRun(spark, tables, config, out_dir, resume, on_written, parallelism).run()
@@ -333,8 +334,8 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
 
     Reads the raw extract folders of :func:`run_study` and writes the release into a
     separate folder; no raw id is written there. Ids of treatments are masked as those of the
-    table that they come from, so a drug has one pseudonym in all extracts. A run with an extract that is missing or
-    comes from other inputs than the rest is refused.
+    table that they come from, so a drug has one pseudonym in all extracts. A run with an
+    extract that is missing or comes from other inputs than the rest is refused.
     """
     markers = read_markers(spark, raw_dir)
     missing = [name for name in EXTRACTS if name not in markers]

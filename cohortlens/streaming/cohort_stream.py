@@ -74,8 +74,9 @@ def start_cohort_stream(spark: SparkSession, condition_source: str, person: Data
     """Start the streaming query that maintains the cohort tuples in ``sink_dir``.
 
     ``condition_source`` names a folder of Parquet files of condition rows, or a glob that
-    matches files or folders of them. With ``available_now`` the query processes what is there and stops; otherwise it runs
-    until stopped. Restarting with the same ``checkpoint_dir`` resumes where it left off.
+    matches files or folders of them. With ``available_now`` the query processes what is
+    there and stops; otherwise it runs until stopped. Restarting with the same
+    ``checkpoint_dir`` resumes where it left off.
 
     The adult persons are computed once and, with ``adults_dir``, stored there as a
     stage, so each micro-batch joins a narrow stored id list instead of re-deriving it
