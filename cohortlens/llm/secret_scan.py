@@ -26,10 +26,13 @@ FORMS = {
 LITERAL = "literal"
 KINDS = [*FORMS, LITERAL]
 
+# An unquoted literal ends at a closing tag, and at a brace that opens pairs of names and values.
+BARE = (r"(?:[^\s\"',;(){}\[\]<]|<(?!/[\w.:-]+>)"
+        r"|\{(?!\s*[\"']?[\w.-]+[\"']?\s*[:=][ \t]*[\w\"'$])(?:[^\s\"',;(){}\[\]]*\}{1,2})?){1,500}")
 # name = "literal", name: 'literal', "name" => "literal", name := other_name, name = literal
 ASSIGNMENT = re.compile(
     r"(?<![\w.-])[\"']?(?P<name>[A-Za-z_][\w.-]{0,99})[\"']?[ \t]*(?::=|=>|[=:])(?![=:/])[ \t]*"
-    r"(?:\"(?P<double>[^\"\n]{1,500})\"|'(?P<single>[^'\n]{1,500})'|(?P<bare>[^\s\"',;(){}\[\]]{1,500}))",
+    r"(?:\"(?P<double>[^\"\n]{1,500})\"|'(?P<single>[^'\n]{1,500})'|(?P<bare>" + BARE + r"))",
     re.ASCII)
 NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -42,7 +45,10 @@ SENSITIVE = {
 }
 LEAST_NAME_SCORE = 2
 LEAST_BITS = 24.0     # of a literal: its length times the entropy of its characters
-PLACEHOLDER = re.compile(r"[$%<{]|(?i:example|changeme|your[_-]|xxx|none$|null$|true$|false$)")
+# ${NAME}, $NAME, %NAME%, %(name)s, {name}, {{ name }} and <name>, which stand for a value.
+TEMPLATE = re.compile(r"\$?\{{1,2}\s*([A-Za-z_][\w.-]*)\s*\}{1,2}|\$([A-Za-z_][\w.]*)"
+                      r"|%([A-Za-z_][\w.]*)%|%\(([A-Za-z_][\w.]*)\)s|<([A-Za-z_][\w. -]*)>", re.ASCII)
+PLACEHOLDER = re.compile(r"(?i:example|changeme|your[_-]|xxx|none$|null$|true$|false$)")
 
 
 def name_score(name: str) -> int:
@@ -52,7 +58,7 @@ def name_score(name: str) -> int:
 
 def looks_secret(literal: str) -> bool:
     """Whether a literal mixes letters and digits and carries enough information."""
-    if len(literal) < 8 or " " in literal or PLACEHOLDER.search(literal):
+    if len(literal) < 8 or " " in literal or TEMPLATE.fullmatch(literal) or PLACEHOLDER.search(literal):
         return False
     if not (re.search(r"[0-9]", literal) and re.search(r"[A-Za-z]", literal)):
         return False
@@ -60,11 +66,12 @@ def looks_secret(literal: str) -> bool:
     return sum(n * math.log2(len(literal) / n) for n in counts) >= LEAST_BITS
 
 
-def assigned_secrets(text: str) -> list[tuple[int, int]]:
+def assigned_secrets(text: str, begun: dict[int, int]) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names.
 
     Assignments count in the order of the text; a name stands for the last literal that it
-    was given.
+    was given. ``begun`` has start and end of values found by their form: a literal that goes
+    on behind such a value is secret as a whole.
     """
     values: dict[str, tuple[int, int]] = {}
     found: set[tuple[int, int]] = set()
@@ -76,6 +83,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         values[name] = span
         if name_score(name) >= LEAST_NAME_SCORE and looks_secret(text[slice(*span)]):
             found.add(span)
+        elif begun.get(match.start(kind), match.end(kind)) < match.end(kind) and " " not in literal:
+            found.add(match.span(kind))
     return sorted(found)
 
 
@@ -83,12 +92,15 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets of a text by start, then kind; a null text has none."""
     if not text:
         return []
-    spans = []
+    spans, begun = [], {}
     for kind, (pattern, group, least) in FORMS.items():
-        spans += [(kind, *match.span()) for match in pattern.finditer(text)
-                  if match.end(group) - match.start(group) >= least]
+        for match in pattern.finditer(text):
+            if match.end(group) - match.start(group) >= least:
+                spans.append((kind, *match.span()))
+                if group:
+                    begun[match.start(group)] = match.end(group)
     if "=" in text or ":" in text:
-        spans += [(LITERAL, *span) for span in assigned_secrets(text)]
+        spans += [(LITERAL, *span) for span in assigned_secrets(text, begun)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
