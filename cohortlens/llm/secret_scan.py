@@ -28,11 +28,15 @@ KINDS = [*FORMS, LITERAL]
 
 # An unquoted literal ends at a closing tag, and at a brace that opens pairs of names and values.
 BARE = (r"(?:[^\s\"',;(){}\[\]<]|<(?!/[\w.:-]+>)"
-        r"|\{(?!\s*[\"']?[\w.-]+[\"']?\s*[:=][ \t]*[\w\"'$])(?:[^\s\"',;(){}\[\]]*\}{1,2})?){1,500}")
+        r"|\{(?!\s*[\"']?[\w.-]+[\"']?\s*[:=][ \t]*[\w\"'$])(?:[^\s\"',;(){}\[\]]*\}{1,2})?)++")
+# A key in PEM form, on one line or several, behind any opening of a text in quotes or YAML.
+PEM = (r"(?:[|>][+-]?|[A-Za-z]?[\"']{1,3})?\s*"
+       r"(?P<pem>-----BEGIN [A-Z0-9 ]+-----(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]+-----)")
+
 # name = "literal", name: 'literal', "name" => "literal", name := other_name, name = literal
 ASSIGNMENT = re.compile(
-    r"(?<![\w.-])[\"']?(?P<name>[A-Za-z_][\w.-]{0,99})[\"']?[ \t]*(?::=|=>|[=:])(?![=:/])[ \t]*"
-    r"(?:\"(?P<double>[^\"\n]{1,500})\"|'(?P<single>[^'\n]{1,500})'|(?P<bare>" + BARE + r"))",
+    r"(?<![\w.-])[\"']?(?P<name>[A-Za-z_][\w.-]*+)[\"']?[ \t]*(?::=|=>|[=:])(?![=:/])[ \t]*"
+    r"(?:\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|" + PEM + "|(?P<bare>" + BARE + "))",
     re.ASCII)
 NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -48,7 +52,7 @@ LEAST_BITS = 24.0     # of a literal: its length times the entropy of its charac
 # ${NAME}, $NAME, %NAME%, %(name)s, {name}, {{ name }} and <name>, which stand for a value.
 TEMPLATE = re.compile(r"\$?\{{1,2}\s*([A-Za-z_][\w.-]*)\s*\}{1,2}|\$([A-Za-z_][\w.]*)"
                       r"|%([A-Za-z_][\w.]*)%|%\(([A-Za-z_][\w.]*)\)s|<([A-Za-z_][\w. -]*)>", re.ASCII)
-PLACEHOLDER = re.compile(r"(?i:example|changeme|your[_-]|xxx|none$|null$|true$|false$)")
+PLACEHOLDER = re.compile(r"(?i:example|changeme|your[_-]|^xxx|x{5}|none$|null$|true$|false$)")
 
 
 def name_score(name: str) -> int:
@@ -57,7 +61,9 @@ def name_score(name: str) -> int:
 
 
 def looks_secret(literal: str) -> bool:
-    """Whether a literal mixes letters and digits and carries enough information."""
+    """Whether a literal is a PEM block, or mixes letters and digits and carries enough information."""
+    if literal.lstrip().startswith("-----BEGIN "):
+        return True
     if len(literal) < 8 or " " in literal or TEMPLATE.fullmatch(literal) or PLACEHOLDER.search(literal):
         return False
     if not (re.search(r"[0-9]", literal) and re.search(r"[A-Za-z]", literal)):
