@@ -38,7 +38,6 @@ ASSIGNMENT = re.compile(
     r"(?<![\w.-])[\"']?(?P<name>[A-Za-z_][\w.-]*+)[\"']?[ \t]*(?::=|=>|[=:])(?![=:/])[ \t]*"
     r"(?:\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|" + PEM + "|(?P<bare>" + BARE + "))",
     re.ASCII)
-NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 # How strongly a part of a name says that its value is secret.
@@ -76,7 +75,7 @@ def assigned_secrets(text: str, begun: dict[int, int]) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names.
 
     Assignments count in the order of the text; a name stands for the last literal that it
-    was given. ``begun`` has start and end of values found by their form: a literal that goes
+    was given, and is referred to plainly or as in $NAME, ${NAME} or %NAME%. ``begun`` has start and end of values found by their form: a literal that goes
     on behind such a value is secret as a whole.
     """
     values: dict[str, tuple[int, int]] = {}
@@ -84,8 +83,9 @@ def assigned_secrets(text: str, begun: dict[int, int]) -> list[tuple[int, int]]:
     for match in ASSIGNMENT.finditer(text):
         name, kind = match["name"], match.lastgroup
         span, literal = match.span(kind), match[kind]
-        if kind == "bare" and NAME.fullmatch(literal) and literal in values:
-            span = values[literal]
+        template = TEMPLATE.fullmatch(literal)
+        source = template[template.lastindex] if template else literal if kind == "bare" else None
+        span = values.get(source, span)
         values[name] = span
         if name_score(name) >= LEAST_NAME_SCORE and looks_secret(text[slice(*span)]):
             found.add(span)
