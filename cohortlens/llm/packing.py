@@ -9,6 +9,7 @@ When too many are open, the fullest is closed.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -65,10 +66,16 @@ class OpenSequences:
 
 
 def byte_pair_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file: a base64 token and its id on each line."""
-    with open(path, "rb") as lines:
+    """The encoding of two files named ``path`` and an ending.
+
+    The .tiktoken file has a base64 token and its id on each line; the .json file lists the
+    added tokens, which texts may hold and which are never split.
+    """
+    with open(f"{path}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{path}.json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(length: int, capacity: int) -> list[int]:
@@ -81,16 +88,16 @@ def pack(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
     """Pieces of all documents with their place in sequences of at most ``capacity`` tokens.
 
     ``documents`` has doc_id and text; other columns are not read. A document's tokens are
-    those of byte_bpe_50k.tiktoken in ``tokenizer_dir`` (by default the folder named by
-    TOKENIZER_DIR) and ``end_id``; a null or empty text has only the latter. Documents
-    longer than a sequence are cut.
+    those of byte_bpe_50k in ``tokenizer_dir`` (by default the folder named by
+    TOKENIZER_DIR), its added tokens included, and ``end_id``; a null or empty text has only
+    the latter. Documents longer than a sequence are cut.
 
     Returns doc_id, piece (from 0), start (tokens of the document before it), length, ids
     (little-endian unsigned 32-bit), sequence_id and offset; pieces of a sequence follow
     each other without a gap. Each task packs what it reads in one pass, with no shuffle and
     at most ``open_sequences`` open, and a repeated task gives the same result.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_pair_encoding(path)
@@ -99,7 +106,7 @@ def pack(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 bounds = cut(len(ids), capacity)
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
                     number, offset = sequences.place(end - start)
