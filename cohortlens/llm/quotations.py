@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.stages import checkpointed, stored
@@ -30,6 +30,49 @@ def _hashes(passage: Column) -> Column:
     return F.transform(F.array_union(whole, lines), lambda text: F.xxhash64(text))
 
 
+def _answer(said: Column, quoted: Column) -> Column:
+    """Hash of a text with what it quotes, which tells equal texts apart; none without a quote."""
+    both = F.array(_normal(said), _normal(quoted))
+    return F.transform(F.filter(F.array(both), lambda pair: ~F.array_contains(pair, "")),
+                       lambda pair: F.xxhash64(pair))
+
+
+def _at_level(level: int) -> Column:
+    chosen = F.filter("quotes", lambda quote: quote["level"] == level)
+    return F.array_join(F.transform(chosen, lambda quote: quote["passage"]), "\n")
+
+
+def _replies(parsed: DataFrame) -> DataFrame:
+    """(conv_id, turn, reply_to) of the messages whose quotes earlier messages hold.
+
+    For each hash of a quote, one pass over the conversation's texts in order gives the first
+    and the latest earlier message that hold it. No message before the latest of the first
+    ones holds all of a quote, and none behind the earliest of the latest ones.
+    """
+    def listed(hashes: Column, level: Column, source: Column) -> Column:
+        return F.transform(hashes, lambda one: F.struct(
+            one.alias("hash"), level.cast("int").alias("level"), source.alias("source")))
+
+    own, turn = F.col("own_text"), F.col("turn")
+    no_level, no_source = F.lit(None), F.lit(None).cast(parsed.schema["turn"].dataType)
+    passages = F.concat(
+        listed(F.concat(_hashes(own), _answer(own, _at_level(1))), no_level, turn),
+        F.flatten(F.transform("quotes", lambda quote: listed(
+            _hashes(quote["passage"]), quote["level"], no_source))),
+        listed(_answer(_at_level(1), _at_level(2)), F.lit(1), no_source))
+    # Quotes come before the texts of the same turn, as no message answers itself.
+    so_far = Window.partitionBy("conv_id", "hash").orderBy("turn", F.col("source").isNotNull())
+    return (parsed.where("conv_id is not null and turn is not null")
+            .select("conv_id", "turn", F.inline(passages))
+            .select("conv_id", "turn", "level", F.min("source").over(so_far).alias("first"),
+                    F.max("source").over(so_far).alias("latest"))
+            .where("level is not null and first is not null")
+            .groupBy("conv_id", "turn", "level")
+            .agg(F.greatest(F.max("first"), F.min("latest")).alias("source"))
+            .groupBy("conv_id", "turn")
+            .agg(F.max_by("source", F.struct(F.col("level") == 1, "source")).alias("reply_to")))
+
+
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """Adds to each message ``own_text`` and ``quotes``, an array of (level, passage).
 
@@ -84,20 +127,13 @@ def reply_order(messages: DataFrame) -> DataFrame:
     replied to), role, text and n_quotes, sorted by the first three.
 
     A message replies to the latest message whose words it quotes at the first level, or else
-    at a deeper one. Words that several messages hold belong to the first of them. A message
-    with no quote, or with quotes found in no earlier message, starts a thread of its own.
+    at a deeper one. Of several messages with the same words, it is the one that itself quotes
+    what stands at the second level, or else the latest before the reply. A message with no
+    quote, or with quotes found in no earlier message, starts a thread of its own.
     Null and empty texts give empty ones; repeated rows are all returned.
     """
     parsed = stored(parse_quotes(messages.select("conv_id", "turn", "role", "text")), "messages")
-    originals = (parsed.select("conv_id", "turn", F.explode(_hashes(F.col("own_text"))).alias("hash"))
-                 .groupBy("conv_id", "hash").agg(F.min("turn").alias("source")))
-    quoted = (parsed.select("conv_id", "turn", F.explode("quotes").alias("quote"))
-              .select("conv_id", "turn", (F.col("quote.level") == 1).alias("direct"),
-                      F.explode(_hashes(F.col("quote.passage"))).alias("hash")).distinct())
-    replies = stored(
-        quoted.join(originals, ["conv_id", "hash"]).where("source < turn")
-        .groupBy("conv_id", "turn")
-        .agg(F.max_by("source", F.struct("direct", "source")).alias("reply_to")), "replies")
+    replies = stored(_replies(parsed), "replies")
     return (parsed.join(replies, ["conv_id", "turn"], "left")
             .join(_threads(replies), ["conv_id", "turn"], "left")
             .select("conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to", "role",

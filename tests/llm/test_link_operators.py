@@ -162,3 +162,21 @@ def test_replies_follow_what_they_quote(spark):
     assert got[1, 2].text == "Nine is too early." and got[1, 2].n_quotes == 2
     assert len(got) == len(mail) and got[2, 0].text == ""
     assert quotations.reply_order(table.where("false")).count() == 0
+
+
+def test_replies_to_repeated_messages(spark):
+    # Messages made up for the test.
+    mail = [
+        (1, 1, "Is the hall booked?"), (1, 2, "Yes."), (1, 3, "Is the food ordered?"), (1, 4, "Yes."),
+        (1, 5, "Is the band coming?"), (1, 6, "Yes."), (1, 7, "> > Is the band coming?\n> Yes.\nGood."),
+        (2, 1, "Is the hall booked?"), (2, 2, "> Is the hall booked?\nYes."), (2, 3, "Is the food ordered?"),
+        (2, 4, "> Is the food ordered?\nYes."), (2, 5, "> > Is the hall booked?\n> Yes.\nWhich one?"),
+        (2, 6, "> Yes.\nThanks."), (2, 7, "> Yes.\nYes."),
+        (3, 1, "We meet at nine.\nBring the old maps."), (3, 2, "Who has a car?\nBring the old maps."),
+        (3, 3, "> We meet at nine.\n> Bring the old maps.\nI will."), (3, 4, "> Bring the old maps.\nWhy?"),
+    ]
+    table = spark.createDataFrame([(c, turn, "a", text) for c, turn, text in mail],
+                                  "conv_id int, turn int, role string, text string")
+    got = {(r.conv_id, r.turn): r.reply_to for r in quotations.reply_order(table).collect()}
+    assert {key: source for key, source in got.items() if source is not None} == {
+        (1, 7): 6, (2, 2): 1, (2, 4): 3, (2, 5): 2, (2, 6): 4, (2, 7): 4, (3, 3): 1, (3, 4): 2}
