@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.stages import checkpointed, stored
 
-LEAST_LINE_WORDS = 3      # shorter lines alone do not tell one message from another
+LEAST_PART_WORDS = 3      # shorter lines and paragraphs alone do not tell one message from another
 
 
 def _normal(text: Column) -> Column:
@@ -23,11 +23,12 @@ def _normal(text: Column) -> Column:
 
 
 def _hashes(passage: Column) -> Column:
-    """Hashes of a passage as a whole and of each of its lines that is long enough."""
-    lines = F.filter(F.transform(F.split(passage, "\n"), _normal),
-                     lambda line: F.size(F.split(line, " ")) >= LEAST_LINE_WORDS)
+    """Hashes of a passage as a whole and of each paragraph and line that is long enough."""
+    parts = F.concat(F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    long = F.filter(F.transform(parts, _normal),
+                    lambda part: F.size(F.split(part, " ")) >= LEAST_PART_WORDS)
     whole = F.filter(F.array(_normal(passage)), lambda text: text != "")
-    return F.transform(F.array_union(whole, lines), lambda text: F.xxhash64(text))
+    return F.transform(F.array_union(whole, long), lambda text: F.xxhash64(text))
 
 
 def _answer(said: Column, quoted: Column) -> Column:

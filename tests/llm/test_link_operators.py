@@ -180,3 +180,14 @@ def test_replies_to_repeated_messages(spark):
     got = {(r.conv_id, r.turn): r.reply_to for r in quotations.reply_order(table).collect()}
     assert {key: source for key, source in got.items() if source is not None} == {
         (1, 7): 6, (2, 2): 1, (2, 4): 3, (2, 5): 2, (2, 6): 4, (2, 7): 4, (3, 3): 1, (3, 4): 2}
+
+
+def test_replies_to_some_paragraphs_wrapped_anew(spark):
+    # Messages made up for the test.
+    mail = [(1, "The hall is free\non Monday night.\n\nThe band wants\nto play late.\n\nWho brings\nthe chairs?"),
+            (2, "Another matter altogether."),
+            (3, "> The hall is free on\n> Monday night.\n>\n> Who brings the\n> chairs?\nI do.")]
+    table = spark.createDataFrame([(1, turn, "a", text) for turn, text in mail],
+                                  "conv_id int, turn int, role string, text string")
+    got = {r.turn: r.reply_to for r in quotations.reply_order(table).collect()}
+    assert got == {1: None, 2: None, 3: 1}
