@@ -8,20 +8,17 @@ When too many are open, the fullest is closed.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-         r"|\s+(?!\S)|\s+")
+from cohortlens.llm.byte_pairs import BytePairs
+
 OPEN_SEQUENCES = 4096
 SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids binary, "
           "sequence_id bigint, offset bigint")
@@ -65,19 +62,6 @@ class OpenSequences:
         return number
 
 
-def byte_pair_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of two files named ``path`` and an ending.
-
-    The .tiktoken file has a base64 token and its id on each line; the .json file lists the
-    added tokens, which texts may hold and which are never split.
-    """
-    with open(f"{path}.tiktoken", "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(f"{path}.json", encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-
-
 def cut(length: int, capacity: int) -> list[int]:
     """Bounds of a document's pieces: all full but the first, which takes the rest."""
     return [0, *range(length % capacity or min(length, capacity), length + 1, capacity)]
@@ -100,13 +84,13 @@ def pack(documents: DataFrame, capacity: int = 1024, end_id: int = 2,
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_pair_encoding(path)
+        encoding = BytePairs(path)
         sequences = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*encoding.encode(text or ""), end_id], dtype="<u4")
                 bounds = cut(len(ids), capacity)
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
                     number, offset = sequences.place(end - start)

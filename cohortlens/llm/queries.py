@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    packing, quality_rules, secret_scan, sentencepiece_codec, sharding, simhash, toxicity,
-    url_rules, vector_links)
+    alignment, centroids, mixing, packing, quality_rules, secret_scan, sentencepiece_codec, sharding,
+    simhash, toxicity, url_rules, vector_links)
 from cohortlens.session import new_run_dir
 
 SEQUENCE_TOKENS, END_ID = 1024, 2
@@ -115,3 +115,19 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
               for form in secret_scan.FORMS]
     return found.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding, its distance to the centroid, and how tight clusters are."""
+    return centroids.cluster(_table(spark, folder, "embeddings"), clusters=40, rounds=5, seed=2,
+                             width=64, scale=256)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return alignment.align(_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes that follows their weights."""
+    return mixing.mix(_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5)
