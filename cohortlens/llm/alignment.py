@@ -23,7 +23,7 @@ from cohortlens.llm.byte_pairs import BytePairs
 from cohortlens.llm.stages import stored
 from cohortlens.operators.relational import small_side
 
-BATCH_CHARS = 1 << 21        # of the texts aligned at a time; a longer text is aligned alone
+BATCH_CHARS = 1 << 20        # of the texts aligned at a time; a longer text is aligned alone
 MARK = "▁"                   # a space in the pieces' spelling
 ALIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
