@@ -11,6 +11,7 @@ ids of the SentencePiece library.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BATCH_CHARS = 4 << 20        # of texts that are split into words at a time
 ROWS_AT_ONCE = 1000
+LONG_WORD = 200              # characters from which words are merged one by one
 UNKNOWN_PENALTY = 10.0       # below the lowest score, for a character that is no piece
 
 
@@ -54,6 +56,7 @@ class Codec:
         for i, piece in enumerate(model.pieces):
             if piece.type in (kinds.CONTROL, kinds.UNKNOWN):
                 self.spelling[i] = b"" if piece.type == kinds.CONTROL else " ⁇ ".encode()
+        self.score_of = {model.pieces[i].piece: model.pieces[i].score for i in usable}
         lengths = np.array(list(map(len, texts)))
         keys = np.zeros(len(texts), dtype=np.uint64)
         for length in np.unique(lengths):
@@ -123,6 +126,42 @@ class Codec:
         left[rows[:, None], bounds] = True
         return left
 
+    def _merge_long(self, word: str) -> np.ndarray:
+        """What :meth:`_merge` gives for one word, in a time that grows little faster than its length."""
+        length = len(word)
+        after, before = list(range(1, length + 2)), list(range(-1, length))     # bounds next to each bound
+        queue: list[tuple[float, int, int]] = []
+
+        def offer(start: int) -> None:
+            end = after[after[start]] if after[start] < length else length + 1
+            score = self.score_of.get(word[start:end]) if end <= min(length, start + self.longest) else None
+            if score is not None:
+                heapq.heappush(queue, (-score, start, end))
+
+        for start in range(length - 1):
+            offer(start)
+        merged = bytearray(length + 1)
+        while queue:
+            _, start, end = heapq.heappop(queue)
+            middle = after[start]
+            if merged[start] or middle >= end or after[middle] != end:
+                continue         # one of the pair was merged with another meanwhile
+            merged[middle] = 1
+            after[start], before[end] = end, start
+            if start:
+                offer(before[start])
+            if end < length:
+                offer(start)
+        return ~np.frombuffer(merged, dtype=bool)[None]
+
+    def _bounds(self, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Bounds of the pieces of words of equal length, a row for each."""
+        if not self.merges:
+            return self._viterbi(hashes)
+        if hashes.shape[1] > LONG_WORD:
+            return np.concatenate([self._merge_long(word) for word in words])
+        return self._merge(hashes)
+
     def segment(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids of all words in one array, and where each word's begin and how many they are."""
         begins, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
@@ -132,7 +171,7 @@ class Codec:
             group = np.flatnonzero(lengths == length)
             points = _code_points(words[group])
             hashes = _prefix_hashes(points)
-            bounds = self._merge(hashes) if self.merges else self._viterbi(hashes)
+            bounds = self._bounds(words[group], hashes)
             rows, starts = np.nonzero(bounds[:, :-1])
             ids = self.find(hashes, rows, starts, np.nonzero(bounds[:, 1:])[1] + 1)[1]
             ids, rows = self._spelled(ids, rows, points[rows, starts])
@@ -235,7 +274,8 @@ def encode_and_verify(documents: DataFrame, serialised: bytes) -> DataFrame:
     """(doc_id, ids, same_text): piece ids of each text, and whether they decode to it.
 
     Texts are encoded once and a bounded number at a time, so memory does not grow with the
-    batches that Spark sends. Null texts have no ids, as empty ones.
+    batches that Spark sends. Null texts have no ids, as empty ones; repeated rows give a row
+    each, and an empty table an empty result.
     """
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(serialised)

@@ -20,6 +20,7 @@ from cohortlens.llm.stages import stored
 BLOCK_BYTES = 16 << 20     # of one side of a block, in double precision
 TILE_ROWS = 1024
 DENSE_SHARE = 0.02         # from this share of possible pairs, a whole tile is recomputed
+ROUNDING = 1e-9            # far above what the order of a sum changes in a cosine
 EXACT_FLOAT_DIM = 1040     # sums of so many products of codes stay exact in single precision
 
 
@@ -54,7 +55,12 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float):
             if not count:
                 continue
             if count > DENSE_SHARE * possible.size:
-                i, j = np.nonzero(left[rows] @ right[cols].T >= threshold)
+                products = left[rows] @ right[cols].T
+                i, j = np.nonzero(products >= threshold - ROUNDING)
+                # At the threshold itself the sums below decide, so that all tiles judge alike.
+                close = np.flatnonzero(products[i, j] < threshold + ROUNDING)
+                short = np.einsum("ij,ij->i", left[rows][i[close]], right[cols][j[close]]) < threshold
+                i, j = np.delete(i, close[short]), np.delete(j, close[short])
             else:
                 i, j = np.nonzero(possible)
                 bound = (near[i, j] + a_missed[rows][i] + (1 + a_missed[rows][i]) * b_missed[cols][j]

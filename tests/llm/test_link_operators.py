@@ -144,6 +144,15 @@ def test_shards_stay_within_their_size(spark):
     assert sharding.assign_shards(docs.where("false"), 5000).count() == 0
 
 
+def test_rows_without_an_id_and_copies_are_spread(spark):
+    rows = [(None, "x" * 100)] * 200 + [(None, f"{i:0100}") for i in range(200)] + [(7, "z" * 6000)] * 3 + [(8, "w" * 4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    read = sharding.write_shards(docs, new_run_dir(spark, "shards-test"), 5000)
+    assert sorted(map(tuple, read.select("document.*").collect()), key=str) == sorted(rows, key=str)
+    sizes = read.groupBy("shard").agg(F.sum("n_bytes").alias("total"), F.count("*").alias("n")).collect()
+    assert all(r.total <= 5000 or r.n == 1 for r in sizes) and len(sizes) < 40
+
+
 def test_replies_follow_what_they_quote(spark):
     # Messages made up for the test.
     mail = [
