@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import DAYS_PER_YEAR, birth_date
 from cohortlens.operators.cohort import cohort_persons, first_index_dates
 from cohortlens.operators.privacy import pseudonym
-from cohortlens.operators.relational import restrict, small_side
+from cohortlens.operators.relational import key_side, restrict, small_side
 
 # Event tables of a timeline: name of the event, its source concept and its date.
 TIMELINE_EVENTS: dict[str, tuple[str, str | None, str]] = {
@@ -28,49 +28,55 @@ TIMELINE_EVENTS: dict[str, tuple[str, str | None, str]] = {
 
 
 def patient_summary(person: DataFrame, cohort: DataFrame, relapses: DataFrame, treatments: DataFrame,
-                    deaths: DataFrame, prior_cancers: DataFrame, complications: DataFrame) -> DataFrame:
+                    deaths: DataFrame, prior_cancers: DataFrame, complications: DataFrame,
+                    small_cohort: bool = False) -> DataFrame:
     """One row per cohort person with first dates, age in 365-day years and two flags.
 
     The last five inputs are extracts of the same cohort. Dates with nothing to take them
-    from are null; the flags never are.
+    from are null; the flags never are. All facts are stacked and summed up per person at once.
     """
-    def first(extract: DataFrame, date: str, name: str) -> DataFrame:
-        return extract.groupBy("person_id").agg(F.min(date).alias(name))
-
-    def having(extract: DataFrame, name: str) -> DataFrame:
-        return cohort_persons(extract).withColumn(name, F.lit(True))
-
-    births = restrict(person, cohort, "person_id").groupBy("person_id").agg(F.min(birth_date(
-        F.col("year_of_birth"), F.col("month_of_birth"), F.col("day_of_birth"))).alias("birth"))
-    parts = [births, first(relapses, "relapse_date", "first_relapse_date"),
-             first(treatments, "procedure_date", "first_treatment_date"),
-             first(deaths, "death_date", "death_date"),
-             having(prior_cancers, "prior_cancer"), having(complications, "complication")]
-    members = first(cohort, "condition_start_date", "first_diagnosis_date")
-    joined = reduce(lambda left, right: left.join(right, "person_id", "left"), parts, members)
+    births = restrict(person, cohort, "person_id", broadcast=small_cohort).select("person_id", birth_date(
+        F.col("year_of_birth"), F.col("month_of_birth"), F.col("day_of_birth")).alias("birth"))
+    dates = {"first_diagnosis_date": (cohort, "condition_start_date"), "birth": (births, "birth"),
+             "first_relapse_date": (relapses, "relapse_date"),
+             "first_treatment_date": (treatments, "procedure_date"), "death_date": (deaths, "death_date")}
+    flags = {"prior_cancer": prior_cancers, "complication": complications}
+    facts = [source.select("person_id", F.col(date).alias(name)) for name, (source, date) in dates.items()]
+    facts += [source.select("person_id", F.lit(True).alias(name)) for name, source in flags.items()]
+    people = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), facts).groupBy(
+        "person_id").agg(*[F.min(name).alias(name) for name in dates],
+                         *[F.coalesce(F.bool_or(name), F.lit(False)).alias(name) for name in flags])
     days = F.datediff("first_diagnosis_date", "birth")
-    return joined.select(
+    return people.select(
         "person_id", "first_diagnosis_date",
         F.floor(days / F.lit(int(DAYS_PER_YEAR))).cast("int").alias("age_at_diagnosis"),
-        "first_relapse_date", "first_treatment_date", "death_date",
-        *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("prior_cancer", "complication")])
+        "first_relapse_date", "first_treatment_date", "death_date", *flags)
 
 
-def overall_survival(cohort: DataFrame, death: DataFrame, visits: DataFrame) -> DataFrame:
-    """Kaplan-Meier curve from the first index date: one row per day on which someone died.
+def follow_up(cohort: DataFrame, death: DataFrame, visits: DataFrame, small_cohort: bool = False) -> DataFrame:
+    """(person_id, first_date, last_date, died): how long each member was under observation.
 
-    Members without a death date count as alive until their last visit; those with neither,
-    or with an end before their first index date, are left out. Persons are reduced to
-    counts per day before the curve is formed, so its one ordered pass sees days, not people.
+    Observation starts with the first index date and ends with the death, else with the last
+    visit. Members with neither, or with an end before the start, are left out.
     """
     persons = cohort_persons(cohort)
-    died = restrict(death, persons, "person_id").groupBy("person_id").agg(F.min("death_date").alias("died"))
-    seen = restrict(visits, persons, "person_id").groupBy("person_id").agg(
+    died = restrict(death, persons, "person_id", broadcast=small_cohort).groupBy("person_id").agg(
+        F.min("death_date").alias("died"))
+    seen = restrict(visits, persons, "person_id", broadcast=small_cohort).groupBy("person_id").agg(
         F.to_date(F.max("visit_start_datetime")).alias("seen"))
-    followed = (first_index_dates(cohort).join(died, "person_id", "left").join(seen, "person_id", "left")
-                .select(F.datediff(F.coalesce("died", "seen"), "first_date").alias("day"), "died"))
-    days = followed.where("day >= 0").groupBy("day").agg(
-        F.count("*").alias("ended"), F.count("died").alias("deaths"))
+    return (first_index_dates(cohort).join(died, "person_id", "left").join(seen, "person_id", "left")
+            .select("person_id", "first_date", F.coalesce("died", "seen").alias("last_date"),
+                    F.col("died").isNotNull().alias("died")).where("last_date >= first_date"))
+
+
+def overall_survival(followed: DataFrame) -> DataFrame:
+    """Kaplan-Meier curve of :func:`follow_up`: one row per day after the start on which someone died.
+
+    Persons are reduced to counts per day before the curve is formed, so its one ordered pass
+    sees days, not people.
+    """
+    days = followed.groupBy(F.datediff("last_date", "first_date").alias("day")).agg(
+        F.count("*").alias("ended"), F.count_if("died").alias("deaths"))
     from_here_on = Window.orderBy(F.desc("day"))
     at_risk = days.withColumn("at_risk", F.sum("ended").over(from_here_on)).where("deaths > 0")
     alive = F.product((F.col("at_risk") - F.col("deaths")) / F.col("at_risk"))
@@ -79,7 +85,7 @@ def overall_survival(cohort: DataFrame, death: DataFrame, visits: DataFrame) ->
 
 
 def labs_at_diagnosis(measurements: DataFrame, cohort: DataFrame, lab_codes: DataFrame,
-                      broadcast: bool | None = None) -> DataFrame:
+                      broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
     """Results of each listed lab on the day closest to each member's first index date.
 
     Of two equally close days the earlier counts. Results need a date and a value, as a
@@ -93,7 +99,7 @@ def labs_at_diagnosis(measurements: DataFrame, cohort: DataFrame, lab_codes: Dat
                .where("measurement_date is not null "
                       "and (value_as_number is not null or value_source_value is not null)")
                .join(codes, "measurement_source_concept_id", "left_semi")
-               .join(first_index_dates(cohort), "person_id")
+               .join(key_side(first_index_dates(cohort), "person_id", small_cohort), "person_id")
                .select("person_id", "measurement_source_concept_id", "measurement_date",
                        days.alias("days_from_diagnosis"), "value_as_number", "unit_source_value",
                        "value_source_value").distinct())
@@ -103,18 +109,26 @@ def labs_at_diagnosis(measurements: DataFrame, cohort: DataFrame, lab_codes: Dat
     return results.join(closest, [*lab, "days_from_diagnosis"]).select(results.columns)
 
 
-def relative_timeline(tables: dict[str, DataFrame], cohort: DataFrame, secret: str) -> DataFrame:
+def dated_events(tables: dict[str, DataFrame]) -> DataFrame:
+    """(person_id, event, concept_id, date) of all dated records of the tables in :data:`TIMELINE_EVENTS`."""
+    return reduce(DataFrame.unionByName, [
+        tables[table].select("person_id", F.lit(event).alias("event"),
+                             (F.col(concept) if concept else F.lit(None)).cast("bigint").alias("concept_id"),
+                             F.to_date(date).alias("date"))
+        for table, (event, concept, date) in TIMELINE_EVENTS.items() if table in tables]).where("date is not null")
+
+
+def relative_timeline(tables: dict[str, DataFrame], cohort: DataFrame, secret: str,
+                      small_cohort: bool = False) -> DataFrame:
     """Everything recorded for cohort members, by pseudonym and days since the first index date.
 
     ``tables`` holds those named in :data:`TIMELINE_EVENTS`. Records without a date, and
     persons without an index date, are left out. Distinct rows; no id, date or text remains.
     """
-    events = reduce(DataFrame.unionByName, [
-        tables[table].select("person_id", F.lit(event).alias("event"),
-                             (F.col(concept) if concept else F.lit(None)).cast("bigint").alias("concept_id"),
-                             F.to_date(date).alias("date"))
-        for table, (event, concept, date) in TIMELINE_EVENTS.items()])
-    placed = (events.where("date is not null").join(first_index_dates(cohort), "person_id")
+    first = key_side(first_index_dates(cohort), "person_id", small_cohort)
+    # Each table meets the cohort before they are stacked, so that members' keys can thin it out.
+    placed = (reduce(DataFrame.unionByName, [
+        dated_events({name: table}).join(first, "person_id") for name, table in tables.items()])
               .select("person_id", "event", "concept_id", F.datediff("date", "first_date").alias("day"))
               .distinct())
     return placed.select(pseudonym(F.col("person_id"), "person", secret).alias("person_key"),
@@ -122,14 +136,14 @@ def relative_timeline(tables: dict[str, DataFrame], cohort: DataFrame, secret: s
 
 
 def zip_release_check(person: DataFrame, address: DataFrame, cohort: DataFrame,
-                      most_digits: int = 5) -> DataFrame:
+                      most_digits: int = 5, small_cohort: bool = False) -> DataFrame:
     """For each number of released zip digits, how many members their profile singles out.
 
     A profile is the shortened zip with gender, year of birth, race and ethnicity. An empty
     cohort gives zeros and a null smallest profile.
     """
     traits = ["gender_concept_id", "year_of_birth", "race_concept_id", "ethnicity_concept_id"]
-    members = restrict(person, cohort, "person_id").groupBy("person_id").agg(
+    members = restrict(person, cohort, "person_id", broadcast=small_cohort).groupBy("person_id").agg(
         F.min(F.struct("location_id", *traits)).alias("member")).select("member.*")
     zips = address.groupBy("location_id").agg(F.min("zip").alias("zip"))
     digits = F.explode(F.sequence(F.lit(0), F.lit(most_digits))).alias("digits")

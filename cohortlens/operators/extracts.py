@@ -16,7 +16,7 @@ from cohortlens.functions.text import contains_ignore_case
 from cohortlens.operators.cohort import (
     coded_conditions, cohort_persons, first_index_dates, index_visits, rows_per_person)
 from cohortlens.operators.relational import (
-    small_side, dedupe_hidden_key, null_column, on_or_after_first, restrict,
+    small_side, dedupe_hidden_key, key_side, null_column, on_or_after_first, restrict,
     union_positional, with_parameter)
 from cohortlens.sources.schemas import (
     COHORT_COLUMNS, DEATH_COLUMNS, DEMOGRAPHIC_COLUMNS, RELAPSE_COLUMNS, VISIT_COLUMNS,
@@ -88,8 +88,7 @@ def extract_comorbidities(conditions: DataFrame, cohort: DataFrame,
     """
     columns = conditions.columns
     counts = rows_per_person(cohort)
-    counted = conditions.join(F.broadcast(counts) if small_cohort else counts, "person_id",
-                              "inner")
+    counted = conditions.join(key_side(counts, "person_id", small_cohort), "person_id", "inner")
     parts = F.sequence(F.lit(1).cast("bigint"), F.col("cohort_rows"), F.lit(COPIES_AT_ONCE).cast("bigint"))
     dealt = counted.withColumn("_from", F.explode(parts)).repartition("condition_occurrence_id", "_from")
     copies = F.least(F.col("cohort_rows") - F.col("_from") + 1, F.lit(COPIES_AT_ONCE)).cast("int")
@@ -255,7 +254,8 @@ def treatments_with_kind(procedures: DataFrame, observations: DataFrame,
 
 def comorbidities_at_diagnosis(conditions: DataFrame, cohort: DataFrame,
                                index_codes: DataFrame,
-                               broadcast: bool | None = None) -> DataFrame:
+                               broadcast: bool | None = None,
+                               small_cohort: bool = False) -> DataFrame:
     """Distinct non-index conditions active on each cohort person's first index date.
 
     Active means started on or before that date and not ended before it (NULL end is
@@ -263,7 +263,7 @@ def comorbidities_at_diagnosis(conditions: DataFrame, cohort: DataFrame,
     """
     columns = conditions.columns
     first = first_index_dates(cohort)
-    active = (conditions.join(first, "person_id", "inner")
+    active = (conditions.join(key_side(first, "person_id", small_cohort), "person_id", "inner")
               .where((F.col("condition_start_date") <= F.col("first_date"))
                      & (F.col("condition_end_date").isNull()
                         | (F.col("condition_end_date") >= F.col("first_date")))))
@@ -275,11 +275,13 @@ def comorbidities_at_diagnosis(conditions: DataFrame, cohort: DataFrame,
     return unlisted.select(*columns).distinct()
 
 
-def before_first_index(diagnoses: DataFrame, cohort: DataFrame) -> DataFrame:
+def before_first_index(diagnoses: DataFrame, cohort: DataFrame,
+                       small_cohort: bool = False) -> DataFrame:
     """Rows of a diagnosis extract dated strictly before the person's first index date.
 
     Multiplicity is kept; NULL start dates are excluded.
     """
-    joined = diagnoses.join(first_index_dates(cohort), "person_id", "inner")
+    joined = diagnoses.join(key_side(first_index_dates(cohort), "person_id", small_cohort),
+                            "person_id", "inner")
     return (joined.where(F.col("condition_start_date") < F.col("first_date"))
             .select(*COHORT_COLUMNS))

@@ -56,6 +56,20 @@ def project_star(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return joined.select("l.*")
 
 
+def key_side(keys: DataFrame, key: str, broadcast: bool = False) -> DataFrame:
+    """The side of a join that holds the persons or visits of a cohort, one row for each.
+
+    ``broadcast=True`` (a proven bound on its size) broadcasts it. Otherwise both sides are
+    shuffled, and Spark may drop event rows before that by a Bloom filter of the keys. It does so
+    only for a side with a comparison in it, so this adds one that every non-null id passes.
+    """
+    if broadcast:
+        return F.broadcast(keys)
+    if isinstance(keys.schema[key].dataType, T.LongType):
+        return keys.where(F.col(key) >= F.lit(-2 ** 63))
+    return keys
+
+
 def restrict(df: DataFrame, keys: DataFrame, on: str | list[str],
              key_column: str | None = None, broadcast: bool = False) -> DataFrame:
     """Rows of ``df`` whose key is among ``keys``; NULL keys never match.
@@ -72,7 +86,7 @@ def restrict(df: DataFrame, keys: DataFrame, on: str | list[str],
     cols = [on] if isinstance(on, str) else list(on)
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
     keys = keys.select(*cols).where(present).distinct()
-    return df.join(F.broadcast(keys) if broadcast else keys, cols, "inner").select(*df.columns)
+    return df.join(key_side(keys, cols[0], broadcast), cols, "inner").select(*df.columns)
 
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -155,6 +169,5 @@ def on_or_after_first(events: DataFrame, first_dates: DataFrame, date_column: st
     after any of a person's dates is the same as being on or after the earliest, so
     the range join becomes an equi-join on person plus a filter.
     """
-    side = F.broadcast(first_dates) if broadcast else first_dates
-    joined = events.join(side, "person_id", "inner")
+    joined = events.join(key_side(first_dates, "person_id", broadcast), "person_id", "inner")
     return joined.where(F.col(date_column) >= F.col("first_date")).select(*events.columns)

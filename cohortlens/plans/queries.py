@@ -18,12 +18,12 @@ from cohortlens.functions import dates
 from cohortlens.functions.text import contains_ignore_case, norm_text, text_equals, text_in
 from cohortlens.operators import analysis, codesets, cohort as cohort_ops, extracts, links, privacy
 from cohortlens.operators.relational import (
-    dedupe_rows, null_column, on_or_after_first, project_star as star_join, restrict,
+    dedupe_rows, keys_fit_broadcast, null_column, on_or_after_first, project_star as star_join, restrict,
     small_side, union_distinct, union_positional, with_parameter)
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import (
     CodeSets, StudyStopped, quarantine_birth_dates, quarantine_unresolved_codes, release_study,
-    resolve_study_codes, run_study)
+    resolve_study_codes, run_study, tag_diagnoses)
 from cohortlens.session import (
     ensure_shuffle_partitions, ensure_skew_handling, new_run_dir, shared_work_dir)
 from cohortlens.sources import sinks, tables as src
@@ -50,6 +50,7 @@ class _Request:
         self._tables: dict[str, DataFrame] = {}
         self._codes: CodeSets | None = None
         self._cohort: DataFrame | None = None
+        self._small: bool | None = None
 
     def t(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -77,6 +78,14 @@ class _Request:
                 REQUEST.as_of, REQUEST.min_age, REQUEST.on_bad_birth, self.codes.broadcast).checkpoint()
         return self._cohort
 
+    @property
+    def small(self) -> bool:
+        """Whether persons, visits and dates taken from the cohort may be broadcast."""
+        if self._small is None:
+            self._small = keys_fit_broadcast(self.cohort.count(), REQUEST.max_broadcast_rows,
+                                             REQUEST.max_broadcast_bytes)
+        return self._small
+
 
 def _person_dates(r: _Request) -> DataFrame:
     p = r.t("person")
@@ -162,21 +171,20 @@ def extract_relapses(spark: SparkSession, root: str) -> DataFrame:
     r = _Request(spark, root)
     return extracts.extract_relapses(r.t("condition_occurrence"),
                                      r.cohort, r.codes.index,
-                                     REQUEST.relapse_keyword, r.codes.broadcast)
+                                     REQUEST.relapse_keyword, r.codes.broadcast, r.small)
 
 
 def extract_comorbidities(spark: SparkSession, root: str) -> DataFrame:
     """Every condition of every cohort member, once per cohort row of that member."""
     r = _Request(spark, root)
-    return extracts.extract_comorbidities(r.t("condition_occurrence"),
-                                          r.cohort)
+    return extracts.extract_comorbidities(r.t("condition_occurrence"), r.cohort, r.small)
 
 
 def extract_cancers(spark: SparkSession, root: str) -> DataFrame:
     """Cohort members' diagnoses from the cancer code set, at any date."""
     r = _Request(spark, root)
     return extracts.extract_code_set_diagnoses(r.t("condition_occurrence"),
-                                               r.cohort, r.codes.cancer, r.codes.broadcast)
+                                               r.cohort, r.codes.cancer, r.codes.broadcast, r.small)
 
 
 def extract_complications(spark: SparkSession, root: str) -> DataFrame:
@@ -184,13 +192,13 @@ def extract_complications(spark: SparkSession, root: str) -> DataFrame:
     r = _Request(spark, root)
     return extracts.extract_code_set_diagnoses(
         r.t("condition_occurrence"), r.cohort,
-        r.codes.complication, r.codes.broadcast)
+        r.codes.complication, r.codes.broadcast, r.small)
 
 
 def extract_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Distinct death dates of cohort members."""
     r = _Request(spark, root)
-    return extracts.extract_deaths(r.t("death"), r.cohort)
+    return extracts.extract_deaths(r.t("death"), r.cohort, r.small)
 
 
 def extract_demographics(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +206,7 @@ def extract_demographics(spark: SparkSession, root: str) -> DataFrame:
     r = _Request(spark, root)
     return extracts.extract_demographics(
         r.t("person"), r.t("payer_plan_period"),
-        r.t("address"), r.cohort)
+        r.t("address"), r.cohort, r.small)
 
 
 def extract_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +214,7 @@ def extract_visits(spark: SparkSession, root: str) -> DataFrame:
     r = _Request(spark, root)
     return extracts.extract_visits(r.t("visit_occurrence"), r.cohort,
                                    r.codes.visit_types, REQUEST.care_site,
-                                   broadcast=r.codes.broadcast)
+                                   broadcast=r.codes.broadcast, small_cohort=r.small)
 
 
 def extract_visits_by_person(spark: SparkSession, root: str) -> DataFrame:
@@ -214,27 +222,28 @@ def extract_visits_by_person(spark: SparkSession, root: str) -> DataFrame:
     r = _Request(spark, root)
     return extracts.extract_visits(r.t("visit_occurrence"), r.cohort,
                                    r.codes.visit_types, REQUEST.care_site,
-                                   by="person", broadcast=r.codes.broadcast)
+                                   by="person", broadcast=r.codes.broadcast, small_cohort=r.small)
 
 
 def extract_medications(spark: SparkSession, root: str) -> DataFrame:
     """Every medication record on a visit of the visits extract."""
     r = _Request(spark, root)
     visits = extracts.extract_visits(r.t("visit_occurrence"), r.cohort, r.codes.visit_types,
-                                     REQUEST.care_site, broadcast=r.codes.broadcast)
-    return extracts.extract_medications(r.t("drug_exposure"), visits)
+                                     REQUEST.care_site, broadcast=r.codes.broadcast, small_cohort=r.small)
+    # A visit id may come with several rows, but never with more ids than the cohort has.
+    return extracts.extract_medications(r.t("drug_exposure"), visits, r.small)
 
 
 def extract_labs(spark: SparkSession, root: str) -> DataFrame:
     """Listed lab results recorded on an index visit of any type."""
     r = _Request(spark, root)
     return extracts.extract_labs(r.t("measurement"), r.cohort,
-                                 r.codes.lab, r.codes.broadcast)
+                                 r.codes.lab, r.codes.broadcast, r.small)
 
 
 def _treatments(r: _Request, kind: str, table: str, distinct: bool = True) -> DataFrame:
     return extracts.extract_treatments(r.t(table), kind, r.cohort, r.codes.treatment,
-                                       distinct, r.codes.broadcast)
+                                       distinct, r.codes.broadcast, r.small)
 
 
 def treatments_procedure(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +280,7 @@ def comorbidities_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-index conditions active on each member's first index date."""
     r = _Request(spark, root)
     return extracts.comorbidities_at_diagnosis(r.t("condition_occurrence"),
-                                               r.cohort, r.codes.index, r.codes.broadcast)
+                                               r.cohort, r.codes.index, r.codes.broadcast, r.small)
 
 
 def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
@@ -284,8 +293,8 @@ def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
 
 def _prior_cancers(r: _Request) -> DataFrame:
     cancers = extracts.extract_code_set_diagnoses(
-        r.t("condition_occurrence"), r.cohort, r.codes.cancer, r.codes.broadcast)
-    return extracts.before_first_index(cancers, r.cohort)
+        r.t("condition_occurrence"), r.cohort, r.codes.cancer, r.codes.broadcast, r.small)
+    return extracts.before_first_index(cancers, r.cohort, r.small)
 
 
 def cancers_before_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -298,36 +307,45 @@ def cancers_before_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 def patient_summary(spark: SparkSession, root: str) -> DataFrame:
     """First dates, age and flags of each cohort member, from the extracts."""
     r = _Request(spark, root)
-    conditions, wide = r.t("condition_occurrence"), r.codes.broadcast
+    coded = tag_diagnoses(r.t("condition_occurrence"), r.codes, REQUEST).checkpoint()
+
+    def of_set(tag: str) -> DataFrame:
+        return restrict(coded.where(F.col("code_set") == tag), r.cohort, "person_id", broadcast=r.small)
+
     return analysis.patient_summary(
-        r.t("person"), r.cohort,
-        extracts.extract_relapses(conditions, r.cohort, r.codes.index, REQUEST.relapse_keyword, wide),
-        _all_treatments(r), extracts.extract_deaths(r.t("death"), r.cohort), _prior_cancers(r),
-        extracts.extract_code_set_diagnoses(conditions, r.cohort, r.codes.complication, wide))
+        r.t("person"), r.cohort, of_set("relapse").withColumnRenamed("condition_start_date", "relapse_date"),
+        _all_treatments(r), extracts.extract_deaths(r.t("death"), r.cohort, r.small),
+        extracts.before_first_index(of_set("cancer"), r.cohort, r.small), of_set("complication"), r.small)
+
+
+def _followed(r: _Request) -> DataFrame:
+    return analysis.follow_up(r.cohort, r.t("death"), r.t("visit_occurrence"), r.small)
 
 
 def overall_survival(spark: SparkSession, root: str) -> DataFrame:
     """Survival of the cohort from the first diagnosis on, by day."""
     r = _Request(spark, root)
-    return analysis.overall_survival(r.cohort, r.t("death"), r.t("visit_occurrence"))
+    return analysis.overall_survival(_followed(r))
 
 
 def labs_at_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Each member's results of each listed lab closest to the first diagnosis."""
     r = _Request(spark, root)
-    return analysis.labs_at_diagnosis(r.t("measurement"), r.cohort, r.codes.lab, r.codes.broadcast)
+    return analysis.labs_at_diagnosis(r.t("measurement"), r.cohort, r.codes.lab, r.codes.broadcast,
+                                      r.small)
 
 
 def relative_timeline(spark: SparkSession, root: str) -> DataFrame:
     """All records of cohort members by pseudonym and days since the first diagnosis."""
     r = _Request(spark, root)
-    return analysis.relative_timeline(r.tables(*analysis.TIMELINE_EVENTS), r.cohort, MASK_SECRET)
+    return analysis.relative_timeline(r.tables(*analysis.TIMELINE_EVENTS), r.cohort, MASK_SECRET,
+                                      r.small)
 
 
 def zip_release_check(spark: SparkSession, root: str) -> DataFrame:
     """How many members each number of zip digits in a release would single out."""
     r = _Request(spark, root)
-    return analysis.zip_release_check(r.t("person"), r.t("address"), r.cohort)
+    return analysis.zip_release_check(r.t("person"), r.t("address"), r.cohort, small_cohort=r.small)
 
 
 # --- whole request ------------------------------------------------------------------
@@ -567,7 +585,7 @@ def join_semi_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Drug records of cohort persons, each record once."""
     r = _Request(spark, root)
     drugs = r.t("drug_exposure")
-    return (restrict(drugs, cohort_ops.cohort_persons(r.cohort), "person_id")
+    return (restrict(drugs, cohort_ops.cohort_persons(r.cohort), "person_id", broadcast=r.small)
             .select("drug_exposure_id", "person_id", "drug_exposure_start_date").distinct())
 
 
@@ -577,7 +595,7 @@ def join_on_or_after(spark: SparkSession, root: str) -> DataFrame:
     p = r.t("procedure_occurrence").select(
         "procedure_occurrence_id", "person_id", "procedure_date")
     first = cohort_ops.first_index_dates(r.cohort)
-    return on_or_after_first(p, first, "procedure_date").distinct()
+    return on_or_after_first(p, first, "procedure_date", r.small).distinct()
 
 
 # --- scalar functions, one row per person --------------------------------------------

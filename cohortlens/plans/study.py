@@ -15,7 +15,9 @@ import threading
 from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,16 @@ from cohortlens.operators.relational import (
     all_fit_broadcast, dedupe_hidden_key, keys_fit_broadcast, restrict, small_side)
 from cohortlens.plans.config import StudyConfig
 from cohortlens.session import ensure_shuffle_partitions, ensure_skew_handling, shared_work_dir
-from cohortlens.sources.schemas import COHORT_COLUMNS
+from cohortlens.sources.schemas import COHORT_COLUMNS, column_names
 from cohortlens.sources.sinks import (
     claim_folder, materialize_stage, read_markers, write_verified, written_report)
 
 EXTRACTS = ("index_codes", "cohort", "relapses", "comorbidities", "cancers", "deaths",
             "complications", "demographics", "visits", "medications", "labs", "treatments")
 
+# Extracts that keep all columns of an input table, and those of them that a release may hold.
+PASSED_ON = {"comorbidities": column_names("condition_occurrence")}
+
 
 class StudyStopped(RuntimeError):
     """Raised by a progress callback to stop a run part-way."""
@@ -119,17 +124,24 @@ def tag_diagnoses(conditions: DataFrame, codes: CodeSets, config: StudyConfig) -
             .drop("condition_source_concept_id"))
 
 
+def _input_files(table: DataFrame) -> DataFrame:
+    """One row for each file that ``table`` reads rows from, with a hash of its path, size and time of change."""
+    try:
+        seen = table.select(*[f"_metadata.file_{part}" for part in ("path", "size", "modification_time")])
+    except AnalysisException:     # a table made of several, or of rows in memory, doesn't say where rows come from
+        files = table.inputFiles()
+        seen = (table.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+                if files else table.sparkSession.range(0))
+    return seen.select(F.xxhash64("*").alias("file")).distinct()
+
+
 def _input_identity(tables: dict[str, DataFrame]) -> str:
-    """Digest of every input file's path, length and time of change; contents are not read."""
-    digest = hashlib.sha256()
-    for name in sorted(tables):
-        files = tables[name].inputFiles()
-        digest.update(f"{name}:{len(files)}:".encode())
-        if files:
-            listed = (tables[name].sparkSession.read.format("binaryFile").load(files)
-                      .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
-            digest.update(str(listed.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]).encode())
-    return digest.hexdigest()[:16]
+    """Digest of all input files. Tasks report and count them; no data column is read."""
+    counted = [_input_files(table).agg(
+        F.lit(name).alias("name"), F.count("*").alias("files"),
+        F.sum(F.col("file").cast("decimal(38,0)")).alias("sum")) for name, table in sorted(tables.items())]
+    rows = reduce(DataFrame.unionByName, counted).orderBy("name").collect()
+    return hashlib.sha256(repr([tuple(row) for row in rows]).encode()).hexdigest()[:16]
 
 
 class StudyRun:
@@ -334,7 +346,8 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
 
     Reads the raw extract folders of :func:`run_study` and writes the release into a
     separate folder; no raw id is written there. Ids of treatments are masked as those of the
-    table that they come from, so a drug has one pseudonym in all extracts. A run with an
+    table that they come from, so a drug has one pseudonym in all extracts. Columns that a site
+    added to its tables stay behind, whatever they are called. A run with an
     extract that is missing or comes from other inputs than the rest is refused.
     """
     markers = read_markers(spark, raw_dir)
@@ -350,7 +363,8 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
             masked = mask_all_ids(raw, secret, ID_KINDS | {"procedure_occurrence_id": F.col("kind")}
                                   ).drop("kind")
         else:
-            masked = mask_all_ids(spark.read.parquet(f"{raw_dir}/{name}"), secret)
+            raw = spark.read.parquet(f"{raw_dir}/{name}")
+            masked = mask_all_ids(raw.select(*PASSED_ON.get(name, raw.columns)), secret)
         if "zip" in masked.columns:
             masked = generalize_zip(masked, "zip", zip_digits)
         write_verified(masked, f"{release_dir}/{name}", name, owned=True)

@@ -30,6 +30,9 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": ("true", "true"),
     "spark.sql.adaptive.skewJoin.enabled": ("true", "true"),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": ("false", "true"),
+    # Cohorts too large to broadcast still thin out event tables through a Bloom filter of
+    # at most a few megabytes, however many keys it is made from.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": ("10MB", "10GB"),
 }
 
 

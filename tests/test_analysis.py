@@ -42,7 +42,7 @@ def test_survival_steps_down_where_members_die(spark):
         visit(1, 3, 9001, D(2020, 1, 21)), visit(2, 4, 9001, D(2020, 1, 11)), visit(3, 1, 9001, D(2021, 1, 1))])
     # Day 10: persons 1 to 4 are at risk and 1 dies. Day 30: only person 2 is left, and dies.
     # Person 5 died before the start, and nothing is known of person 6.
-    got = analysis.overall_survival(cohort, deaths, visits).collect()
+    got = analysis.overall_survival(analysis.follow_up(cohort, deaths, visits)).collect()
     assert sorted(map(tuple, got)) == [(10, 4, 1, 0.75), (30, 1, 1, 0.0)]
 
 

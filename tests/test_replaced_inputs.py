@@ -20,7 +20,9 @@ from tests.tiny import D
 @pytest.fixture
 def folder(data_dir, tmp_path):
     """A copy of the smallest tables that a test may change."""
-    return shutil.copytree(data_dir / "sf0.001", tmp_path / "tables", copy_function=shutil.copyfile)
+    copy = shutil.copytree(data_dir / "sf0.001", tmp_path / "tables", copy_function=shutil.copyfile)
+    copy.chmod(0o755)
+    return copy
 
 
 def test_a_replaced_code_list_is_seen_in_one_session(spark, folder):
@@ -41,6 +43,7 @@ def test_the_stream_reads_a_folder_of_part_files(spark, data_dir, tmp_path, monk
         return None if "condition_occurrence" in source else shutil.copyfile(source, target)
 
     folder = shutil.copytree(data_dir / "sf0.001", tmp_path / "parts", copy_function=unchanged)
+    folder.chmod(0o755)     # copytree also copies that the given folder is read-only
     spark.read.parquet(str(data_dir / "sf0.001" / "condition_occurrence.parquet")).repartition(3).write.parquet(
         str(folder / "condition_occurrence.parquet"))
     want = sorted(map(str, q.cohort_adult_diagnosis(spark, str(folder)).collect()))
