@@ -84,6 +84,37 @@ def overall_survival(followed: DataFrame) -> DataFrame:
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("survival"))
 
 
+def complication_incidence(followed: DataFrame, conditions: DataFrame, complication_codes: DataFrame,
+                           broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
+    """How often each listed complication newly arises in the persons of :func:`follow_up`.
+
+    A complication is a concept code. At risk are persons who don't have it on or before their
+    first day; cases get it later, while under observation, and count until then. The rate is
+    cases per 1,000 years of 365 days, null without any time. Complications without cases have a row.
+
+    Only persons who have a complication are looked at for it; all others count as a total.
+    """
+    codes = complication_codes.select(F.col("concept_id").alias("condition_source_concept_id"),
+                                      "concept_code").distinct()
+    days = F.datediff("last_date", "first_date")
+    everyone = followed.agg(F.count("*"), F.coalesce(F.sum(days), F.lit(0))).first()
+    had = (conditions.where("condition_start_date is not null")
+           .join(small_side(codes, broadcast), "condition_source_concept_id")
+           .join(key_side(followed, "person_id", small_cohort), "person_id")
+           .groupBy("person_id", "concept_code", "first_date", "last_date")
+           .agg(F.min("condition_start_date").alias("since")))
+    before, case = F.col("since") <= F.col("first_date"), F.col("since").between(
+        F.date_add("first_date", 1), F.col("last_date"))
+    counted = had.groupBy("concept_code").agg(
+        F.count_if(before).alias("prevalent"), F.count_if(case).alias("cases"),
+        F.sum(F.when(before, days).when(case, F.datediff("last_date", "since")).otherwise(0)).alias("not_at_risk"))
+    result = codes.select("concept_code").distinct().join(counted, "concept_code", "left").fillna(0)
+    person_days = F.lit(everyone[1]) - F.col("not_at_risk")
+    return result.select(
+        "concept_code", (F.lit(everyone[0]) - F.col("prevalent")).alias("at_risk"), "cases",
+        person_days.alias("person_days"), F.try_divide(F.col("cases") * F.lit(365_000.0), person_days).alias("rate"))
+
+
 def labs_at_diagnosis(measurements: DataFrame, cohort: DataFrame, lab_codes: DataFrame,
                       broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
     """Results of each listed lab on the day closest to each member's first index date.
@@ -135,6 +166,15 @@ def relative_timeline(tables: dict[str, DataFrame], cohort: DataFrame, secret: s
                          "event", "concept_id", "day")
 
 
+def members_with_zip(person: DataFrame, address: DataFrame, cohort: DataFrame, traits: list[str],
+                     small_cohort: bool = False) -> DataFrame:
+    """One row per cohort person with the ``traits`` of their record and the zip of their address."""
+    members = restrict(person, cohort, "person_id", broadcast=small_cohort).groupBy("person_id").agg(
+        F.min(F.struct("location_id", *traits)).alias("member")).select("person_id", "member.*")
+    zips = address.groupBy("location_id").agg(F.min("zip").alias("zip"))
+    return members.join(zips, "location_id", "left").drop("location_id")
+
+
 def zip_release_check(person: DataFrame, address: DataFrame, cohort: DataFrame,
                       most_digits: int = 5, small_cohort: bool = False) -> DataFrame:
     """For each number of released zip digits, how many members their profile singles out.
@@ -143,11 +183,9 @@ def zip_release_check(person: DataFrame, address: DataFrame, cohort: DataFrame,
     cohort gives zeros and a null smallest profile.
     """
     traits = ["gender_concept_id", "year_of_birth", "race_concept_id", "ethnicity_concept_id"]
-    members = restrict(person, cohort, "person_id", broadcast=small_cohort).groupBy("person_id").agg(
-        F.min(F.struct("location_id", *traits)).alias("member")).select("member.*")
-    zips = address.groupBy("location_id").agg(F.min("zip").alias("zip"))
+    members = members_with_zip(person, address, cohort, traits, small_cohort)
     digits = F.explode(F.sequence(F.lit(0), F.lit(most_digits))).alias("digits")
-    profiles = (members.join(zips, "location_id", "left").select("zip", *traits, digits)
+    profiles = (members.select("zip", *traits, digits)
                 .groupBy("digits", F.when(F.col("digits") > 0, F.substring(
                     F.col("zip"), F.lit(1), F.col("digits"))).alias("part"), *traits)
                 .agg(F.count("*").alias("persons")))

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import age_at_least, birth_date, birth_problem
-from cohortlens.operators.relational import dedupe_hidden_key, restrict, small_side
+from cohortlens.functions.text import norm_text, text_equals
+from cohortlens.operators.relational import dedupe_hidden_key, fits_broadcast, restrict, small_side
 from cohortlens.sources.schemas import COHORT_COLUMNS
 
 
@@ -74,6 +76,47 @@ def cohort_adult_diagnosis(conditions: DataFrame, person: DataFrame, index_codes
     return dedupe_hidden_key(adults, COHORT_COLUMNS, "concept_code")
 
 
+def missed_diagnoses(conditions: DataFrame, person: DataFrame, concept: DataFrame, listed: DataFrame,
+                     rules: dict[str, tuple[str, ...]], index_codes: DataFrame, cohort: DataFrame,
+                     as_of: dt.date, min_age: Decimal | int | float = 18, small_cohort: bool = False) -> DataFrame:
+    """Index diagnoses of adults that :func:`cohort_adult_diagnosis` overlooks, and why.
+
+    Codes are alike if equal without spaces, dots and case. The reason is ``listed code`` for a
+    concept that isn't in ``index_codes`` though its code is like a listed one of a type that
+    searches its vocabulary, and ``no link`` for a record that names no concept but whose source
+    value is like a listed code of any type in ``rules``. Distinct rows; ``new_member`` says
+    that the person isn't in the cohort.
+    """
+    def alike(code: Column) -> Column:
+        plain = F.upper(F.translate(code, " .", ""))
+        return F.when(plain != "", plain)
+
+    codes = reduce(DataFrame.unionByName, [
+        listed.where(text_equals(F.col("code_type"), kind)).select(
+            alike(F.col("code")).alias("like"), F.explode(F.array(*map(F.lit, vocabularies))).alias("vocabulary"))
+        for kind, vocabularies in rules.items()]).where("like is not null").distinct()
+    ids = index_codes.select("concept_id").distinct()
+    misspelt = concept.where("concept_id <> 0").join(
+        F.broadcast(codes) if fits_broadcast(codes) else codes,
+        (alike(concept["concept_code"]) == codes["like"])
+        & (norm_text(concept["vocabulary_id"]) == norm_text(codes["vocabulary"])), "left_semi").join(
+        ids, "concept_id", "left_anti").select(F.col("concept_id").alias("condition_source_concept_id")).distinct()
+    rows = conditions.select("person_id", "condition_start_date", "condition_source_value",
+                             "condition_source_concept_id")
+    coded = rows.join(small_side(misspelt), "condition_source_concept_id", "left_semi").withColumn(
+        "reason", F.lit("listed code"))
+    # Few records look like a listed code, so only those are searched for in the vocabulary.
+    spelt = small_side(codes.select("like").distinct())
+    unlinked = rows.withColumn("like", alike(F.col("condition_source_value"))).join(spelt, "like", "left_semi").drop(
+        "like").join(concept.where("concept_id <> 0").select(F.col("concept_id").alias("condition_source_concept_id")),
+                     "condition_source_concept_id", "left_anti").withColumn("reason", F.lit("no link"))
+    missed = restrict(coded.unionByName(unlinked), adult_persons(person, as_of, min_age), "person_id").drop(
+        "condition_source_concept_id").distinct()
+    members = cohort_persons(cohort).withColumn("member", F.lit(True))
+    return missed.join(F.broadcast(members) if small_cohort else members, "person_id", "left").select(
+        *missed.columns, F.col("member").isNull().alias("new_member"))
+
+
 def cohort_persons(cohort: DataFrame) -> DataFrame:
     """Distinct person ids of the cohort."""
     return cohort.select("person_id").distinct()

@@ -202,6 +202,18 @@ TREATMENT_SOURCES: dict[str, tuple[str, str, str, str, str | None, str, str]] =
 }
 
 
+def listed_treatments(events: DataFrame, kind: str, cohort: DataFrame, treatment_codes: DataFrame,
+                      broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
+    """Rows of an event table that :func:`extract_treatments` takes, with all columns and the vocabulary."""
+    _, _, date, _, _, _, source = TREATMENT_SOURCES[kind]
+    codes = small_side(
+        treatment_codes.where(F.col("concept_id").isNotNull())
+        .select(F.col("concept_id").alias(source), "vocabulary_id").distinct(),
+        broadcast)
+    listed = events.join(codes, source, "inner")
+    return on_or_after_first(listed, first_index_dates(cohort), date, small_cohort)
+
+
 def extract_treatments(events: DataFrame, kind: str, cohort: DataFrame,
                        treatment_codes: DataFrame, distinct: bool = True,
                        broadcast: bool | None = None, small_cohort: bool = False) -> DataFrame:
@@ -212,12 +224,7 @@ def extract_treatments(events: DataFrame, kind: str, cohort: DataFrame,
     get a NULL double quantity. NULL dates and source concepts never qualify.
     """
     ident, concept, date, typ, quantity, value, source = TREATMENT_SOURCES[kind]
-    codes = small_side(
-        treatment_codes.where(F.col("concept_id").isNotNull())
-        .select(F.col("concept_id").alias(source), "vocabulary_id").distinct(),
-        broadcast)
-    listed = events.join(codes, source, "inner")
-    dated = on_or_after_first(listed, first_index_dates(cohort), date, small_cohort)
+    dated = listed_treatments(events, kind, cohort, treatment_codes, broadcast, small_cohort)
     qty = F.col(quantity) if quantity else null_column("quantity", "double")
     out = dated.select(ident, "person_id", concept, date, typ, qty.alias("quantity"),
                        "visit_occurrence_id", value, "vocabulary_id", source)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import dates
 from cohortlens.functions.text import contains_ignore_case, norm_text, text_equals, text_in
-from cohortlens.operators import analysis, codesets, cohort as cohort_ops, extracts, links, privacy
+from cohortlens.operators import (
+    analysis, anonymity, codesets, cohort as cohort_ops, episodes, extracts, links, privacy)
 from cohortlens.operators.relational import (
     dedupe_rows, keys_fit_broadcast, null_column, on_or_after_first, project_star as star_join, restrict,
     small_side, union_distinct, union_positional, with_parameter)
@@ -34,6 +35,8 @@ REQUEST = StudyConfig(care_site="SITE_A", as_of=dt.date(2026, 7, 1), min_age=18,
                       relapse_keyword="relapse")
 MASK_SECRET = "k0"
 ZIP_DIGITS = 3
+LONGEST_BREAK = 30     # days between treatments of one episode
+LEAST_ALIKE = 5        # members who share a released profile
 PROCEDURE_CUT = dt.date(2020, 1, 1)
 
 
@@ -348,6 +351,46 @@ def zip_release_check(spark: SparkSession, root: str) -> DataFrame:
     return analysis.zip_release_check(r.t("person"), r.t("address"), r.cohort, small_cohort=r.small)
 
 
+def treatment_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Members' listed treatments joined into courses of therapy."""
+    r = _Request(spark, root)
+    events = {"procedure": r.t("procedure_occurrence"), "observation": r.t("observation"),
+              "drug": r.t("drug_exposure")}
+    return episodes.treatment_episodes(events, r.cohort, r.codes.treatment, LONGEST_BREAK, r.codes.broadcast, r.small)
+
+
+def complication_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """How often each listed complication newly arises in members after diagnosis."""
+    r = _Request(spark, root)
+    return analysis.complication_incidence(_followed(r), r.t("condition_occurrence"), r.codes.complication,
+                                           r.codes.broadcast, r.small)
+
+
+def k_anonymous_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Members' demographics as released so that each looks like several others.
+
+    Members who can't be released are listed by id in a folder of their own.
+    """
+    r = _Request(spark, root)
+    members = anonymity.k_anonymous_demographics(
+        r.t("person"), r.t("address"), r.cohort, LEAST_ALIKE, r.small).checkpoint()
+    out = new_run_dir(spark, "k-anonymous")
+    released = privacy.mask_ids(members.where("released").drop("released"), {"person_id": "person"}, MASK_SECRET,
+                                rename={"person_id": "person_key"})
+    sinks.write_verified(members.where("not released").select("person_id"), f"{out}/withheld", "withheld")
+    sinks.write_verified(released, f"{out}/released", "released")
+    return spark.read.parquet(f"{out}/released")
+
+
+def missed_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """Adults' index diagnoses that the request overlooks for a misspelt code or a missing link."""
+    r = _Request(spark, root)
+    return cohort_ops.missed_diagnoses(
+        r.t("condition_occurrence"), r.t("person"), r.t("concept"),
+        r.t("code_list").where(F.col("list_id") == REQUEST.list_ids["index"]), REQUEST.diagnosis_rules,
+        r.codes.index, r.cohort, REQUEST.as_of, REQUEST.min_age, r.small)
+
+
 # --- whole request ------------------------------------------------------------------
 
 def _study_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -135,7 +135,7 @@ def _input_files(table: DataFrame) -> DataFrame:
     return seen.select(F.xxhash64("*").alias("file")).distinct()
 
 
-def _input_identity(tables: dict[str, DataFrame]) -> str:
+def input_identity(tables: dict[str, DataFrame]) -> str:
     """Digest of all input files. Tasks report and count them; no data column is read."""
     counted = [_input_files(table).agg(
         F.lit(name).alias("name"), F.count("*").alias("files"),
@@ -158,7 +158,7 @@ class StudyRun:
         self.out_dir = out_dir.rstrip("/")
         self.resume = resume
         self.on_written = on_written
-        self.fingerprint = f"{self.config.fingerprint()}-{_input_identity(tables)}"
+        self.fingerprint = f"{self.config.fingerprint()}-{input_identity(tables)}"
         self._lock = threading.Lock()
         self._markers: dict[str, dict] | None = None
         self.rows: dict[str, int] = {}
@@ -225,7 +225,7 @@ class StudyRun:
             first = [pool.submit(self.deliver, "index_codes", lambda: codes.index)]
             if not self._complete("cohort"):
                 first.append(pool.submit(tagged))
-            _settle(first)
+            settle(first)
             cohort = self.deliver("cohort", build_cohort)
             persons = cohort_persons(cohort)
             # Every key set derived from the cohort (persons, index visits, first
@@ -253,7 +253,7 @@ class StudyRun:
                                                 ("observation", "observation"),
                                                 ("drug", "drug_exposure"))]
                 # A release masks treatment ids by kind, which the extract does not show.
-                return materialize_stage(treatments_with_kind(*branches), _treatment_stage(
+                return materialize_stage(treatments_with_kind(*branches), treatment_stage(
                     self.out_dir, self.fingerprint), owned=True).drop("kind")
 
             jobs = {
@@ -276,15 +276,15 @@ class StudyRun:
                                    quarantine, True),
                        pool.submit(quarantine_birth_dates, t["person"], quarantine, True)]
             futures += [pool.submit(self.deliver, name, build) for name, build in jobs.items()]
-            _settle(futures)
+            settle(futures)
         return written_report(self.spark, [self.path(n) for n in EXTRACTS])
 
 
-def _treatment_stage(out_dir: str, fingerprint: str) -> str:
+def treatment_stage(out_dir: str, fingerprint: str) -> str:
     return f"{out_dir}/_stage/treatments-{fingerprint}"
 
 
-def _settle(futures: list[Future]) -> None:
+def settle(futures: list[Future]) -> None:
     """Wait for the futures; on the first error cancel those not started and re-raise.
 
     Extracts already being written finish their write, so every folder still holds
@@ -359,7 +359,7 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
 
     def release(name: str) -> None:
         if name == "treatments":
-            raw = spark.read.parquet(_treatment_stage(raw_dir, markers[name]["fingerprint"]))
+            raw = spark.read.parquet(treatment_stage(raw_dir, markers[name]["fingerprint"]))
             masked = mask_all_ids(raw, secret, ID_KINDS | {"procedure_occurrence_id": F.col("kind")}
                                   ).drop("kind")
         else:
@@ -371,7 +371,7 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
 
     claim_folder(spark, release_dir)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        _settle([pool.submit(release, name) for name in EXTRACTS])
+        settle([pool.submit(release, name) for name in EXTRACTS])
     return written_report(spark, [f"{release_dir}/{name}" for name in EXTRACTS])
 
 

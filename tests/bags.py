@@ -20,12 +20,16 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _fixed(row) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def spark_bag(df: DataFrame) -> Counter:
-    return Counter(tuple(row) for row in df.collect())
+    return Counter(map(_fixed, df.collect()))
 
 
 def duck_bag(con: duckdb.DuckDBPyConnection, sql: str) -> Counter:
-    return Counter(tuple(row) for row in con.sql(sql).fetchall())
+    return Counter(map(_fixed, con.sql(sql).fetchall()))
 
 
 def assert_same_bag(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.extracts import treatments_with_kind
 from cohortlens.operators.privacy import mask_all_ids, pseudonym
 from cohortlens.plans import queries as q
-from cohortlens.plans.study import _input_identity, release_study
+from cohortlens.plans.study import input_identity, release_study
 from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import load_code_list, read_tables
 from cohortlens.streaming import cohort_stream
@@ -27,12 +27,12 @@ def folder(data_dir, tmp_path):
 
 def test_a_replaced_code_list_is_seen_in_one_session(spark, folder):
     assert q.codes_index_diagnosis(spark, str(folder)).count() > 0
-    before = _input_identity(read_tables(spark, str(folder)))
+    before = input_identity(read_tables(spark, str(folder)))
     path = folder / "code_list.parquet"
     rest = spark.read.parquet(str(path)).where("list_id <> 'A'").toPandas()
     rest.to_parquet(path)
     assert q.codes_index_diagnosis(spark, str(folder)).count() == 0
-    assert _input_identity(read_tables(spark, str(folder))) != before
+    assert input_identity(read_tables(spark, str(folder))) != before
 
 
 @pytest.mark.parametrize("few_adults", [True, False])
