@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import dates
 from cohortlens.functions.text import contains_ignore_case, norm_text, text_equals, text_in
 from cohortlens.operators import (
-    analysis, anonymity, codesets, cohort as cohort_ops, episodes, extracts, links, privacy)
+    analysis, anonymity, codesets, cohort as cohort_ops, episodes, extracts, links, matching, privacy, risk)
 from cohortlens.operators.relational import (
     dedupe_rows, keys_fit_broadcast, null_column, on_or_after_first, project_star as star_join, restrict,
     small_side, union_distinct, union_positional, with_parameter)
@@ -37,6 +37,7 @@ MASK_SECRET = "k0"
 ZIP_DIGITS = 3
 LONGEST_BREAK = 30     # days between treatments of one episode
 LEAST_ALIKE = 5        # members who share a released profile
+CODED_EVENTS = ("condition_occurrence", "drug_exposure", "measurement", "procedure_occurrence", "observation")
 PROCEDURE_CUT = dt.date(2020, 1, 1)
 
 
@@ -382,6 +383,30 @@ def k_anonymous_demographics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/released")
 
 
+def _matched(r: _Request) -> DataFrame:
+    return matching.matched_controls(r.t("person"), r.cohort, REQUEST.as_of, REQUEST.min_age)
+
+
+def matched_controls(spark: SparkSession, root: str) -> DataFrame:
+    """For each member a patient without the diagnosis, of the same sex and nearest in age."""
+    return _matched(_Request(spark, root))
+
+
+def compare_before_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """What was recorded more often before diagnosis in members than in their controls."""
+    r = _Request(spark, root)
+    return matching.compare_before_diagnosis(_matched(r), r.cohort, r.tables(*CODED_EVENTS), r.small)
+
+
+def relapse_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's risk of a relapse record within a year, from what was known at diagnosis."""
+    r = _Request(spark, root)
+    relapses = extracts.extract_relapses(r.t("condition_occurrence"), r.cohort, r.codes.index,
+                                         REQUEST.relapse_keyword, r.codes.broadcast, r.small)
+    return risk.relapse_risk(r.t("person"), r.cohort, relapses, r.tables(*CODED_EVENTS, "visit_occurrence"),
+                             REQUEST.as_of, r.small)
+
+
 def missed_diagnoses(spark: SparkSession, root: str) -> DataFrame:
     """Adults' index diagnoses that the request overlooks for a misspelt code or a missing link."""
     r = _Request(spark, root)
