@@ -19,6 +19,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed in the shared folder; Spark removes the files once unused."""
+    """``df`` checkpointed in the shared folder.
+
+    Spark removes the files once unused if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
     shared_work_dir(df.sparkSession)
     return df.checkpoint()
