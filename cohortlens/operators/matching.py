@@ -15,6 +15,7 @@ from cohortlens.functions.dates import age_at_least, birth_date
 from cohortlens.operators.analysis import dated_events
 from cohortlens.operators.cohort import cohort_persons, first_index_dates
 from cohortlens.operators.relational import key_side
+from cohortlens.session import shared_work_dir
 
 BLOCK_PERSONS = 100_000     # persons of neighbouring birth dates paired in one task, doubled in each round
 ID_RANGES = 64              # tasks that number the persons of one birth date
@@ -37,6 +38,7 @@ def matched_controls(person: DataFrame, cohort: DataFrame, as_of: dt.date, min_a
     outside it can disturb; the next round cuts elsewhere, into larger blocks, until all are settled.
     The result doesn't depend on the size of blocks.
     """
+    shared_work_dir(person.sparkSession)
     left = _born_together(_people(person, cohort, as_of, min_age)).checkpoint()
     pairs = []
     while True:
@@ -197,6 +199,7 @@ def compare_before_diagnosis(pairs: DataFrame, cohort: DataFrame, tables: dict[s
     member's first index date, and pairs without one are left out. ``difference`` is the standardised
     difference of both shares, null where neither share varies. Concepts that are null or 0 don't count.
     """
+    shared_work_dir(pairs.sparkSession)
     dated = pairs.join(key_side(first_index_dates(cohort).where("first_date is not null"), "person_id", small_cohort),
                        "person_id").select("person_id", "control_person_id", "first_date").checkpoint()
     sides = dated.select("person_id", "first_date", F.lit(True).alias("member")).unionByName(

@@ -15,6 +15,7 @@ from cohortlens.functions.dates import birth_date
 from cohortlens.operators.analysis import TIMELINE_EVENTS, dated_events
 from cohortlens.operators.cohort import first_index_dates
 from cohortlens.operators.relational import key_side, restrict
+from cohortlens.session import shared_work_dir
 
 WITHIN_DAYS = 365
 FOLDS = 4               # each member is judged by a model that saw only the other folds
@@ -32,6 +33,7 @@ def relapse_risk(person: DataFrame, cohort: DataFrame, relapses: DataFrame, tabl
     each fold is judged by a model of the others, so nobody's own later records touch their risk.
     If the others have no known outcome, the risk is one half.
     """
+    shared_work_dir(person.sparkSession)
     first = first_index_dates(cohort)
     known = _with_features(_histories(person, first, tables, small_cohort).join(
         _outcomes(first, relapses, as_of), "person_id")).withColumn(
