@@ -141,6 +141,8 @@ def test_shards_stay_within_their_size(spark):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
     total = sum(size for size, _ in sizes.values())
     assert len(sizes) < 4 * total / 5000
+    for name in names:      # a shard is split off only if its documents did not fit with its neighbour's
+        assert not name or sum(size for other, (size, _) in sizes.items() if other.startswith("b" + name[:-1])) > 5000
     assert sharding.assign_shards(docs.where("false"), 5000).count() == 0
 
 
