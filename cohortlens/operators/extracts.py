@@ -22,6 +22,7 @@ from cohortlens.sources.schemas import (
     COHORT_COLUMNS, DEATH_COLUMNS, DEMOGRAPHIC_COLUMNS, RELAPSE_COLUMNS, VISIT_COLUMNS,
     column_names)
 
+COPIES = "_copies"         # column that says how often an extract repeats a row
 COPIES_AT_ONCE = 1000     # of a condition row, made in one place
 
 
@@ -83,16 +84,44 @@ def extract_comorbidities(conditions: DataFrame, cohort: DataFrame,
 
     Equivalent to joining each cohort row with each condition row of its person, but the
     cohort is first reduced to a row count per person, so the join's shuffle carries one row
-    per person. The copies of a condition are then dealt out in parts and made where each
-    part arrives, so a person with very many of both is spread over many tasks.
+    per person.
     """
-    columns = conditions.columns
-    counts = rows_per_person(cohort)
+    return repeat_rows(counted_comorbidities(conditions, cohort, small_cohort))
+
+
+def counted_comorbidities(conditions: DataFrame, cohort: DataFrame, small_cohort: bool = False) -> DataFrame:
+    """:func:`extract_comorbidities` before its copies are made, for work that is the same for all of them."""
+    counts = rows_per_person(cohort).withColumnRenamed("cohort_rows", COPIES)
     counted = conditions.join(key_side(counts, "person_id", small_cohort), "person_id", "inner")
-    parts = F.sequence(F.lit(1).cast("bigint"), F.col("cohort_rows"), F.lit(COPIES_AT_ONCE).cast("bigint"))
+    return deal_copies(counted.select(*conditions.columns, COPIES))
+
+
+def deal_copies(counted: DataFrame) -> DataFrame:
+    """Condition rows with their number of copies, dealt out in parts of at most ``COPIES_AT_ONCE``.
+
+    Copies are made where each part arrives, so a person with very many of them is spread over many tasks.
+    """
+    parts = F.sequence(F.lit(1).cast("bigint"), F.col(COPIES), F.lit(COPIES_AT_ONCE).cast("bigint"))
     dealt = counted.withColumn("_from", F.explode(parts)).repartition("condition_occurrence_id", "_from")
-    copies = F.least(F.col("cohort_rows") - F.col("_from") + 1, F.lit(COPIES_AT_ONCE)).cast("int")
-    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*columns)
+    copies = F.least(F.col(COPIES) - F.col("_from") + 1, F.lit(COPIES_AT_ONCE)).cast("int")
+    return dealt.withColumn(COPIES, copies).drop("_from")
+
+
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Each row as often as its number of copies says, without that number."""
+    repeated = counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(COPIES))))
+    return repeated.drop("_copy", COPIES)
+
+
+def surplus_copies(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Condition rows that ``one`` repeats more often than ``other``, as often as it has more of them.
+
+    Equals ``exceptAll`` of the repeated rows, but compares each row once instead of each copy.
+    """
+    columns = [name for name in one.columns if name != COPIES]
+    both = one.unionByName(other.withColumn(COPIES, -F.col(COPIES)))
+    more = both.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
+    return repeat_rows(deal_copies(more))
 
 
 def extract_deaths(death: DataFrame, cohort: DataFrame, small_cohort: bool = False) -> DataFrame:

@@ -37,6 +37,18 @@ def union_positional(*branches: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, branches).distinct()
 
 
+def hash_sum(hashes: Column) -> Column:
+    """Exact sum of 64-bit hashes, which tells one bag of rows from another in any order.
+
+    Each hash is summed in three parts, which stay within a long for 2**41 rows; summing decimals
+    would make an object for every row.
+    """
+    low = F.lit(2 ** 22 - 1)
+    parts = {44: F.shiftright(hashes, 44), 22: F.shiftright(hashes, 22).bitwiseAND(low), 0: hashes.bitwiseAND(low)}
+    sums = [F.sum(part).cast("decimal(20,0)") * F.lit(2 ** bits).cast("decimal(15,0)") for bits, part in parts.items()]
+    return (sums[0] + sums[1] + sums[2]).cast("decimal(38,0)")
+
+
 def null_column(name: str, dtype: T.DataType | str) -> Column:
     """A typed NULL column, so union branches line up and files can be written."""
     return F.lit(None).cast(dtype).alias(name)

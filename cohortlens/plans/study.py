@@ -26,9 +26,9 @@ from cohortlens.operators.codesets import (
 from cohortlens.operators.cohort import (
     BadBirthDate, adult_persons, cohort_adult_diagnosis, cohort_persons, validate_birth_dates)
 from cohortlens.operators.extracts import (
-    diagnoses_of, extract_code_set_diagnoses, extract_comorbidities, extract_deaths,
-    extract_demographics, extract_labs, extract_medications, extract_relapses,
-    extract_treatments, extract_visits, relapse_codes, relapses_of, treatments_combined,
+    COPIES, counted_comorbidities, diagnoses_of, extract_code_set_diagnoses, extract_comorbidities,
+    extract_deaths, extract_demographics, extract_labs, extract_medications, extract_relapses,
+    extract_treatments, extract_visits, relapse_codes, relapses_of, repeat_rows, treatments_combined,
     treatments_with_kind)
 from cohortlens.operators.privacy import ID_KINDS, generalize_zip, mask_all_ids
 from cohortlens.operators.relational import (
@@ -42,9 +42,6 @@ from cohortlens.sources.sinks import (
 EXTRACTS = ("index_codes", "cohort", "relapses", "comorbidities", "cancers", "deaths",
             "complications", "demographics", "visits", "medications", "labs", "treatments")
 
-# Extracts that keep all columns of an input table, and those of them that a release may hold.
-PASSED_ON = {"comorbidities": column_names("condition_occurrence")}
-
 
 class StudyStopped(RuntimeError):
     """Raised by a progress callback to stop a run part-way."""
@@ -256,10 +253,15 @@ class StudyRun:
                 return materialize_stage(treatments_with_kind(*branches), treatment_stage(
                     self.out_dir, self.fingerprint), owned=True).drop("kind")
 
+            def build_comorbidities() -> DataFrame:
+                # A release masks each condition once, before its copies are made.
+                return repeat_rows(materialize_stage(
+                    counted_comorbidities(t["condition_occurrence"], cohort, small),
+                    comorbidity_stage(self.out_dir, self.fingerprint), owned=True))
+
             jobs = {
                 "relapses": lambda: relapses_of(of_set("relapse"), cohort, small),
-                "comorbidities": lambda: extract_comorbidities(
-                    t["condition_occurrence"], cohort, small),
+                "comorbidities": build_comorbidities,
                 "cancers": lambda: diagnoses_of(of_set("cancer"), persons, small),
                 "deaths": lambda: extract_deaths(t["death"], cohort, small),
                 "complications": lambda: diagnoses_of(of_set("complication"), persons,
@@ -284,6 +286,10 @@ def treatment_stage(out_dir: str, fingerprint: str) -> str:
     return f"{out_dir}/_stage/treatments-{fingerprint}"
 
 
+def comorbidity_stage(out_dir: str, fingerprint: str) -> str:
+    return f"{out_dir}/_stage/comorbidities-{fingerprint}"
+
+
 def settle(futures: list[Future]) -> None:
     """Wait for the futures; on the first error cancel those not started and re-raise.
 
@@ -362,9 +368,11 @@ def release_study(spark: SparkSession, raw_dir: str, release_dir: str, secret: s
             raw = spark.read.parquet(treatment_stage(raw_dir, markers[name]["fingerprint"]))
             masked = mask_all_ids(raw, secret, ID_KINDS | {"procedure_occurrence_id": F.col("kind")}
                                   ).drop("kind")
+        elif name == "comorbidities":
+            raw = spark.read.parquet(comorbidity_stage(raw_dir, markers[name]["fingerprint"]))
+            masked = repeat_rows(mask_all_ids(raw.select(*column_names("condition_occurrence"), COPIES), secret))
         else:
-            raw = spark.read.parquet(f"{raw_dir}/{name}")
-            masked = mask_all_ids(raw.select(*PASSED_ON.get(name, raw.columns)), secret)
+            masked = mask_all_ids(spark.read.parquet(f"{raw_dir}/{name}"), secret)
         if "zip" in masked.columns:
             masked = generalize_zip(masked, "zip", zip_digits)
         write_verified(masked, f"{release_dir}/{name}", name, owned=True)

@@ -14,9 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.extracts import repeat_rows
 from cohortlens.operators.relational import key_side, keys_fit_broadcast, restrict
 from cohortlens.plans.config import StudyConfig
-from cohortlens.plans.study import EXTRACTS, input_identity, run_study, settle, treatment_stage
+from cohortlens.plans.study import (
+    EXTRACTS, comorbidity_stage, input_identity, run_study, settle, treatment_stage)
 from cohortlens.session import ensure_shuffle_partitions, ensure_skew_handling
 from cohortlens.sources.sinks import (
     claim_folder, holds_data, materialize_stage, read_markers, write_verified, written_report)
@@ -95,11 +97,13 @@ def update_delivery(spark: SparkSession, earlier_dir: str, tables: dict[str, Dat
     def update(name: str) -> None:
         old, new = (spark.read.parquet(f"{folder}/{name}") for folder in (earlier_dir, redone_dir))
         own, same_columns = "person_id" in new.columns, old.columns == new.columns
-        if name == "treatments":     # kept with the table that each id comes from, which a release needs
-            stages = [spark.read.parquet(treatment_stage(folder, marks[name]["fingerprint"]))
-                      for folder, marks in ((earlier_dir, markers), (redone_dir, redone_markers))]
-            result = materialize_stage(kept(stages[0]).unionByName(stages[1]),
-                                       treatment_stage(out_dir, fingerprint), owned=True).drop("kind")
+        stage = {"treatments": treatment_stage, "comorbidities": comorbidity_stage}.get(name)
+        if stage:     # a release needs the table that each treatment id comes from, and conditions before they are repeated
+            past_stage, new_stage = [spark.read.parquet(stage(folder, marks[name]["fingerprint"]))
+                                     for folder, marks in ((earlier_dir, markers), (redone_dir, redone_markers))]
+            result = materialize_stage(kept(past_stage).unionByName(new_stage) if same_columns else new_stage,
+                                       stage(out_dir, fingerprint), owned=True)
+            result = result.drop("kind") if name == "treatments" else repeat_rows(result)
         else:
             result = kept(old).unionByName(new) if own and same_columns else new
         write_verified(result, f"{out_dir}/{name}", name, fingerprint=fingerprint, owned=True)

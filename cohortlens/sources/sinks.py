@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.operators.relational import hash_sum
+
 MARKER = "_complete"
 STAGE_MARKER = "_stage"
 OWNER = "_cohortlens"
@@ -103,10 +105,9 @@ def typed_nulls(df: DataFrame) -> DataFrame:
 
 
 def _bag_metrics(df: DataFrame) -> list:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]) if df.columns else F.lit(0)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]) if df.columns else F.lit(0).cast("bigint")
     return [F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(row_hash.cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)"))
-            .cast("string").alias("bag_hash")]
+            F.coalesce(hash_sum(row_hash), F.lit(0)).cast("string").alias("bag_hash")]
 
 
 def bag_summary(df: DataFrame) -> tuple[int, str]:
