@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.extracts import repeat_rows
+from cohortlens.operators.extracts import repeat_rows, surplus_copies
 from cohortlens.operators.relational import key_side, keys_fit_broadcast, restrict
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import (
@@ -107,9 +107,12 @@ def update_delivery(spark: SparkSession, earlier_dir: str, tables: dict[str, Dat
         else:
             result = kept(old).unionByName(new) if own and same_columns else new
         write_verified(result, f"{out_dir}/{name}", name, fingerprint=fingerprint, owned=True)
+        minus = DataFrame.exceptAll
+        if name == "comorbidities" and same_columns:
+            old, new, minus = past_stage, new_stage, surplus_copies
         past = old.join(key_side(changed, "person_id", small), "person_id").select(old.columns) if own else old
         for change, one, other in (("added", new, past), ("removed", past, new)):
-            write_verified(one.exceptAll(other) if same_columns else one, f"{out_dir}/_changes/{name}/{change}",
+            write_verified(minus(one, other) if same_columns else one, f"{out_dir}/_changes/{name}/{change}",
                            name, owned=True)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

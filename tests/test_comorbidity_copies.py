@@ -9,8 +9,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cohortlens.operators.extracts import COPIES, repeat_rows
+from cohortlens.operators.extracts import COPIES, repeat_rows, surplus_copies
 from cohortlens.operators.privacy import mask_all_ids
+from cohortlens.operators.relational import hash_sum
 from cohortlens.plans.config import StudyConfig
 from cohortlens.plans.study import comorbidity_stage, release_study, run_study
 from cohortlens.session import new_run_dir
@@ -31,3 +32,21 @@ def test_a_release_repeats_conditions_after_masking_them(spark):
     want = mask_all_ids(spark.read.parquet(f"{raw}/comorbidities"), "k0")
     got = spark.read.parquet(f"{released}/comorbidities")
     assert got.count() == want.count() == 8 and got.exceptAll(want).isEmpty()
+
+
+def test_surplus_copies_are_those_of_the_repeated_rows(spark):
+    def counted(*rows):
+        return spark.createDataFrame(rows, f"condition_occurrence_id long, condition_source_value string, {COPIES} int")
+
+    one = counted((1, "a", 1000), (1, "a", 500), (2, None, 3), (3, "c", 1), (4, "d", 2))
+    other = counted((1, "a", 100), (2, None, 1), (3, "c", 1), (4, "d", 5), (5, "e", 1))
+    for more, less, rows in ((one, other, 1402), (other, one, 4)):
+        got, want = surplus_copies(more, less), repeat_rows(more).exceptAll(repeat_rows(less))
+        assert got.count() == want.count() == rows and got.exceptAll(want).isEmpty()
+
+
+def test_hash_sums_are_exact(spark):
+    hashes = [2 ** 63 - 1, 2 ** 63 - 1, 2 ** 63 - 1, -2 ** 63, -1, 0, 12345678901234567]
+    frame = spark.createDataFrame([(value,) for value in hashes], "hash long")
+    assert int(frame.agg(hash_sum(F.col("hash"))).first()[0]) == sum(hashes)
+    assert frame.limit(0).agg(hash_sum(F.col("hash"))).first()[0] is None
